@@ -11,13 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions import rules as rules_mod
 from .operators import companies as comp
-from .operators import liveness, merge, model, tables, validate
-from .plans import ingest
+from .operators import learn, liveness, model, similarity, tables, validate
+from .operators import reports as reports_mod
+from .plans import ingest, sweeps
 from .plans.ingest import Inputs
-from .session import use_utc
+from .session import shared_dir, use_utc
 from .sources import ats, board, cards, portal, registry, url_lists
 from .sources.tables import Tables, latest_run
+from .sources.tables import captures as captures_mod
+from .streaming import ingest as stream_ingest
+from .streaming import jobs as stream_jobs
 
 
 def _open(spark: SparkSession, root: str) -> Tables:
@@ -159,3 +164,424 @@ def daily_ingest(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
 def run_summary(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     t = _open(spark, root)
     return ingest.run_summary(Inputs.from_tables(t), _run(t, run_ts))
+
+
+# ------------------------------------------------------------ work folders
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's written outputs under the cluster's shared checkpoint folder."""
+    import uuid
+    return f"{shared_dir(spark)}/hirestream-work/{name}/{uuid.uuid4().hex}"
+
+
+# ------------------------------------------------------------- extraction
+
+def tag_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Dictionary terms in each ats detail page's listing title or visible text, in dictionary order."""
+    t = _open(spark, root)
+    return _detail_with_title(t).select("run_ts", "cif", "url",
+                                        rules_mod.keywords("title", "text").alias("keywords"))
+
+
+def extract_experience(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    return ats.extract_page_text(t.fetches).select("run_ts", "cif", "url",
+                                                   rules_mod.experience("text").alias("experience"))
+
+
+def extract_salary(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    return ats.extract_page_text(t.fetches).select("run_ts", "cif", "url",
+                                                   rules_mod.salary("text").alias("salary"))
+
+
+def build_tags(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    return _detail_with_title(t).select("run_ts", "cif", "url",
+                                        rules_mod.build_tags("title", "text").alias("tags"))
+
+
+def _detail_with_title(t: Tables) -> DataFrame:
+    """ats detail pages with the listing title of the same URL and run (first by page, position)."""
+    pages = ats.extract_page_text(t.fetches)
+    titles = (ats.parse_ats_listing(t.fetches).groupBy("run_ts", "url")
+              .agg(F.min_by("title", F.struct("page_no", "pos")).alias("title")))
+    return pages.join(titles, ["run_ts", "url"], "left")
+
+
+def normalize_tags(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    d = t.jobs.select(F.col("tags").alias("tags_in")).distinct()
+    return d.select("tags_in", rules_mod.normalize_tags("tags_in").alias("tags"))
+
+
+def normalize_workmode(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    raw = (t.jobs.select(F.col("workmode").alias("raw"))
+           .unionByName(board.extract_detail_fields(t.fetches).select(F.col("workmode_text").alias("raw")))
+           .distinct())
+    return raw.select("raw", rules_mod.normalize_workmode("raw").alias("workmode"))
+
+
+def infer_workmode(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    titles = (ats.parse_ats_listing(t.fetches).select(F.lit("ats").alias("source"), "title")
+              .unionByName(board.extract_detail_fields(t.fetches).select(F.lit("board").alias("source"), "title"))
+              .unionByName(cards.extract_result_cards(t.fetches).select(F.lit("cards").alias("source"), "title"))
+              .distinct())
+    return titles.select("source", "title", rules_mod.infer_workmode_by_source("title", "source").alias("workmode"))
+
+
+def parse_source_location(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    texts = (ats.parse_ats_listing(t.fetches).select(F.lit("ats").alias("source"),
+                                                     F.col("location_text").alias("text"))
+             .unionByName(board.extract_detail_fields(t.fetches).select(F.lit("board").alias("source"),
+                                                                        F.col("location").alias("text")))
+             .unionByName(cards.extract_result_cards(t.fetches).select(F.lit("cards").alias("source"),
+                                                                       F.col("location_text").alias("text")))
+             .distinct())
+    return texts.select("source", "text", rules_mod.source_location("text", "source").alias("location"))
+
+
+def whitelist_locations(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    d = t.jobs.select(F.col("location").alias("location_in")).distinct()
+    return d.select("location_in", rules_mod.whitelist_locations("location_in").alias("location"))
+
+
+# ------------------------------------------------------------ employers
+
+def _resolution(t: Tables, run_ts):
+    return ingest.resolution(t.fetches, t.targets, t.company_snapshots, run_ts)
+
+
+def attach_directory(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    t = _open(spark, root)
+    r = _run(t, run_ts)
+    return comp.attach_directory(_resolution(t, r), t.fetches, r)
+
+
+def gate_companies(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    t = _open(spark, root)
+    return comp.gate_companies(_resolution(t, _run(t, run_ts)), t.jobs)
+
+
+def stale_company_cache(spark: SparkSession, root: str, run_ts=None, max_age_days: int = 30) -> DataFrame:
+    t = _open(spark, root)
+    return comp.stale_company_cache(t.targets, t.company_snapshots, _run(t, run_ts), max_age_days)
+
+
+def validate_companies(spark: SparkSession, root: str) -> DataFrame:
+    return comp.validate_companies(_open(spark, root).fetches)
+
+
+def company_drift(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    t = _open(spark, root)
+    return comp.company_drift(_resolution(t, _run(t, run_ts)), t.companies)
+
+
+def upsert_companies(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    t = _open(spark, root)
+    r = _run(t, run_ts)
+    return comp.upsert_companies(t.companies, comp.company_documents(_resolution(t, r), t.targets, r))
+
+
+def snapshot_companies(spark: SparkSession, root: str, run_ts=None, out_dir: str | None = None) -> DataFrame:
+    """Write the register cache as JSON and read it back, keeping usable records."""
+    t = _open(spark, root)
+    records = comp.registry_cache_records(_resolution(t, _run(t, run_ts)))
+    out_dir = out_dir or work_dir(spark, "registry_cache")
+    records.write.mode("errorifexists").json(out_dir)
+    back = spark.read.schema(records.schema).json(out_dir)
+    return back.where(F.col("cui").isNotNull() & F.col("name").isNotNull())
+
+
+def company_check(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Per target: resolution, directory record and that record's company-model check."""
+    t = _open(spark, root)
+    r = _run(t, run_ts)
+    res = _resolution(t, r)
+    directory = comp.attach_directory(res, t.fetches, r).select("cif", "directory_id", "directory_json")
+    doc = F.try_parse_json("directory_json")
+    checked = directory.select("cif", "directory_id", "directory_json",
+                               F.when(F.col("directory_json").isNotNull(), comp.model_errors(doc)).alias("e"),
+                               F.when(F.col("directory_json").isNotNull(),
+                                      comp.extra_fields(F.col("directory_json"))).alias("x"))
+    empty = F.array().cast("array<string>")
+    out = res.select("cif", "resolved_cif", "company", "active", "error").join(checked, "cif", "left")
+    return out.select("cif", "resolved_cif", "company", "active", "error", "directory_id",
+                      F.coalesce("e", empty).alias("model_errors"), F.coalesce("x", empty).alias("extra_fields"),
+                      (F.col("directory_json").isNotNull() & F.coalesce(F.size("e") == 0, F.lit(False)))
+                      .alias("valid"))
+
+
+def purge_inactive_employers(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Employers found inactive: their stored posting count, purged from jobs, documents marked inactiv."""
+    t = _open(spark, root)
+    r = _run(t, run_ts)
+    gate = comp.gate_companies(_resolution(t, r), t.jobs).where(F.col("status") == "inactive")
+    counts = t.jobs.groupBy("cif").agg(F.count(F.lit(1)).alias("jobs_removed"))
+    return (gate.select("cif", "company").join(counts, "cif", "left")
+            .select("cif", "company", F.coalesce("jobs_removed", F.lit(0)).cast("bigint").alias("jobs_removed"),
+                    F.lit("inactiv").alias("document_status")))
+
+
+def registry_health(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    responses = registry.parse_registry_responses(t.fetches)
+    return reports_mod.registry_health(responses, registry.resolve_attempts(responses))
+
+
+# ---------------------------------------------------------- stored tables
+
+def audit_duplicate_urls(spark: SparkSession, root: str) -> DataFrame:
+    return reports_mod.audit_duplicate_urls(_open(spark, root).jobs)
+
+
+def company_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    return reports_mod.company_stats(t.jobs, t.companies)
+
+
+def validate_jobs(spark: SparkSession, root: str) -> DataFrame:
+    return validate.validate_jobs(_open(spark, root).jobs)
+
+
+def compact_jobs(spark: SparkSession, root: str) -> DataFrame:
+    return tables.compact_jobs(_open(spark, root).jobs)
+
+
+def scan_jobs(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    t = _open(spark, root)
+    return tables.scan_jobs(t.jobs, t.targets, limit)
+
+
+def search_companies(spark: SparkSession, root: str, prefix: bool = False, limit: int = 10) -> DataFrame:
+    t = _open(spark, root)
+    return tables.search_companies(t.companies, t.targets, prefix, limit)
+
+
+def top_jobs_per_company(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    t = _open(spark, root)
+    return tables.top_jobs_per_company(t.jobs, t.targets, k)
+
+
+def upsert_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Stored postings with the latest run's store-ready batch upserted by URL."""
+    t = _open(spark, root)
+    batch = ingest.prepared_batch(t.fetches, t.targets, t.company_snapshots, latest_run(t.fetches))
+    return tables.upsert_jobs(t.jobs, model.job_rows(batch))
+
+
+def delete_jobs_by_company(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    t = _open(spark, root)
+    gate = comp.gate_companies(_resolution(t, _run(t, run_ts)), t.jobs)
+    return tables.delete_jobs_by_company(t.jobs, gate.where(F.col("status") == "inactive"))
+
+
+def delete_jobs_by_url(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    return tables.delete_jobs_by_url(t.jobs, url_lists.read_url_lists(t.url_files))
+
+
+# ---------------------------------------------------------------- ingest
+
+def export_run_payload(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    t = _open(spark, root)
+    return ingest.export_run_payload(Inputs.from_tables(t), _run(t, run_ts))
+
+
+def ingest_rejects(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    t = _open(spark, root)
+    return ingest.ingest_rejects(Inputs.from_tables(t), _run(t, run_ts))
+
+
+# ---------------------------------------------------------------- liveness
+
+def classify_by_content(spark: SparkSession, root: str) -> DataFrame:
+    return liveness.classify_by_content(_open(spark, root).fetches).drop("fetched_at")
+
+
+def classify_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return liveness.classify_by_status(_open(spark, root).fetches).drop("fetched_at")
+
+
+def liveness_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    return liveness.liveness_summary(sweeps.latest_content_verdicts(t.fetches))
+
+
+def sweep_expired(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    return sweeps.sweep_expired(t.jobs, t.fetches, t.targets)
+
+
+def expiry_report(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    t = _open(spark, root)
+    return liveness.expiry_report(sweeps.sweep_expired(t.jobs, t.fetches, t.targets), _run(t, run_ts))
+
+
+def sweep_backup_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Backed-up stored postings judged by status; the backup is written before any deletion."""
+    t = _open(spark, root)
+    backup_dir = work_dir(spark, "jobs_backup")
+    sweeps.snapshot_jobs(t.jobs, t.targets).write.mode("errorifexists").parquet(backup_dir)
+    backup = spark.read.parquet(backup_dir)
+    return sweeps.sweep_backup_by_status(backup, t.fetches, t.targets)
+
+
+def sweep_portal_gone(spark: SparkSession, root: str) -> DataFrame:
+    return sweeps.sweep_portal_gone(_open(spark, root).fetches)
+
+
+# ------------------------------------------------------------- reports
+
+def posting_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    return reports_mod.posting_lifetimes(
+        reports_mod.seen_postings(t.fetches, cards.extract_result_cards(t.fetches)))
+
+
+def run_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    return reports_mod.run_changes(reports_mod.seen_postings(t.fetches, cards.extract_result_cards(t.fetches)))
+
+
+def listing_completeness(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    f = t.fetches
+    return reports_mod.listing_completeness(f, ats.parse_ats_listing(f), ats.ats_listing_rejects(f),
+                                            portal.flatten_result_pages(f))
+
+
+def fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    return reports_mod.fetch_health(_open(spark, root).fetches)
+
+
+def skill_demand_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports_mod.skill_demand_by_month(ats.enrich_ats_jobs(_open(spark, root).fetches))
+
+
+def location_distribution(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    return reports_mod.location_distribution(
+        ingest.prepared_batch(t.fetches, t.targets, t.company_snapshots, run_ts=None))
+
+
+def salary_ranges_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    rows = reports_mod.salary_rows(ats.enrich_ats_jobs(_open(spark, root).fetches))
+    return reports_mod.salary_ranges_by_currency(rows)
+
+
+def approx_salary_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    rows = reports_mod.salary_rows(ats.enrich_ats_jobs(_open(spark, root).fetches))
+    return reports_mod.approx_salary_quantiles(rows)
+
+
+def tag_cooccurrence(spark: SparkSession, root: str, min_postings: int = 2) -> DataFrame:
+    return reports_mod.tag_cooccurrence(ats.enrich_ats_jobs(_open(spark, root).fetches), min_postings)
+
+
+def cross_source_overlap(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    return reports_mod.cross_source_overlap(ingest.union_sources(t.fetches, t.targets, run_ts=None))
+
+
+def approx_distinct_urls_by_company(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    return reports_mod.approx_distinct_urls_by_company(t.fetches, cards.extract_result_cards(t.fetches))
+
+
+def approx_top_skills(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return reports_mod.approx_top_skills(ats.enrich_ats_jobs(_open(spark, root).fetches), k)
+
+
+# ------------------------------------------------------ text similarity
+
+def _latest_texts(t: Tables) -> DataFrame:
+    """Per (cif, url): visible text of the latest 2xx ats detail or board description."""
+    ats_pages = (captures_mod(t.fetches, "ats", "detail", ok_only=True)
+                 .select("cif", "url", "fetched_at", "fetch_id", rules_mod.visible_text("body").alias("text")))
+    board_pages = (captures_mod(t.fetches, "board", "detail", ok_only=True)
+                   .select("cif", "url", "fetched_at", "fetch_id", board.detail_description("body").alias("text")))
+    return liveness.latest_per(ats_pages.unionByName(board_pages), ["cif", "url"]).select("cif", "url", "text")
+
+
+def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.near_duplicate_pairs(_latest_texts(_open(spark, root)))
+
+
+def repost_clusters(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    shared_dir(spark)
+    fields = board.extract_detail_fields(t.fetches).select("url", "outbound_url")
+    all_board = captures_mod(t.fetches, "board", "detail").select("url", F.lit(None).cast("string").alias("outbound_url"))
+    ats_urls = captures_mod(t.fetches, "ats", "detail").select("url")
+    return similarity.repost_clusters(fields.unionByName(all_board), ats_urls)
+
+
+# ---------------------------------------------------------------- learned
+
+def _workmode_examples(t: Tables):
+    details = board.latest_details(t.fetches)
+    labelled = (details.select("url", F.concat_ws(" ", "title", "description").alias("features_text"),
+                               rules_mod.normalize_workmode("workmode_text").alias("workmode"))
+                .where(F.col("workmode").isNotNull()))
+    ats_rows = (ats.parse_ats_listing(t.fetches).join(
+        ats.extract_page_text(t.fetches).select("run_ts", "url", "text"), ["run_ts", "url"], "left")
+        .select("url", F.concat_ws(" ", "title", "text").alias("features_text")))
+    card_rows = cards.extract_result_cards(t.fetches).select("url", F.col("title").alias("features_text"))
+    # one text per URL: the longest seen (deterministic across reruns)
+    targets = (ats_rows.unionByName(card_rows).groupBy("url")
+               .agg(F.max_by("features_text", F.struct(F.length("features_text"), "features_text"))
+                    .alias("features_text")))
+    return labelled.dropDuplicates(["url"]), targets
+
+
+def learned_workmode_classifier(spark: SparkSession, root: str) -> DataFrame:
+    labelled, targets = _workmode_examples(_open(spark, root))
+    return learn.workmode_classifier(labelled, targets)
+
+
+def learned_expiry_classifier(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    checks = liveness.classify_by_content(t.fetches).where(F.col("http_status") != 0)
+    texts = (captures_mod(t.fetches, kind="check").where(F.col("http_status") != 0)
+             .select("fetch_id", rules_mod.visible_text(F.coalesce("body", F.lit(""))).alias("text"))
+             .dropDuplicates(["fetch_id"]))
+    pages = checks.join(texts, "fetch_id").select("fetch_id", "cif", "url", "http_status", "text",
+                                                  F.col("status").alias("rule_status"))
+    return learn.expiry_classifier(pages)
+
+
+# --------------------------------------------------------------- streaming
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_dir(spark, name)
+    return f"{base}/state", f"{base}/checkpoint"
+
+
+def streaming_liveness_counts(spark: SparkSession, root: str) -> DataFrame:
+    _open(spark, root)
+    state, ckpt = _stream_dirs(spark, "liveness_counts")
+    return stream_jobs.streaming_liveness_counts(spark, root, state, ckpt, file_glob="fetches.parquet")
+
+
+def streaming_registry_latest(spark: SparkSession, root: str) -> DataFrame:
+    _open(spark, root)
+    state, ckpt = _stream_dirs(spark, "registry_latest")
+    return stream_jobs.streaming_registry_latest(spark, root, state, ckpt, file_glob="fetches.parquet")
+
+
+def streaming_posting_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    _open(spark, root)
+    state, ckpt = _stream_dirs(spark, "posting_lifetimes")
+    return stream_jobs.streaming_posting_lifetimes(spark, root, state, ckpt, file_glob="fetches.parquet")
+
+
+def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    t = _open(spark, root)
+    state, ckpt = _stream_dirs(spark, "incremental_ingest")
+    return stream_ingest.incremental_ingest(spark, root, t.jobs, t.targets, t.company_snapshots, state, ckpt,
+                                            file_glob="fetches.parquet")

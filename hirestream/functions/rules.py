@@ -120,17 +120,26 @@ def whitelist_locations(location: Column | str,
 # --------------------------------------------------------------------- tags
 
 def keyword_hits(lower_text: Column, dictionary: Sequence[str] = vocab.ATS_KEYWORDS) -> Column:
-    """Distinct dictionary terms found as substrings of an already lower-cased text."""
+    """Distinct dictionary terms found as substrings of an already lower-cased text.
+
+    Pass a column (not an expression) so the text is lower-cased once per
+    row rather than once per term.
+    """
     terms = lit_array(_distinct_in_order(t.lower() for t in dictionary))
     return F.filter(terms, lambda t: F.coalesce(F.contains(lower_text, t), F.lit(False)))
 
 
-def merge_keyword_hits(a: Column, b: Column, dictionary: Sequence[str] = vocab.ATS_KEYWORDS) -> Column:
-    """Union of two hit lists, back in dictionary order."""
+def keywords_with_hits(title: Column | str, text_hits: Column,
+                       dictionary: Sequence[str] = vocab.ATS_KEYWORDS) -> Column:
+    """Terms in the lower-cased title or already in ``text_hits``, in dictionary order.
+
+    Lets the text side be reduced to its hit list before a join, while the
+    result equals ``keywords(title, text)``.
+    """
+    lt = F.lower(F.coalesce(col_of(title), F.lit("")))
+    hits = F.coalesce(text_hits, F.array().cast("array<string>"))
     terms = lit_array(_distinct_in_order(t.lower() for t in dictionary))
-    a = F.coalesce(a, F.array().cast("array<string>"))
-    b = F.coalesce(b, F.array().cast("array<string>"))
-    return F.filter(terms, lambda t: F.array_contains(a, t) | F.array_contains(b, t))
+    return F.filter(terms, lambda t: F.contains(lt, t) | F.array_contains(hits, t))
 
 
 def keywords(title: Column | str, text: Column | str,
@@ -185,11 +194,11 @@ def board_tags(title: Column | str, description: Column | str,
 def normalize_tags(tags: Column | str, cap: int = vocab.TAG_CAP) -> Column:
     """Lower case, combining marks removed after canonical decomposition, distinct, capped."""
     def clean(t: Column) -> Column:
-        return F.regexp_replace(_strip_accents(F.lower(t)), "\\p{M}+", "")
+        return F.regexp_replace(strip_accents(F.lower(t)), "\\p{M}+", "")
     return F.slice(F.array_distinct(F.transform(col_of(tags), clean)), 1, cap)
 
 
-def _strip_accents(c: Column) -> Column:
+def strip_accents(c: Column) -> Column:
     # Spark has no Unicode normaliser built-in; translate maps each
     # precomposed letter to its base letter, which is what canonical
     # decomposition followed by mark removal yields, and stays in the JVM.
@@ -268,7 +277,7 @@ def is_2xx(status: Column | str) -> Column:
 __all__ = [
     "normalize_workmode", "infer_workmode", "infer_workmode_by_source", "ats_location",
     "board_location", "card_location", "source_location", "whitelist_locations", "keyword_hits",
-    "merge_keyword_hits", "keywords", "experience", "text_flags", "combine_tags", "build_tags",
+    "keywords_with_hits", "keywords", "experience", "text_flags", "combine_tags", "build_tags",
     "board_tags", "normalize_tags", "salary", "visible_text", "first_h1", "page_title", "is_2xx",
     "empty_to_null", "WS",
 ]

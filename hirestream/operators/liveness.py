@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules, vocab
-from ..functions.text import lit_array
+from ..functions.text import contains_any
 from ..sources.tables import captures
 
 
@@ -18,7 +18,7 @@ def classify_by_content(fetches: DataFrame, phrases=vocab.EXPIRY_PHRASES) -> Dat
     """
     checks = captures(fetches, kind="check")
     body = F.lower(F.coalesce(F.col("body"), F.lit("")))
-    expired = F.exists(lit_array(phrases), lambda p: F.contains(body, p))
+    expired = contains_any(body, phrases)
     no_response = F.col("http_status") == 0
     status = (F.when(no_response, F.lit("error"))
               .when(expired, F.lit("expired")).otherwise(F.lit("active")))

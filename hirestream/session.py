@@ -24,12 +24,19 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "hirestream",
-                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+                  shuffle_partitions: int | None = None, conf: dict | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults.
+
+    ``driver_memory`` matters for local sessions, where the driver JVM runs
+    every task; it only applies when this call starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if driver_memory:
+        settings["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
@@ -56,6 +63,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for lineage cuts, stream state and job outputs.
+
+    On a cluster this is ``spark.checkpoint.dir`` as the cluster sets it.
+    Only when the setting is absent (a local session, a test) is a fresh
+    local folder created and recorded in the session.
+    """
+    import tempfile
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = tempfile.mkdtemp(prefix="hirestream-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use ``spark.checkpoint.dir`` when set; otherwise set it to ``fallback`` (tests)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules, vocab
-from ..functions.text import scheme_host
+from ..functions.text import contains_any, scheme_host
 from .tables import captures
 
 LISTING_SCHEMA = ("struct<requisitionList: array<struct<jobId: string, contestNo: string, "
@@ -93,19 +93,21 @@ def detail_signals(fetches: DataFrame, run_ts=None,
     details = captures(fetches, "ats", "detail", run_ts=run_ts)
     usable = F.col("http_status").between(200, 299) & F.col("body").isNotNull()
     text = F.when(usable, rules.visible_text("body"))
+    # the lower-cased text is a column of its own, read by several rules,
+    # so it is computed once per row
     per_fetch = (details
                  .select("fetch_id", "run_ts", "url", "fetched_at", "http_status",
                          text.alias("text"))
+                 .select("fetch_id", "run_ts", "url", "fetched_at", "http_status", "text",
+                         F.lower(F.coalesce(F.col("text"), F.lit(""))).alias("lt"))
                  .select("fetch_id", "run_ts", "url", "fetched_at", "http_status",
                          ((F.col("http_status") == 0)
-                          | F.coalesce(F.exists(F.array(*[F.lit(m) for m in expired_markers]),
-                                                lambda m: F.contains(F.col("text"), m)),
-                                       F.lit(False))).alias("expired"),
+                          | F.coalesce(contains_any(F.col("text"), expired_markers), F.lit(False))).alias("expired"),
                          (F.coalesce(F.col("text"), F.lit("")) != "").alias("has_text"),
-                         rules.keyword_hits(F.lower(F.col("text")), dictionary).alias("text_keywords"),
-                         rules.experience("text").alias("experience"),
-                         rules.text_flags("text").alias("flags"),
-                         rules.salary("text").alias("salary")))
+                         rules.keyword_hits(F.col("lt"), dictionary).alias("text_keywords"),
+                         rules.experience("lt").alias("experience"),
+                         rules.text_flags("lt").alias("flags"),
+                         rules.salary("lt").alias("salary")))
     latest = F.struct("fetched_at", "fetch_id")
     payload = F.struct("http_status", "expired", "has_text", "text_keywords", "experience", "flags",
                        "salary")
@@ -125,8 +127,7 @@ def enrich_ats_jobs_detailed(fetches: DataFrame, run_ts=None,
     joined = listing.join(signals, ["run_ts", "url"], "left")
     kept = joined.where(~F.coalesce(F.col("expired"), F.lit(False)))
     verified = F.coalesce(F.col("has_text"), F.lit(False))
-    title_hits = rules.keyword_hits(F.lower(F.coalesce(F.col("title"), F.lit(""))), dictionary)
-    tags = rules.combine_tags(rules.merge_keyword_hits(title_hits, F.col("text_keywords"), dictionary),
+    tags = rules.combine_tags(rules.keywords_with_hits(F.col("title"), F.col("text_keywords"), dictionary),
                               F.col("experience"), F.col("flags"))
     return kept.select(
         "run_ts", "cif", "url", "title",

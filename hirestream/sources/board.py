@@ -70,17 +70,24 @@ def detail_fields(body_col: str = "body", site_name: str = BOARD_SITE_NAME) -> l
 
     # escaped slashes of the embedded object (one or more backslashes) become '/'
     outbound = F.regexp_replace(_json_value("linkout_url"), "\\\\+/", "/")
-    opener = "\"description\":\"<p><br><\\\\/p>\\\\n\\\\n<p>([^\"]+)"
-    desc = F.regexp_replace(F.regexp_replace(F.regexp_extract(body, opener, 1), "\\\\n", " "),
-                            "<[^>]+>", "")
-    meta = F.regexp_extract(body, "<meta name=\"description\" content=\"([^\"]+)\"", 1)
-    description = F.coalesce(empty_to_null(desc), empty_to_null(meta))
+    description = detail_description(body_col)
     return [title.alias("title"), location.alias("location"),
             _json_value("affiliation").alias("company"),
             _json_value("item_category3").alias("workmode_text"),
             outbound.alias("outbound_url"), description.alias("description")]
 
 
+def detail_description(body_col: str = "body") -> Column:
+    """Description of a board detail page: the embedded description text (literal \\n as space,
+    tags removed), else the description meta tag."""
+    body = F.col(body_col)
+    opener = "\"description\":\"<p><br><\\\\/p>\\\\n\\\\n<p>([^\"]+)"
+    desc = F.regexp_replace(F.regexp_replace(F.regexp_extract(body, opener, 1), "\\\\n", " "),
+                            "<[^>]+>", "")
+    meta = F.regexp_extract(body, "<meta name=\"description\" content=\"([^\"]+)\"", 1)
+    return F.coalesce(empty_to_null(desc), empty_to_null(meta))
+
+
 def extract_detail_fields(fetches: DataFrame, run_ts=None, site_name: str = BOARD_SITE_NAME) -> DataFrame:
     """Title, place, company, work type, outbound URL and description of each 2xx detail capture."""
     details = captures(fetches, "board", "detail", ok_only=True, run_ts=run_ts)

@@ -1,0 +1,89 @@
+"""Versioned state tables and the capture stream.
+
+Streaming jobs here keep their state as ordinary Parquet tables, one
+folder per micro-batch (``<root>/<name>/b=<batch_id>``).  A micro-batch
+reads the newest complete version below its own id, merges its rows and
+writes its own version; replaying a batch after a failure rewrites the same
+folder from the same inputs, so replays are harmless.  Stream progress
+(which capture files were consumed) lives in the query's checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FETCH_SCHEMA = ("fetch_id bigint, run_ts timestamp, fetched_at timestamp, cif string, source string, "
+                "kind string, url string, lookup_key string, page_no int, attempt int, http_status int, "
+                "body string, error string")
+
+
+def capture_stream(spark: SparkSession, capture_dir: str, file_glob: str = "*.parquet",
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Captured responses read as a stream of Parquet files from ``capture_dir``.
+
+    Each capture run should be published as new files (written elsewhere,
+    then moved in), so a run's listing and detail captures arrive together.
+    """
+    reader = spark.readStream.schema(FETCH_SCHEMA).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(capture_dir)
+
+
+class VersionedTable:
+    """A table whose states are folders ``b=<version>`` under ``<root>/<name>``."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/{name}"
+        self.schema = schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(conf), p, jvm
+
+    def versions(self) -> list[int]:
+        """Complete versions (folders with a success marker), ascending."""
+        fs, p, jvm = self._fs()
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("b=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest complete version (below ``before`` when given), or None."""
+        vs = [v for v in self.versions() if before is None or v < before]
+        if not vs:
+            return None
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/b={vs[-1]}")
+
+    def read_or_empty(self, before: int | None = None) -> DataFrame:
+        df = self.read(before)
+        return df if df is not None else self.spark.createDataFrame([], self.schema)
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/b={version}")
+
+
+def run_available(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
+    """Process everything available now through ``handler(batch_df, batch_id)`` and stop."""
+    q = (stream.writeStream.queryName(name).foreachBatch(handler)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+
+
+def dedupe_by_fetch(df: DataFrame) -> DataFrame:
+    return df.dropDuplicates(["fetch_id"])
+
+
+def as_timestamp(value) -> F.Column:
+    return F.lit(value).cast("timestamp")
