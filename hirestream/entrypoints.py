@@ -54,20 +54,22 @@ def count_by_source(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     return d.groupBy("cif", "source").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _plan(t: Tables, run_ts) -> ingest.RunPlan:
+    return ingest.RunPlan(Inputs.from_tables(t), _run(t, run_ts))
+
+
 def map_to_job_model(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    t = _open(spark, root)
-    return model.job_rows(ingest.mapped_batch(t.fetches, t.targets, t.company_snapshots, _run(t, run_ts)))
+    p = _plan(_open(spark, root), run_ts)
+    return model.job_rows(model.map_to_job_model(p.deduped, p.resolution))
 
 
 def prepare_for_index(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    t = _open(spark, root)
-    return model.job_rows(ingest.prepared_batch(t.fetches, t.targets, t.company_snapshots, _run(t, run_ts)))
+    return model.job_rows(_plan(_open(spark, root), run_ts).batch)
 
 
 def unique_postings_by_source_workmode(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Store-ready postings of a run counted per employer, source and work mode."""
-    t = _open(spark, root)
-    b = ingest.prepared_batch(t.fetches, t.targets, t.company_snapshots, _run(t, run_ts))
+    b = _plan(_open(spark, root), run_ts).batch
     return (b.groupBy(F.col("target_cif").alias("cif"), "source", "workmode")
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -370,7 +372,7 @@ def top_jobs_per_company(spark: SparkSession, root: str, k: int = 5) -> DataFram
 def upsert_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Stored postings with the latest run's store-ready batch upserted by URL."""
     t = _open(spark, root)
-    batch = ingest.prepared_batch(t.fetches, t.targets, t.company_snapshots, latest_run(t.fetches))
+    batch = _plan(t, latest_run(t.fetches)).batch
     return tables.upsert_jobs(t.jobs, model.job_rows(batch))
 
 

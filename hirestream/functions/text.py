@@ -56,8 +56,19 @@ def strip_tags(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), "<[^>]+>", "")
 
 
+_SEP = "\u0001"
+
+
 def lit_array(values) -> Column:
-    return F.array(*[F.lit(v) for v in values])
+    """A constant array<string> built from one literal (folded to a constant by the optimizer).
+
+    One literal keeps plan construction cheap for long word lists.
+    """
+    values = list(values)
+    if not values:
+        return F.array().cast("array<string>")
+    assert all(_SEP not in v for v in values)
+    return F.split(F.lit(_SEP.join(values)), _SEP)
 
 
 def contains_any(c: Column, phrases) -> Column:

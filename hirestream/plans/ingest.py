@@ -9,6 +9,7 @@ same plan instead of looping over runs on the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,18 +110,54 @@ def inactive_employers(res: DataFrame) -> DataFrame:
     return res.where(F.col("error").isNull() & ~F.col("active")).select("cif", "resolved_cif", "company")
 
 
+class RunPlan:
+    """The DataFrames of one run, each built once and shared by the outputs that need it."""
+
+    def __init__(self, inp: Inputs, run_ts):
+        self.inp = inp
+        self.run_ts = run_ts
+        self.fetches = _run_fetches(inp.fetches, run_ts)
+
+    @cached_property
+    def union(self) -> DataFrame:
+        return union_sources(self.fetches, self.inp.targets, self.run_ts)
+
+    @cached_property
+    def deduped(self) -> DataFrame:
+        return dedupe_first_wins(self.union)
+
+    @cached_property
+    def resolution(self) -> DataFrame:
+        return resolution(self.fetches, self.inp.targets, self.inp.company_snapshots, self.run_ts)
+
+    @cached_property
+    def batch(self) -> DataFrame:
+        """Store-ready postings of every resolved employer (with order columns)."""
+        return model.prepare_for_index(model.map_to_job_model(self.deduped, self.resolution))
+
+    @cached_property
+    def active_batch(self) -> DataFrame:
+        """Store-ready postings of active employers only, deduplicated among themselves."""
+        keep = self.resolution.where(F.col("error").isNull() & F.col("active")).select("run_ts", "cif")
+        union = self.union.join(keep, ["run_ts", "cif"], "left_semi")
+        return model.prepare_for_index(model.map_to_job_model(dedupe_first_wins(union), self.resolution))
+
+    @cached_property
+    def state(self) -> DataFrame:
+        """Stored postings after the run: inactive employers purged, batch upserted by URL."""
+        remaining = tables.delete_jobs_by_company(self.inp.jobs, inactive_employers(self.resolution))
+        return tables.upsert_jobs(remaining, model.job_rows(self.active_batch))
+
+
 def daily_ingest(inp: Inputs, run_ts) -> DataFrame:
     """Stored postings after one run: inactive employers purged, batch upserted by URL."""
-    res = resolution(inp.fetches, inp.targets, inp.company_snapshots, run_ts)
-    batch = prepared_batch(inp.fetches, inp.targets, inp.company_snapshots, run_ts, active_only=True)
-    remaining = tables.delete_jobs_by_company(inp.jobs, inactive_employers(res))
-    return tables.upsert_jobs(remaining, model.job_rows(batch))
+    return RunPlan(inp, run_ts).state
 
 
-def run_summary(inp: Inputs, run_ts) -> DataFrame:
+def run_summary(inp: Inputs, run_ts, plan: RunPlan | None = None) -> DataFrame:
     """Per target: stored before, raw, duplicates, unique, with location, with a city, stored after."""
-    union = union_sources(inp.fetches, inp.targets, run_ts)
-    deduped = dedupe_first_wins(union)
+    plan = plan or RunPlan(inp, run_ts)
+    union, deduped = plan.union, plan.deduped
     whitelisted = deduped.select("cif", rules.whitelist_locations("location").alias("loc"))
     country = F.array(F.lit(vocab.COUNTRY))
     before = inp.jobs.groupBy("cif").agg(F.count(F.lit(1)).alias("stored_before"))
@@ -129,7 +166,7 @@ def run_summary(inp: Inputs, run_ts) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("unique_jobs"),
                  F.count_if(F.size("loc") > 0).alias("with_location"),
                  F.count_if(F.col("loc") != country).alias("with_city")))
-    after = daily_ingest(inp, run_ts).groupBy("cif").agg(F.count(F.lit(1)).alias("stored_after"))
+    after = plan.state.groupBy("cif").agg(F.count(F.lit(1)).alias("stored_after"))
     t = (inp.targets.select("cif").join(before, "cif", "left").join(raw, "cif", "left")
          .join(uniq, "cif", "left").join(after, "cif", "left"))
 
@@ -155,16 +192,16 @@ def _job_json_struct() -> F.Column:
     return F.struct(*fields)
 
 
-def export_run_payload(inp: Inputs, run_ts) -> DataFrame:
+def export_run_payload(inp: Inputs, run_ts, plan: RunPlan | None = None) -> DataFrame:
     """One JSON payload per resolved target: source, scrapedAt, company, cif and ordered jobs.
 
     Null job fields are left out (``to_json`` omits nulls).  The postings of
     one employer become one value here; ``export_run_lines`` gives the
     line-per-job form for employers too large for one value.
     """
-    res = comp.resolved_only(resolution(inp.fetches, inp.targets, inp.company_snapshots, run_ts))
-    batch = prepared_batch(inp.fetches, inp.targets, inp.company_snapshots, run_ts)
-    per = (batch.groupBy("target_cif")
+    plan = plan or RunPlan(inp, run_ts)
+    res = comp.resolved_only(plan.resolution)
+    per = (plan.batch.groupBy("target_cif")
            .agg(F.array_sort(F.collect_list(F.struct("source_rank", "page_no", "pos",
                                                      _job_json_struct().alias("job")))).alias("items")))
     t = res.join(inp.targets.select("cif", "site"), "cif", "left") \
@@ -183,28 +220,29 @@ def _json_type(c: str) -> str:
     return "array<string>" if c in ("location", "tags") else "string"
 
 
-def export_run_lines(inp: Inputs, run_ts) -> DataFrame:
+def export_run_lines(inp: Inputs, run_ts, plan: RunPlan | None = None) -> DataFrame:
     """Line-per-job export: (cif, source_rank, page_no, pos, job JSON) without nesting per employer."""
-    batch = prepared_batch(inp.fetches, inp.targets, inp.company_snapshots, run_ts)
-    return batch.select(F.col("target_cif").alias("cif"), "source_rank", "page_no", "pos",
+    plan = plan or RunPlan(inp, run_ts)
+    return plan.batch.select(F.col("target_cif").alias("cif"), "source_rank", "page_no", "pos",
                         F.to_json(_job_json_struct()).alias("job"))
 
 
-def ingest_rejects(inp: Inputs, run_ts) -> DataFrame:
+def ingest_rejects(inp: Inputs, run_ts, plan: RunPlan | None = None) -> DataFrame:
     """Every captured input the run rejected, with the reason."""
-    f = _run_fetches(inp.fetches, run_ts)
+    plan = plan or RunPlan(inp, run_ts)
+    f = plan.fetches
     cols = ["cif", "kind", "url", "item", "reason"]
     listing = ats.ats_listing_rejects(f, run_ts).select(*cols)
     failed = board.detail_failed_rejects(f, run_ts).select(*cols)
     expired = (ats.detail_expired_rejects(f, run_ts).where(F.col("reason") == "detail_expired")
                .select(*cols))
-    union = union_sources(f, inp.targets, run_ts)
+    union = plan.union
     empty = (merge.empty_url_rejects(union)
              .select("cif", F.lit("posting").alias("kind"), F.col("url"),
                      F.concat_ws(":", "source", F.col("page_no").cast("string"),
                                  F.col("pos").cast("string")).alias("item"),
                      F.lit("empty_url").alias("reason")))
-    res = resolution(inp.fetches, inp.targets, inp.company_snapshots, run_ts)
+    res = plan.resolution
     with_postings = union.select("cif").distinct()
     unresolved = (res.where(F.col("error").isNotNull()).select("cif")
                   .join(with_postings, "cif", "left_semi")
@@ -217,30 +255,28 @@ def run_daily_ingest(inp: Inputs, run_ts, out_root: str, version: str) -> dict[s
     """Run one day and write every output under ``out_root`` in folders named by ``version``.
 
     Writes the new jobs state, company documents, the register cache, one
-    payload per employer, the quarantine and the run summary.  The batch
-    that several outputs share is persisted once.  Re-running the same
-    version overwrites only its own folders, so a replay is harmless.
+    payload per employer, the quarantine and the run summary.  The resolution
+    and the batch that several outputs share are persisted once.  Re-running
+    the same version overwrites only its own folders, so a replay is harmless.
     """
-    res = resolution(inp.fetches, inp.targets, inp.company_snapshots, run_ts).persist()
+    plan = RunPlan(inp, run_ts)
+    shared = [plan.resolution.persist(), plan.batch.persist(), plan.active_batch.persist()]
     try:
-        paths = {}
-        state = daily_ingest(inp, run_ts)
-        paths["jobs"] = tables.write_state(state, out_root, "jobs", version, mode="overwrite")
-        docs = comp.company_documents(res, inp.targets, run_ts)
+        root = out_root.rstrip("/")
+        paths = {"jobs": tables.write_state(plan.state, out_root, "jobs", version, mode="overwrite")}
+        docs = comp.company_documents(plan.resolution, inp.targets, run_ts)
         paths["companies"] = tables.write_state(comp.upsert_companies(inp.companies, docs), out_root,
                                                 "companies", version, mode="overwrite")
-        cache = comp.registry_cache_records(res)
-        cache_path = f"{out_root.rstrip('/')}/registry_cache/v={version}"
-        cache.write.mode("overwrite").json(cache_path)
-        paths["registry_cache"] = cache_path
-        payload_path = f"{out_root.rstrip('/')}/payloads/v={version}"
+        paths["registry_cache"] = f"{root}/registry_cache/v={version}"
+        comp.registry_cache_records(plan.resolution).write.mode("overwrite").json(paths["registry_cache"])
         # one folder per employer, holding that employer's payload
-        export_run_payload(inp, run_ts).write.mode("overwrite").partitionBy("cif").json(payload_path)
-        paths["payloads"] = payload_path
-        paths["rejects"] = tables.write_state(ingest_rejects(inp, run_ts), out_root, "rejects", version,
+        paths["payloads"] = f"{root}/payloads/v={version}"
+        export_run_payload(inp, run_ts, plan).write.mode("overwrite").partitionBy("cif").json(paths["payloads"])
+        paths["rejects"] = tables.write_state(ingest_rejects(inp, run_ts, plan), out_root, "rejects", version,
                                               mode="overwrite")
-        paths["run_summary"] = tables.write_state(run_summary(inp, run_ts), out_root, "run_summary", version,
-                                                  mode="overwrite")
+        paths["run_summary"] = tables.write_state(run_summary(inp, run_ts, plan), out_root, "run_summary",
+                                                  version, mode="overwrite")
         return paths
     finally:
-        res.unpersist()
+        for df in shared:
+            df.unpersist()
