@@ -303,3 +303,19 @@ def registry_cache_records(detailed: DataFrame, source_label: str = vocab.REGIST
         empty_to_null(rec["caen_code"]).alias("caen_code"),
         F.coalesce(rec["vat_registered"], F.lit(False)).alias("vat_registered"),
         F.coalesce(rec["efactura_registered"], F.lit(False)).alias("efactura_registered"))
+
+
+# Reference SQL (DuckDB, tables as views under their names); the run is the
+# newest run in the captures.
+
+STALE_COMPANY_CACHE_SQL = """
+SELECT t.cif, s.cif IS NOT NULL AS has_snapshot,
+       coalesce(s.anaf.cui IS NOT NULL AND s.anaf.name IS NOT NULL, false) AS usable,
+       coalesce(s.anaf.cui IS NOT NULL AND s.anaf.name IS NOT NULL AND s.summary.cif IS NOT NULL, false) AS complete,
+       CAST(floor((epoch_us((SELECT max(run_ts) FROM fetches)) - epoch_us(s.validated_at)) / 86400000000)
+            AS BIGINT) AS age_days,
+       NOT coalesce(s.anaf.cui IS NOT NULL AND s.anaf.name IS NOT NULL, false)
+         OR coalesce(floor((epoch_us((SELECT max(run_ts) FROM fetches)) - epoch_us(s.validated_at))
+                           / 86400000000) > 30, false) AS stale
+FROM targets t LEFT JOIN company_snapshots s ON s.cif = t.cif
+"""

@@ -84,3 +84,29 @@ def expiry_report(checked: DataFrame, run_ts) -> DataFrame:
         "cif", F.lit(run_ts).cast("timestamp").alias("timestamp"),
         *[F.col(c).cast("bigint") for c in ("total", "active", "expired", "error")],
         "expired_jobs", "error_jobs")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+CLASSIFY_BY_STATUS_SQL = """
+SELECT DISTINCT fetch_id, cif, url, http_status,
+       CASE WHEN http_status BETWEEN 200 AND 299 THEN 'active' ELSE 'expired' END AS not_2xx,
+       CASE WHEN http_status = 200 THEN 'active' WHEN http_status IN (404, 0) THEN 'expired' ELSE 'error' END AS gone
+FROM fetches WHERE kind = 'check'
+"""
+
+_PHRASES_SQL = " OR ".join(f"contains(lower(coalesce(body, '')), '{p}')" for p in vocab.EXPIRY_PHRASES)
+
+LIVENESS_SUMMARY_SQL = f"""
+WITH checks AS (
+  SELECT DISTINCT fetch_id, cif, url, http_status, fetched_at,
+         CASE WHEN http_status = 0 THEN 'error' WHEN {_PHRASES_SQL} THEN 'expired' ELSE 'active' END AS status
+  FROM fetches WHERE kind = 'check'),
+latest AS (
+  SELECT cif, url, arg_max(status, (fetched_at, fetch_id)) AS status FROM checks GROUP BY cif, url)
+SELECT cif, CAST(count(*) AS BIGINT) AS total,
+       CAST(count(*) FILTER (WHERE status = 'active') AS BIGINT) AS active,
+       CAST(count(*) FILTER (WHERE status = 'expired') AS BIGINT) AS expired,
+       CAST(count(*) FILTER (WHERE status = 'error') AS BIGINT) AS error
+FROM latest GROUP BY cif
+"""

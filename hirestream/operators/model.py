@@ -29,6 +29,24 @@ def map_to_job_model(deduped: DataFrame, resolution: DataFrame,
            .select("run_ts", F.col("cif").alias("target_cif"), F.col("company").alias("res_company"),
                    F.col("resolved_cif")))
     j = deduped.withColumnRenamed("cif", "target_cif").join(res, ["run_ts", "target_cif"], "inner")
+    return map_joined(j, keep, title_limit)
+
+
+def with_resolution(postings: DataFrame, resolution: DataFrame) -> DataFrame:
+    """Postings of resolved employers joined once to their employer's resolution.
+
+    Adds ``res_company``, ``resolved_cif`` and ``res_active``; ``cif`` becomes
+    ``target_cif``.  The resolution has one row per target, so the join can
+    be broadcast when the target list is small.
+    """
+    res = (resolution.where(F.col("error").isNull())
+           .select("run_ts", F.col("cif").alias("target_cif"), F.col("company").alias("res_company"),
+                   "resolved_cif", F.col("active").alias("res_active")))
+    return postings.withColumnRenamed("cif", "target_cif").join(res, ["run_ts", "target_cif"], "inner")
+
+
+def map_joined(j: DataFrame, keep=("source_rank", "page_no", "pos"), title_limit: int = 200) -> DataFrame:
+    """Job-model projection of postings already joined by ``with_resolution``."""
     return j.select(
         "url",
         F.substring(js_trim(F.coalesce(F.col("title"), F.lit(""))), 1, title_limit).alias("title"),

@@ -267,3 +267,42 @@ def company_stats(jobs: DataFrame, companies: DataFrame) -> DataFrame:
                     F.array_join("location", ", ").alias("locations"),
                     F.coalesce(F.col("total_jobs"), F.lit(0)).cast("bigint").alias("total_jobs"),
                     F.coalesce(F.col("verified_jobs"), F.lit(0)).cast("bigint").alias("verified_jobs"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports
+# that plain SQL over the stored tables and captures can state.
+
+FETCH_HEALTH_SQL = """
+WITH per_fetch AS (
+  SELECT fetch_id, count(*) AS copies, any_value(run_ts) AS run_ts, any_value(source) AS source,
+         any_value(kind) AS kind, any_value(http_status) AS http_status, any_value(fetched_at) AS fetched_at,
+         any_value(octet_length(encode(body))) AS bytes
+  FROM fetches GROUP BY fetch_id)
+SELECT run_ts, source, kind,
+       CAST(sum(copies) AS BIGINT) AS rows,
+       CAST(count(*) AS BIGINT) AS distinct_fetches,
+       CAST(count(*) FILTER (WHERE http_status BETWEEN 200 AND 299) AS BIGINT) AS ok_2xx,
+       CAST(count(*) FILTER (WHERE http_status <> 0 AND NOT http_status BETWEEN 200 AND 299) AS BIGINT)
+         AS other_status,
+       CAST(count(*) FILTER (WHERE http_status = 0) AS BIGINT) AS no_response,
+       CAST(sum(copies) - count(*) AS BIGINT) AS redelivered,
+       CAST(count(*) FILTER (WHERE fetched_at > run_ts + INTERVAL 24 HOUR) AS BIGINT) AS late,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS body_bytes
+FROM per_fetch GROUP BY run_ts, source, kind
+"""
+
+AUDIT_DUPLICATE_URLS_SQL = """
+SELECT cif, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT url) AS BIGINT) AS distinct_urls,
+       CAST(count(*) - count(DISTINCT url) - count(*) FILTER (WHERE url IS NULL) AS BIGINT) AS duplicate_rows,
+       count(*) - count(DISTINCT url) - count(*) FILTER (WHERE url IS NULL) = 0 AS ok
+FROM jobs GROUP BY cif
+"""
+
+COMPANY_STATS_SQL = """
+SELECT c.id, c.company, c.brand, c.status, c.website[1] AS website, array_to_string(c.location, ', ') AS locations,
+       CAST(coalesce(j.total_jobs, 0) AS BIGINT) AS total_jobs,
+       CAST(coalesce(j.verified_jobs, 0) AS BIGINT) AS verified_jobs
+FROM companies c
+LEFT JOIN (SELECT cif, count(*) AS total_jobs, count(*) FILTER (WHERE status = 'verified') AS verified_jobs
+           FROM jobs WHERE cif IS NOT NULL GROUP BY cif) j ON j.cif = c.id
+"""

@@ -19,10 +19,18 @@ def upsert_jobs(jobs: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows of other URLs unchanged (with their duplicates), plus every batch row.
 
     The batch must hold one row per URL; null or empty URLs are rejected.
+    Stored and batch rows are tagged and unioned, then one window per URL
+    keeps the batch row where there is one: the batch is read once and the
+    table is shuffled once, by URL.
     """
-    b = batch.where(F.col("url").isNotNull() & (F.col("url") != "")).select(*JOB_COLUMNS)
-    kept = jobs.select(*JOB_COLUMNS).join(b.select("url"), "url", "left_anti")
-    return kept.select(*JOB_COLUMNS).unionByName(b)
+    b = (batch.where(F.col("url").isNotNull() & (F.col("url") != ""))
+         .select(*JOB_COLUMNS, F.lit(1).alias("_from_batch")))
+    stored = jobs.select(*JOB_COLUMNS, F.lit(0).alias("_from_batch"))
+    both = stored.unionByName(b)
+    newest = F.max("_from_batch").over(Window.partitionBy("url"))
+    return (both.withColumn("_keep", F.col("_from_batch") == newest)
+            .where(F.col("_keep") | F.col("url").isNull())
+            .select(*JOB_COLUMNS))
 
 
 def delete_jobs_by_company(jobs: DataFrame, cifs: DataFrame, column: str = "cif") -> DataFrame:
@@ -120,3 +128,31 @@ def write_state(df: DataFrame, table_root: str, name: str, version: str | None =
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+SCAN_JOBS_SQL = """
+SELECT j.*, CAST(count(*) OVER (PARTITION BY j.cif) AS BIGINT) AS match_count
+FROM jobs j WHERE j.cif IN (SELECT cif FROM targets WHERE cif IS NOT NULL)
+"""
+
+TOP_JOBS_PER_COMPANY_SQL = """
+SELECT cif, CAST(rank AS INTEGER) AS rank, url, title, locations, workmode FROM (
+  SELECT j.cif, row_number() OVER (PARTITION BY j.cif ORDER BY j.url NULLS LAST, j.date NULLS LAST,
+                                   j.title NULLS LAST) AS rank,
+         j.url, j.title, array_to_string(j.location, ', ') AS locations, j.workmode
+  FROM jobs j WHERE j.cif IN (SELECT cif FROM targets WHERE cif IS NOT NULL))
+WHERE rank <= 5
+"""
+
+SEARCH_COMPANIES_SQL = """
+SELECT cif, id, company, brand, status, CAST(rank AS INTEGER) AS rank, CAST(match_count AS BIGINT) AS match_count
+FROM (
+  SELECT t.cif, c.id, c.company, c.brand, c.status,
+         row_number() OVER (PARTITION BY t.cif ORDER BY c.id) AS rank,
+         count(*) OVER (PARTITION BY t.cif) AS match_count
+  FROM targets t JOIN companies c ON c.brand = t.brand
+  WHERE t.brand IS NOT NULL AND t.brand <> '')
+WHERE rank <= 10
+"""

@@ -137,10 +137,15 @@ class RunPlan:
 
     @cached_property
     def active_batch(self) -> DataFrame:
-        """Store-ready postings of active employers only, deduplicated among themselves."""
-        keep = self.resolution.where(F.col("error").isNull() & F.col("active")).select("run_ts", "cif")
-        union = self.union.join(keep, ["run_ts", "cif"], "left_semi")
-        return model.prepare_for_index(model.map_to_job_model(dedupe_first_wins(union), self.resolution))
+        """Store-ready postings of active employers only, deduplicated among themselves.
+
+        Postings meet the resolution in one join; deduplication then runs on
+        the active employers' rows (order keys include the target cif).
+        """
+        joined = model.with_resolution(self.union, self.resolution).where(F.col("res_active"))
+        deduped = merge.dedupe_first_wins(joined, "url", order=("source_rank", "page_no", "pos", "target_cif"),
+                                          within=("run_ts",))
+        return model.prepare_for_index(model.map_joined(deduped))
 
     @cached_property
     def state(self) -> DataFrame:
