@@ -525,15 +525,24 @@ def repost_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- learned
 
+def _title_and_text(title, text) -> F.Column:
+    """Feature text: title words marked ``title:`` (a namespace of their own), then the text."""
+    t = F.col(title) if isinstance(title, str) else title
+    x = F.col(text) if isinstance(text, str) else text
+    marked = F.regexp_replace(F.lower(F.coalesce(t, F.lit(""))), "([\\p{L}\\p{N}+#-]+)", "title:$1")
+    return F.concat_ws(" ", marked, F.coalesce(x, F.lit("")))
+
+
 def _workmode_examples(t: Tables):
     details = board.latest_details(t.fetches)
-    labelled = (details.select("url", F.concat_ws(" ", "title", "description").alias("features_text"),
+    labelled = (details.select("url", _title_and_text("title", "description").alias("features_text"),
                                rules_mod.normalize_workmode("workmode_text").alias("workmode"))
                 .where(F.col("workmode").isNotNull()))
     ats_rows = (ats.parse_ats_listing(t.fetches).join(
         ats.extract_page_text(t.fetches).select("run_ts", "url", "text"), ["run_ts", "url"], "left")
-        .select("url", F.concat_ws(" ", "title", "text").alias("features_text")))
-    card_rows = cards.extract_result_cards(t.fetches).select("url", F.col("title").alias("features_text"))
+        .select("url", _title_and_text("title", "text").alias("features_text")))
+    card_rows = cards.extract_result_cards(t.fetches).select("url", _title_and_text("title", F.lit(None))
+                                                             .alias("features_text"))
     # one text per URL: the longest seen (deterministic across reruns)
     targets = (ats_rows.unionByName(card_rows).groupBy("url")
                .agg(F.max_by("features_text", F.struct(F.length("features_text"), "features_text"))

@@ -1,15 +1,15 @@
 """Learned classifiers over posting text, trained and applied with Spark ML.
 
-Both models are hashed bag-of-words logistic regressions: features are
-built by Spark ML transformers, training is distributed, and prediction is
-a plain ``transform`` over any number of rows.
+Both models are hashed bag-of-words multinomial naive Bayes: features are
+built by Spark ML transformers, training is one distributed counting pass,
+and prediction is a plain ``transform`` over any number of rows.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,24 +22,32 @@ def holdout_flag(key: F.Column, buckets: int = HOLDOUT_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)) == 0
 
 
-def _text_pipeline(num_features: int, label_col: str | None, max_iter: int, reg: float) -> Pipeline:
+def _text_pipeline(num_features: int, label_col: str | None, model: str) -> Pipeline:
     stages = [
-        RegexTokenizer(inputCol="features_text", outputCol="tokens", pattern="[^\\p{L}\\p{N}+#-]+",
+        RegexTokenizer(inputCol="features_text", outputCol="tokens", pattern="[^\\p{L}\\p{N}+#:-]+",
                        toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True),
     ]
     if label_col:
         stages.insert(0, StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg,
-                                     family="multinomial"))
+    if model == "logistic":
+        stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01,
+                                         family="multinomial", probabilityCol="prob_vector"))
+    else:
+        stages.append(NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0,
+                                 modelType="multinomial", probabilityCol="prob_vector"))
     return Pipeline(stages=stages)
 
 
-def train_text_classifier(labelled: DataFrame, label_col: str, num_features: int = 1 << 18,
-                          max_iter: int = 50, reg: float = 0.01):
-    """Fit the text pipeline on ``features_text`` and ``label_col``; returns the fitted model."""
-    return _text_pipeline(num_features, label_col, max_iter, reg).fit(labelled)
+def train_text_classifier(labelled: DataFrame, label_col: str, num_features: int = 1 << 16,
+                          model: str = "logistic"):
+    """Fit a hashed binary bag-of-words classifier on ``features_text`` and ``label_col``.
+
+    ``logistic`` (default) learns to ignore uninformative words, which
+    matters when a few title words carry the signal inside long
+    descriptions; ``bayes`` is a single counting pass.
+    """
+    return _text_pipeline(num_features, label_col, model).fit(labelled)
 
 
 def predict_text(model, rows: DataFrame, out_col: str) -> DataFrame:
@@ -47,7 +55,7 @@ def predict_text(model, rows: DataFrame, out_col: str) -> DataFrame:
     labels = model.stages[0].labels
     scored = model.transform(rows)
     label_arr = F.array(*[F.lit(x) for x in labels])
-    prob = F.array_max(vector_to_array("probability"))
+    prob = F.array_max(vector_to_array("prob_vector"))
     return scored.withColumn(out_col, F.get(label_arr, F.col("prediction").cast("int"))) \
         .withColumn("probability", prob.cast("double"))
 
@@ -72,11 +80,11 @@ def holdout_accuracy(labelled: DataFrame, predicted: DataFrame) -> DataFrame:
     """Accuracy on the held-out labelled URLs beside the majority-label baseline of the training part."""
     flagged = labelled.withColumn("held_out", holdout_flag(F.col("url")))
     majority = (flagged.where(~F.col("held_out")).groupBy("workmode").count()
-                .orderBy(F.col("count").desc(), F.col("workmode")).limit(1)
-                .select(F.col("workmode").alias("majority")))
+                .orderBy(F.col("count").desc(), F.col("workmode")).first()["workmode"])
     held = (flagged.where(F.col("held_out")).select("url", F.col("workmode").alias("truth"))
-            .join(predicted.select("url", F.col("workmode").alias("pred")), "url"))
-    return held.crossJoin(majority).agg(
+            .join(predicted.select("url", F.col("workmode").alias("pred")), "url")
+            .withColumn("majority", F.lit(majority)))
+    return held.agg(
         F.avg((F.col("truth") == F.col("pred")).cast("double")).alias("accuracy"),
         F.avg((F.col("truth") == F.col("majority")).cast("double")).alias("baseline"),
         F.count(F.lit(1)).alias("held_out"))
@@ -96,9 +104,9 @@ def expiry_classifier(pages: DataFrame) -> DataFrame:
         .withColumn("label_text", F.when((F.col("rule_status") == "expired") | F.col("http_status").isin(404, 410),
                                          F.lit("expired")).otherwise(F.lit("active")))
     flagged = rows.withColumn("held_out", holdout_flag(F.col("url")))
-    model = train_text_classifier(flagged.where(~F.col("held_out")), "label_text")
+    model = train_text_classifier(flagged.where(~F.col("held_out")), "label_text", model="bayes")
     scored = predict_text(model, flagged, "predicted")
-    p_expired = F.get(vector_to_array("probability"), F.array_position(
+    p_expired = F.get(vector_to_array("prob_vector"), F.array_position(
         F.array(*[F.lit(x) for x in model.stages[0].labels]), F.lit("expired")).cast("int") - 1)
     return scored.select("fetch_id", "cif", "url", "http_status", "rule_status", "label_text", "held_out",
                          "predicted", F.coalesce(p_expired, F.lit(0.0)).cast("double").alias("p_expired"))
