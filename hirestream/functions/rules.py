@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from . import vocab
-from .text import WS, WS_CLASS, col_of, contains_any, empty_to_null, js_trim, lit_array
+from .text import JS_WHITESPACE_CHARS, WS, WS_CLASS, col_of, contains_any, empty_to_null, js_trim, lit_array
 
 
 def _distinct_in_order(values: Iterable[str]) -> list[str]:
@@ -232,27 +232,38 @@ _SALARY = f"(\\d{{3,4}}){WS_CLASS}*-{WS_CLASS}*(\\d{{3,4}}){WS_CLASS}*(ron|eur|l
 
 
 def salary(text: Column | str) -> Column:
-    """First ``MIN-MAX CUR`` range in the lower-cased text, currency upper-cased."""
+    """First ``MIN-MAX CUR`` range in the lower-cased text, currency upper-cased.
+
+    The text is scanned once for the whole range; its parts are then read
+    from the short matched string.
+    """
     low = F.lower(col_of(text))
-    lo = F.regexp_extract(low, _SALARY, 1)
-    hi = F.regexp_extract(low, _SALARY, 2)
-    cur = F.regexp_extract(low, _SALARY, 3)
-    return F.when(F.coalesce(lo, F.lit("")) != "", F.concat(lo, F.lit("-"), hi, F.lit(" "), F.upper(cur)))
+    m = F.regexp_extract(low, _SALARY, 0)
+    lo = F.regexp_extract(m, _SALARY, 1)
+    hi = F.regexp_extract(m, _SALARY, 2)
+    cur = F.regexp_extract(m, _SALARY, 3)
+    return F.when(F.coalesce(m, F.lit("")) != "", F.concat(lo, F.lit("-"), hi, F.lit(" "), F.upper(cur)))
 
 
 # ---------------------------------------------------------------- HTML text
 
-# Comments, then head/script/style elements with their content, then any
-# other tag (an unclosed tag at the very end included).
-_INVISIBLE = ("(?is)<!--.*?(?:-->|\\z)"
-              "|<(head|script|style)\\b[^>]*>.*?(?:</\\1\\s*>|\\z)"
-              "|</?[a-z!?][^>]*(?:>|\\z)")
+# Any markup, factored on its leading '<' so the scan rejects other
+# characters at once: a comment, a head/script/style element with its
+# content, or any other tag (an unclosed one at the very end included).
+_INVISIBLE = ("(?is)<(?:!--.*?(?:-->|\\z)"
+              "|(head|script|style)\\b[^>]*>.*?(?:</\\1\\s*>|\\z)"
+              "|/?[a-z!?][^>]*(?:>|\\z))")
+
+
+def squash_ws(c: Column) -> Column:
+    """JavaScript whitespace runs to one space, ends trimmed (translate, then one light regex)."""
+    spaced = F.translate(c, JS_WHITESPACE_CHARS, " " * len(JS_WHITESPACE_CHARS))
+    return F.btrim(F.regexp_replace(spaced, " {2,}", " "), F.lit(" "))
 
 
 def visible_text(body: Column | str) -> Column:
     """Visible text of a rendered page: invisible parts and tags removed, whitespace collapsed."""
-    no_tags = F.regexp_replace(col_of(body), _INVISIBLE, " ")
-    return F.btrim(F.regexp_replace(no_tags, WS_CLASS + "+", " "), F.lit(" "))
+    return squash_ws(F.regexp_replace(col_of(body), _INVISIBLE, " "))
 
 
 def first_h1(body: Column | str) -> Column:
