@@ -503,9 +503,9 @@ def approx_top_skills(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def _latest_texts(t: Tables) -> DataFrame:
     """Per (cif, url): visible text of the latest 2xx ats detail or board description."""
-    ats_pages = (captures_mod(t.fetches, "ats", "detail", ok_only=True)
+    ats_pages = (captures_mod(t.fetches, "ats", "detail", ok_only=True, heavy=True)
                  .select("cif", "url", "fetched_at", "fetch_id", rules_mod.visible_text("body").alias("text")))
-    board_pages = (captures_mod(t.fetches, "board", "detail", ok_only=True)
+    board_pages = (captures_mod(t.fetches, "board", "detail", ok_only=True, heavy=True)
                    .select("cif", "url", "fetched_at", "fetch_id", board.detail_description("body").alias("text")))
     return liveness.latest_per(ats_pages.unionByName(board_pages), ["cif", "url"]).select("cif", "url", "text")
 
@@ -558,7 +558,7 @@ def learned_workmode_classifier(spark: SparkSession, root: str) -> DataFrame:
 def learned_expiry_classifier(spark: SparkSession, root: str) -> DataFrame:
     t = _open(spark, root)
     checks = liveness.classify_by_content(t.fetches).where(F.col("http_status") != 0)
-    texts = (captures_mod(t.fetches, kind="check").where(F.col("http_status") != 0)
+    texts = (captures_mod(t.fetches, kind="check", heavy=True).where(F.col("http_status") != 0)
              .select("fetch_id", rules_mod.visible_text(F.coalesce("body", F.lit(""))).alias("text"))
              .dropDuplicates(["fetch_id"]))
     pages = checks.join(texts, "fetch_id").select("fetch_id", "cif", "url", "http_status", "text",

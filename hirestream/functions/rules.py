@@ -119,14 +119,20 @@ def whitelist_locations(location: Column | str,
 
 # --------------------------------------------------------------------- tags
 
-def keyword_hits(lower_text: Column, dictionary: Sequence[str] = vocab.ATS_KEYWORDS) -> Column:
-    """Distinct dictionary terms found as substrings of an already lower-cased text.
+def bind(value: Column, fn) -> Column:
+    """``fn(v)`` where ``v`` is ``value`` computed once per row.
 
-    Pass a column (not an expression) so the text is lower-cased once per
-    row rather than once per term.
+    Expressions used inside a higher-order function's lambda body are
+    evaluated for every array element; binding them to a lambda variable
+    first (a one-element ``transform``) evaluates them once.
     """
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
+def keyword_hits(lower_text: Column, dictionary: Sequence[str] = vocab.ATS_KEYWORDS) -> Column:
+    """Distinct dictionary terms found as substrings of an already lower-cased text."""
     terms = lit_array(_distinct_in_order(t.lower() for t in dictionary))
-    return F.filter(terms, lambda t: F.coalesce(F.contains(lower_text, t), F.lit(False)))
+    return bind(F.coalesce(lower_text, F.lit("")), lambda x: F.filter(terms, lambda t: F.contains(x, t)))
 
 
 def keywords_with_hits(title: Column | str, text_hits: Column,
@@ -136,19 +142,20 @@ def keywords_with_hits(title: Column | str, text_hits: Column,
     Lets the text side be reduced to its hit list before a join, while the
     result equals ``keywords(title, text)``.
     """
-    lt = F.lower(F.coalesce(col_of(title), F.lit("")))
-    hits = F.coalesce(text_hits, F.array().cast("array<string>"))
     terms = lit_array(_distinct_in_order(t.lower() for t in dictionary))
-    return F.filter(terms, lambda t: F.contains(lt, t) | F.array_contains(hits, t))
+    pair = F.struct(F.lower(F.coalesce(col_of(title), F.lit(""))).alias("lt"),
+                    F.coalesce(text_hits, F.array().cast("array<string>")).alias("hits"))
+    return bind(pair, lambda p: F.filter(terms, lambda t: F.contains(p["lt"], t)
+                                         | F.array_contains(p["hits"], t)))
 
 
 def keywords(title: Column | str, text: Column | str,
              dictionary: Sequence[str] = vocab.ATS_KEYWORDS) -> Column:
     """Terms found in the lower-cased title or text, in dictionary order, distinct."""
-    lt = F.lower(F.coalesce(col_of(title), F.lit("")))
-    lx = F.lower(F.coalesce(col_of(text), F.lit("")))
     terms = lit_array(_distinct_in_order(t.lower() for t in dictionary))
-    return F.filter(terms, lambda t: F.contains(lt, t) | F.contains(lx, t))
+    pair = F.struct(F.lower(F.coalesce(col_of(title), F.lit(""))).alias("lt"),
+                    F.lower(F.coalesce(col_of(text), F.lit(""))).alias("lx"))
+    return bind(pair, lambda p: F.filter(terms, lambda t: F.contains(p["lt"], t) | F.contains(p["lx"], t)))
 
 
 _RANGE_YEARS = f"(\\d+)-(\\d+){WS_CLASS}*ani"

@@ -71,7 +71,7 @@ def extract_page_text(fetches: DataFrame, run_ts=None) -> DataFrame:
     become spaces, whitespace runs collapse.  Failed or non-2xx captures
     give null text and heading.
     """
-    details = captures(fetches, "ats", "detail", run_ts=run_ts)
+    details = captures(fetches, "ats", "detail", run_ts=run_ts, heavy=True)
     usable = F.col("http_status").between(200, 299) & F.col("body").isNotNull()
     return (details
             .select("fetch_id", "run_ts", "cif", "url", F.col("http_status").cast("int"),
@@ -90,7 +90,7 @@ def detail_signals(fetches: DataFrame, run_ts=None,
     salary and an expiry flag right after the scan, so only these small
     values cross the shuffle to the listing join.
     """
-    details = captures(fetches, "ats", "detail", run_ts=run_ts)
+    details = captures(fetches, "ats", "detail", run_ts=run_ts, heavy=True)
     usable = F.col("http_status").between(200, 299) & F.col("body").isNotNull()
     text = F.when(usable, rules.visible_text("body"))
     # the lower-cased text is a column of its own, read by several rules,

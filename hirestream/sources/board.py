@@ -27,7 +27,7 @@ def extract_listing_links(fetches: DataFrame, run_ts=None, marker: str = "/anunt
     ``&amp;`` is decoded, a root-relative href gets the listing's scheme and
     host, and only hrefs holding ``marker`` are kept (repeats included).
     """
-    pages = captures(fetches, "board", "listing", ok_only=True, run_ts=run_ts)
+    pages = captures(fetches, "board", "listing", ok_only=True, run_ts=run_ts, heavy=True)
     base = scheme_host("url")
     tags = F.regexp_extract_all(F.col("body"), F.lit("(?i)<link\\b[^>]*>"), 0)
     hrefs = F.transform(
@@ -90,7 +90,7 @@ def detail_description(body_col: str = "body") -> Column:
 
 def extract_detail_fields(fetches: DataFrame, run_ts=None, site_name: str = BOARD_SITE_NAME) -> DataFrame:
     """Title, place, company, work type, outbound URL and description of each 2xx detail capture."""
-    details = captures(fetches, "board", "detail", ok_only=True, run_ts=run_ts)
+    details = captures(fetches, "board", "detail", ok_only=True, run_ts=run_ts, heavy=True)
     return (details.select("fetch_id", "run_ts", "cif", "url", *detail_fields("body", site_name))
             .dropDuplicates(["fetch_id"])
             .drop("fetch_id"))
@@ -98,7 +98,7 @@ def extract_detail_fields(fetches: DataFrame, run_ts=None, site_name: str = BOAR
 
 def latest_details(fetches: DataFrame, run_ts=None, site_name: str = BOARD_SITE_NAME) -> DataFrame:
     """Per (run_ts, url), the fields of the latest 2xx detail capture."""
-    details = captures(fetches, "board", "detail", ok_only=True, run_ts=run_ts)
+    details = captures(fetches, "board", "detail", ok_only=True, run_ts=run_ts, heavy=True)
     fields = details.select("fetch_id", "fetched_at", "run_ts", "url", *detail_fields("body", site_name))
     payload = F.struct("title", "location", "company", "workmode_text", "outbound_url", "description")
     return (fields.groupBy("run_ts", "url")

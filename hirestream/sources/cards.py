@@ -206,7 +206,7 @@ _ARROW_SCHEMA = pa.schema([
 
 def extract_result_cards(fetches: DataFrame, run_ts=None, selectors: dict[str, str] | None = None) -> DataFrame:
     """One row per result card with a title and a link in 2xx search-page captures."""
-    pages = (captures(fetches, "cards", "listing", ok_only=True, run_ts=run_ts)
+    pages = (captures(fetches, "cards", "listing", ok_only=True, run_ts=run_ts, heavy=True)
              .select("fetch_id", "run_ts", "cif", F.col("page_no").cast("int").alias("page_no"),
                      "url", "body"))
     parser = _card_batches(dict(DEFAULT_SELECTORS, **(selectors or {})), JS_WHITESPACE_CHARS)

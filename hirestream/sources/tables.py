@@ -62,11 +62,27 @@ class Tables:
         return self.read("url_files")
 
 
+def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_tasks`` tasks when the scan yields fewer splits.
+
+    Text extraction is CPU-heavy per row; a capture file with a single row
+    group would otherwise be parsed by one task.  The split count is known
+    at planning time, so on large inputs (many files) nothing changes and no
+    shuffle is added.
+    """
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def captures(fetches: DataFrame, source: str | None = None, kind: str | None = None,
-             ok_only: bool = False, run_ts=None) -> DataFrame:
+             ok_only: bool = False, run_ts=None, heavy: bool = False) -> DataFrame:
     """Captured responses of one source/kind (optionally 2xx only, optionally one run).
 
     All conditions are simple comparisons, so they are pushed to the scan.
+    ``heavy`` marks captures whose bodies get per-row text processing; they
+    are spread over the cluster when the scan has too few splits.
     """
     cond = F.lit(True)
     if source is not None:
@@ -77,7 +93,8 @@ def captures(fetches: DataFrame, source: str | None = None, kind: str | None = N
         cond = cond & F.col("http_status").between(200, 299)
     if run_ts is not None:
         cond = cond & (F.col("run_ts") == F.lit(run_ts).cast("timestamp"))
-    return fetches.where(cond)
+    out = fetches.where(cond)
+    return spread(out) if heavy else out
 
 
 def latest_run(fetches: DataFrame):
