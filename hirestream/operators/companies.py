@@ -142,7 +142,7 @@ def resolved_only(resolution: DataFrame) -> DataFrame:
 
 def attach_directory(resolution: DataFrame, fetches: DataFrame, run_ts) -> DataFrame:
     """First directory record of this run's latest directory capture per resolved employer, or nulls."""
-    dir_rows = captures(fetches, "directory", "directory", run_ts=run_ts)
+    dir_rows = captures(fetches, kind="directory", run_ts=run_ts)
     latest = (dir_rows.groupBy("cif")
               .agg(F.max_by(F.struct("http_status", "body"), F.struct("fetched_at", "fetch_id")).alias("d")))
     ok = F.col("d.http_status").between(200, 299) & F.try_parse_json(F.col("d.body")).isNotNull()
@@ -215,7 +215,7 @@ def extra_fields(doc_json: Column, model=vocab.COMPANY_MODEL) -> Column:
 
 def validate_companies(fetches: DataFrame, run_ts=None) -> DataFrame:
     """Every directory record of 2xx captures checked against the company model."""
-    rows = captures(fetches, "directory", "directory", ok_only=True, run_ts=run_ts)
+    rows = captures(fetches, kind="directory", ok_only=True, run_ts=run_ts)
     recs = (rows.select("fetch_id", F.posexplode(
         F.from_json("body", "struct<companies: array<string>>")["companies"]).alias("pos", "rec"))
         .dropDuplicates(["fetch_id", "pos"]))

@@ -73,7 +73,7 @@ def listing_completeness(fetches: DataFrame, ats_rows: DataFrame, ats_rejected:
     ats_rej = (ats_rejected.where(F.col("reason") == "missing_job_id")
                .groupBy("run_ts", "cif").agg(F.count(F.lit(1)).alias("rejected")))
     ats_out = (ats_pages.join(ats_parsed, ["run_ts", "cif"], "left").join(ats_rej, ["run_ts", "cif"], "left"))
-    store_pages = (captures(fetches, "store", "portal", ok_only=True)
+    store_pages = (captures(fetches, kind="portal", ok_only=True)
                    .select("run_ts", "cif", "page_no",
                            F.from_json("body", "struct<response: struct<numFound: bigint>>")
                            ["response"]["numFound"].alias("reported"))

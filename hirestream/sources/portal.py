@@ -20,7 +20,7 @@ def flatten_result_pages(fetches: DataFrame, run_ts=None) -> DataFrame:
     whose docs are empty, missing or unparseable ends the listing, and it
     and every later page give nothing.  Duplicated documents are kept.
     """
-    pages = captures(fetches, "store", "portal", ok_only=True, run_ts=run_ts)
+    pages = captures(fetches, kind="portal", ok_only=True, run_ts=run_ts)
     parsed = (pages.select("fetch_id", "run_ts", "cif", F.col("page_no").cast("int").alias("page_no"),
                            F.from_json("body", PORTAL_SCHEMA).alias("doc"),
                            F.try_parse_json("body").isNotNull().alias("is_json"))

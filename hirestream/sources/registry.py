@@ -30,7 +30,7 @@ def parse_registry_responses(fetches: DataFrame, run_ts=None) -> DataFrame:
     A capture is not ok without a 2xx response, with a body that is not JSON,
     or with ``success`` exactly false; a missing ``success`` counts as true.
     """
-    rows = captures(fetches, "registry", "registry", run_ts=run_ts)
+    rows = captures(fetches, kind="registry", run_ts=run_ts)
     doc = F.try_parse_json("body")
     parsed = rows.select("fetch_id", "run_ts", "cif", "url", "lookup_key",
                          F.col("attempt").cast("int").alias("attempt"),
@@ -83,7 +83,7 @@ def resolve_attempts(responses: DataFrame, max_attempts: int = 3) -> DataFrame:
 
 def parse_search_hits(fetches: DataFrame, run_ts=None) -> DataFrame:
     """Ranked brand-search hits: one row per element of ``data`` in result order."""
-    rows = captures(fetches, "registry", "search", ok_only=True, run_ts=run_ts)
+    rows = captures(fetches, kind="search", ok_only=True, run_ts=run_ts)
     doc = F.from_json("body", "struct<success: boolean, data: array<struct<cui: bigint, name: string, "
                               "statusLabel: string>>>")
     usable = F.try_parse_json("body").isNotNull()
@@ -99,6 +99,6 @@ def parse_search_hits(fetches: DataFrame, run_ts=None) -> DataFrame:
 
 def searched_requests(fetches: DataFrame, run_ts=None) -> DataFrame:
     """(run_ts, cif, brand) of every captured brand search, whatever its outcome."""
-    return (captures(fetches, "registry", "search", run_ts=run_ts)
+    return (captures(fetches, kind="search", run_ts=run_ts)
             .groupBy("run_ts", "cif")
             .agg(F.first("lookup_key", ignorenulls=True).alias("brand")))

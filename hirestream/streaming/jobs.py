@@ -70,8 +70,7 @@ def streaming_registry_latest(spark: SparkSession, capture_dir: str, state_root:
         responses.write(merged, batch_id)
         latest.write(latest_register_outcome(registry.resolve_attempts(responses.read(), max_attempts)), batch_id)
 
-    stream = capture_stream(spark, capture_dir, file_glob).where(
-        (F.col("source") == "registry") & (F.col("kind") == "registry"))
+    stream = capture_stream(spark, capture_dir, file_glob).where(F.col("kind") == "registry")
     run_available(stream, handle, checkpoint, "registry_latest")
     return latest.read_or_empty()
 
