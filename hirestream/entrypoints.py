@@ -74,6 +74,18 @@ def unique_postings_by_source_workmode(spark: SparkSession, root: str, run_ts=No
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def postings_by_run_source_workmode(spark: SparkSession, root: str) -> DataFrame:
+    """For every capture run: unique store-ready postings per employer, source and work mode.
+
+    The same merge as ``unique_postings_by_source_workmode`` for all runs in
+    one plan, keyed by run (each run deduplicated on its own).
+    """
+    t = _open(spark, root)
+    b = ingest.prepared_batch(t.fetches, t.targets, t.company_snapshots, run_ts=None)
+    return (b.groupBy("run_ts", F.col("target_cif").alias("cif"), "source", "workmode")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def ats_source_jobs(spark: SparkSession, root: str) -> DataFrame:
     t = _open(spark, root)
     return ats.ats_source_jobs(t.fetches)
