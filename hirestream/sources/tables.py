@@ -27,15 +27,42 @@ JOBS_SCHEMA = ("url string, title string, company string, cif string, location a
                "expirationdate timestamp, salary string, source string")
 
 
+_REGISTER_STRUCT = ("struct<cui: bigint, name: string, address: string, caenCode: string, inactive: boolean, "
+                    "inactiveSince: string, reactivatedSince: string, registrationNumber: string, "
+                    "vatRegistered: boolean, eFacturaRegistered: boolean>")
+_SUMMARY_STRUCT = ("struct<company: string, cif: string, active: boolean, inactiveSince: string, "
+                   "reactivatedSince: string, address: string, registrationNumber: string, caenCode: string, "
+                   "vatRegistered: boolean, eFacturaRegistered: boolean>")
+
+# Explicit schemas of the stored tables: nothing is inferred at read time.
+SCHEMAS = {
+    "targets": ("cif string, brand string, default_company string, site string, location array<string>, "
+                "website array<string>, career array<string>, scraper_file string, added_at timestamp"),
+    "fetches": ("fetch_id bigint, run_ts timestamp, fetched_at timestamp, cif string, source string, kind string, "
+                "url string, lookup_key string, page_no int, attempt int, http_status int, body string, "
+                "error string"),
+    "jobs": JOBS_SCHEMA,
+    "companies": ("id string, company string, brand string, group_name string, status string, "
+                  "location array<string>, website array<string>, career array<string>, last_scraped date, "
+                  "scraper_file string"),
+    "company_snapshots": (f"cif string, validated_at timestamp, source string, brand string, "
+                          f"anaf {_REGISTER_STRUCT}, summary {_SUMMARY_STRUCT}"),
+    "url_files": "file_name string, content string",
+}
+
+
 class Tables:
-    """Lazily opened tables of one data root."""
+    """Lazily opened tables of one data root, read with their explicit schemas."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        path = f"{self.root}/{name}.parquet"
+        if name in SCHEMAS:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def targets(self) -> DataFrame:
