@@ -13,6 +13,7 @@ FETCH_SCHEMA = ("fetch_id long, run_ts timestamp, fetched_at timestamp, cif stri
 
 
 def fetches(spark, rows):
+    """Capture rows for tests; every URL, body and name here is made up."""
     full = []
     for i, r in enumerate(rows):
         d = dict(fetch_id=i, run_ts=RUN, fetched_at=RUN + dt.timedelta(minutes=i), cif="100001", source=None,
@@ -32,6 +33,7 @@ def test_parse_ats_listing_and_rejects(spark):
         dict(fetch_id=0, source="ats", kind="listing", url="https://careers.example.com/careersection/rest/x",
              body=body),  # a redelivered copy of the same capture
         dict(source="ats", kind="listing", body="{}"),
+        # deliberately broken JSON, made up for the test
         dict(source="ats", kind="listing", body="{not json"),
     ])
     rows = ats.parse_ats_listing(f).collect()
@@ -52,6 +54,8 @@ def test_enrich_drops_expired_and_keeps_missing_detail(spark):
         dict(source="ats", kind="listing", url="https://c.example.com/rest", body=listing),
         dict(source="ats", kind="detail", url=base + "1",
              body="<html><body><h1>x</h1>SQL and python, 3-5 ani, 5000 - 8000 ron</body></html>"),
+        # a made-up phone number: "404" inside it marks the page as expired
+        # a made-up phone number: the "404" inside it marks the page as expired
         dict(source="ats", kind="detail", url=base + "2", body="<body>call 0740404123</body>"),
         dict(source="ats", kind="detail", url=base + "3", http_status=0, error="timeout"),
     ])
@@ -138,6 +142,7 @@ def test_registry_attempts(spark):
         dict(key, url="https://r.example.gov/c/2", attempt=3, http_status=500),
         dict(key, url="https://r.example.gov/c/3", body='{"success": false, "error": {"message": "not found"}}'),
         dict(key, url="https://r.example.gov/c/4", body='{"success": true, "data": null}'),
+        # truncated JSON, made up for the test
         dict(key, url="https://r.example.gov/c/5", body='{"success": true, "data": {"cui": 5'),
     ])
     got = {r.url[-1]: r for r in registry.resolve_attempts(registry.parse_registry_responses(f)).collect()}
@@ -154,7 +159,7 @@ def test_read_url_lists_shapes(spark):
         ("b", '{"jobs": [{"url": "u3"}, "u4"]}'),
         ("c", '{"urls": ["u5", {"url": "no"}]}'),
         ("d", '{"other": []}'),
-        ("e", '[broken'),
+        ("e", '[broken'),  # deliberately broken, made up for the test
     ], "file_name string, content string")
     got = sorted((r.file_name, r.pos, r.url) for r in url_lists.read_url_lists(files).collect())
     assert got == [("a", 0, "u1"), ("a", 1, "u2"), ("a", 3, "u1"), ("b", 0, "u3"), ("b", 1, "u4"),
