@@ -445,6 +445,14 @@ def sweep_backup_by_status(spark: SparkSession, root: str) -> DataFrame:
     return sweeps.sweep_backup_by_status(backup, t.fetches, t.targets)
 
 
+def snapshot_jobs(spark: SparkSession, root: str, run_ts=None, out_dir: str | None = None) -> DataFrame:
+    """Back up each target's stored postings as one JSON document per company, then read it back."""
+    t = _open(spark, root)
+    out_dir = out_dir or work_dir(spark, "jobs_backup_json")
+    sweeps.backup_documents(t.jobs, t.targets, _run(t, run_ts)).write.mode("errorifexists").json(out_dir)
+    return sweeps.read_backup(spark, out_dir)
+
+
 def sweep_portal_gone(spark: SparkSession, root: str) -> DataFrame:
     return sweeps.sweep_portal_gone(_open(spark, root).fetches)
 
