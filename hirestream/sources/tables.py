@@ -90,17 +90,18 @@ class Tables:
 
 
 def spread(df: DataFrame, min_tasks: int | None = None, min_bytes: int = 4 << 20) -> DataFrame:
-    """Spread rows over at least ``min_tasks`` tasks when the scan yields fewer splits.
+    """Spread rows over at least ``min_tasks`` tasks when the input has fewer files.
 
     Text extraction is CPU-heavy per row; a capture file with a single row
-    group would otherwise be parsed by one task.  The split count and the
-    input size are known at planning time: on large inputs (many files)
-    nothing changes, and inputs under ``min_bytes`` stay in one task, where
-    a shuffle would cost more than it saves.
+    group would otherwise be parsed by one task.  File count and input size
+    are known at planning time (from the file listing): on large inputs
+    (many files) nothing changes and no shuffle is added, and inputs under
+    ``min_bytes`` stay in one task, where a shuffle would cost more than it
+    saves.
     """
     target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) < min_bytes or df.rdd.getNumPartitions() >= target:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < min_bytes or len(df.inputFiles()) >= target:
         return df
     return df.repartition(target)
 
