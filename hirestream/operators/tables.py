@@ -95,9 +95,12 @@ def search_companies(companies: DataFrame, targets: DataFrame, prefix: bool = Fa
     else:
         cond = docs["brand"] == t["t_brand"]
     m = t.join(docs, cond, "inner")
+    # counts aggregate map-side; the ranked window keeps only ``limit`` rows
+    # per target before its shuffle (a group limit), so a brand with very
+    # many documents never lands whole in one task
+    counts = m.groupBy("cif").agg(F.count(F.lit(1)).alias("match_count"))
     w = Window.partitionBy("cif").orderBy(F.col("id"))
-    counted = m.withColumn("match_count", F.count(F.lit(1)).over(Window.partitionBy("cif")))
-    ranked = counted.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
+    ranked = m.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit).join(counts, "cif")
     return ranked.select("cif", "id", "company", "brand", "status", F.col("rank").cast("int"),
                          F.col("match_count").cast("bigint"))
 
