@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules, vocab
-from ..functions.text import contains_any
+from ..functions.text import JS_WHITESPACE_CHARS, contains_any
 from ..sources.tables import captures
 
 
@@ -97,6 +97,17 @@ FROM fetches WHERE kind = 'check'
 
 _PHRASES_SQL = " OR ".join(f"contains(lower(coalesce(body, '')), '{p}')" for p in vocab.EXPIRY_PHRASES)
 
+_JS_WS_SQL = JS_WHITESPACE_CHARS.replace("'", "''")
+
+CLASSIFY_BY_CONTENT_SQL = f"""
+SELECT DISTINCT fetch_id, cif, url, http_status,
+       CASE WHEN http_status = 0 THEN 'error' WHEN {_PHRASES_SQL} THEN 'expired' ELSE 'active' END AS status,
+       CASE WHEN http_status <> 0 AND regexp_matches(body, '(?i)<title>([^<]+)</title>')
+            THEN trim(regexp_extract(body, '(?i)<title>([^<]+)</title>', 1), '{_JS_WS_SQL}') END AS title,
+       CASE WHEN http_status = 0 THEN error END AS error
+FROM fetches WHERE kind = 'check'
+"""
+
 LIVENESS_SUMMARY_SQL = f"""
 WITH checks AS (
   SELECT DISTINCT fetch_id, cif, url, http_status, fetched_at,

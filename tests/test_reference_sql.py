@@ -19,6 +19,7 @@ CASES = [
     ("audit_duplicate_urls", jobs.audit_duplicate_urls, reports.AUDIT_DUPLICATE_URLS_SQL),
     ("company_stats", jobs.company_stats, reports.COMPANY_STATS_SQL),
     ("classify_by_status", jobs.classify_by_status, liveness.CLASSIFY_BY_STATUS_SQL),
+    ("classify_by_content", jobs.classify_by_content, liveness.CLASSIFY_BY_CONTENT_SQL),
     ("liveness_summary", jobs.liveness_summary, liveness.LIVENESS_SUMMARY_SQL),
     ("scan_jobs", jobs.scan_jobs, tables.SCAN_JOBS_SQL),
     ("top_jobs_per_company", jobs.top_jobs_per_company, tables.TOP_JOBS_PER_COMPANY_SQL),
