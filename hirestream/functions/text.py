@@ -40,20 +40,10 @@ def empty_to_null(c: Column | str) -> Column:
     return F.nullif(col_of(c), F.lit(""))
 
 
-def first_or_null(c: Column | str, pattern: str, group: int = 1) -> Column:
-    """Group of the first regex match, or null when nothing matches."""
-    value = F.regexp_extract(col_of(c), pattern, group)
-    return F.when(col_of(c).rlike(pattern), value)
 
 
-def collapse_ws(c: Column | str) -> Column:
-    """Runs of JavaScript whitespace become one space; ends trimmed."""
-    return F.btrim(F.regexp_replace(col_of(c), WS_CLASS + "+", " "), F.lit(" "))
 
 
-def strip_tags(c: Column | str) -> Column:
-    """Remove every ``<...>`` tag (no entity decoding)."""
-    return F.regexp_replace(col_of(c), "<[^>]+>", "")
 
 
 _SEP = "\u0001"

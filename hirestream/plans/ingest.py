@@ -97,11 +97,6 @@ def prepared_batch(fetches: DataFrame, targets: DataFrame, snapshots: DataFrame,
     return model.prepare_for_index(model.map_to_job_model(deduped, res), cities)
 
 
-def mapped_batch(fetches, targets, snapshots, run_ts=None) -> DataFrame:
-    union = union_sources(fetches, targets, run_ts)
-    pairs = union.select("run_ts", "cif").distinct() if run_ts is None else None
-    res = resolution(fetches, targets, snapshots, run_ts, pairs)
-    return model.map_to_job_model(dedupe_first_wins(union), res)
 
 
 # ------------------------------------------------------------------- ingest

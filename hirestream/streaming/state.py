@@ -11,7 +11,6 @@ folder from the same inputs, so replays are harmless.  Stream progress
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 FETCH_SCHEMA = ("fetch_id bigint, run_ts timestamp, fetched_at timestamp, cif string, source string, "
                 "kind string, url string, lookup_key string, page_no int, attempt int, http_status int, "
@@ -79,11 +78,3 @@ def run_available(stream: DataFrame, handler, checkpoint: str, name: str) -> Non
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-
-
-def dedupe_by_fetch(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["fetch_id"])
-
-
-def as_timestamp(value) -> F.Column:
-    return F.lit(value).cast("timestamp")
