@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, simhash, substrings
+from . import bpe, decontaminate, pii, quality, secrets, simhash, spans, substrings
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -26,6 +26,31 @@ def digest(values: Column, separator: str) -> Column:
     return F.sha2(F.array_join(values.cast("array<string>"), separator), 256)
 
 
+def quality_checked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements and failure bits of every document, and the verdicts of two policies on them."""
+    rows = quality.ledger(documents(spark, root).select("doc_id", "text"))
+    return rows.select("doc.doc_id", "measures.*", "failed").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~quality.passes(quality.BASE)).alias("base_failed"), quality.passes(quality.STANDARD).alias("kept"), "failed")
+
+
+def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: counts of the known forms, and all spans with those that look random."""
+    docs = documents(spark, root).select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.train(secrets.labelled_samples(docs)))
+    return found.select("doc.doc_id", *[spans.count(F.col("known"), form[0]).alias(f"n_{form[0]}") for form in secrets.FORMS],
+                        F.sha2(spans.written(F.col("known")), 256).alias("base_sha256"),
+                        spans.written(F.col("secrets")).alias("spans"))
+
+
+def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts of the known forms, and all spans with the words that disclose them."""
+    found = pii.find_personal_data(documents(spark, root))
+    return found.select("doc_id", *[spans.count(F.col("known"), kind).alias(f"n_{kind}") for kind in pii.KINDS],
+                        F.sha2(spans.written(F.col("known")), 256).alias("base_sha256"),
+                        spans.written(F.col("private")).alias("spans"))
+
+
 def tokenized_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Byte-level BPE token ids of every document, and the text decoded from them."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
