@@ -25,24 +25,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 8_000_000
+#: Set in the total that goes to the first block with a key.
+FIRST = np.uint64(1 << 63)
 
 #: The distinct keys of a block in rising order, and the weight of each.
 Keys = tuple[np.ndarray, np.ndarray]
 
 
 def in_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> tuple[DataFrame, int]:
-    """Columns doc_id and text with a block number, and the number of blocks."""
+    """The documents (doc_id, text and any other columns) with a block number, and the number of blocks."""
     n = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).alias("block")), n
+    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n))), n
 
 
 def with_totals(blocks: DataFrame, ranges: int, keys_of: Callable[[pa.Table], Keys],
-                finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
-    """``finish(documents, totals)`` for every block of documents.
+                finish: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    """``finish(documents, totals, first)`` for every block of documents.
 
     ``keys_of(documents)`` gives the keys and weights of a block and must give
     the same when called again; ``totals`` holds the sum of the weights over
-    all blocks for each of these keys.
+    all blocks for each of these keys, and ``first`` says which of them no block
+    with a lower number has, so that adding them up counts every key once.
     """
     width = (1 << 64) // ranges + 1
 
@@ -57,10 +60,12 @@ def with_totals(blocks: DataFrame, ranges: int, keys_of: Callable[[pa.Table], Ke
             "weights": pa.array([w.astype(np.uint32).tobytes() for _, _, w in parts], pa.binary())})
 
     def add(sent: pa.Table) -> pa.Table:
+        sent = sent.sort_by("block")
         keys = [np.frombuffer(k.as_py(), np.uint64) for k in sent["keys"]]
         weights = np.concatenate([np.frombuffer(w.as_py(), np.uint32) for w in sent["weights"]])
-        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         totals = np.bincount(place, weights).astype(np.uint64)[place]
+        totals[first] |= FIRST
         back = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({"block": sent["block"], "part": sent["part"],
                          "totals": pa.array([t.tobytes() for t in back], pa.binary())})
@@ -68,7 +73,8 @@ def with_totals(blocks: DataFrame, ranges: int, keys_of: Callable[[pa.Table], Ke
     def receive(documents: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("part")
         parts = [np.frombuffer(t.as_py(), np.uint64) for t in answers["totals"]]
-        return finish(documents, np.concatenate(parts) if parts else np.empty(0, np.uint64))
+        totals = np.concatenate(parts) if parts else np.empty(0, np.uint64)
+        return finish(documents, totals & ~FIRST, totals & FIRST != 0)
 
     sent = blocks.groupBy("block").applyInArrow(send, "part long, block long, keys binary, weights binary")
     totals = sent.groupBy("part").applyInArrow(add, "block long, part long, totals binary")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, pii, quality, secrets, simhash, spans, substrings
+from . import bpe, decontaminate, pii, quality, secrets, simhash, spans, substrings, suffix_tree
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -21,6 +21,11 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def fold(parts: int) -> Column:
+    """Part of a corpus split by CRC-32 of the id as text; rows without an id count as if it were empty."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
+
+
 def digest(values: Column, separator: str) -> Column:
     """SHA-256 (lower-case hex) of the array's values, joined by the separator."""
     return F.sha2(F.array_join(values.cast("array<string>"), separator), 256)
@@ -43,6 +48,11 @@ def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
                         spans.written(F.col("secrets")).alias("spans"))
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document, learned from six sevenths of them."""
+    return suffix_tree.score(documents(spark, root).select("doc_id", "text", (fold(7) == 2).alias("held_out")))
+
+
 def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts of the known forms, and all spans with the words that disclose them."""
     found = pii.find_personal_data(documents(spark, root))

@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, block_chars: int = BLOCK
         keys, counts = np.unique(windows(documents)[0], return_counts=True)
         return keys, np.minimum(counts, 2)
 
-    def finish(documents: pa.Table, totals: np.ndarray) -> pa.Table:
+    def finish(documents: pa.Table, totals: np.ndarray, _: np.ndarray) -> pa.Table:
         found, lengths = windows(documents)
         place = np.unique(found, return_inverse=True)[1]
         repeated = np.split((totals > 1)[place], np.cumsum(lengths)[:-1])
@@ -71,7 +71,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, block_chars: int = BLOCK
                          "removed": pa.array(rows["removed"], INTERVALS),
                          "kept_text": pa.array(rows["kept_text"], pa.string())})
 
-    blocks, n = in_blocks(docs, block_chars)
+    blocks, n = in_blocks(docs.select("doc_id", "text"), block_chars)
     return with_totals(blocks, n, keys_of, finish,
                        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, "
                        "removed array<struct<start: int, end: int>>, kept_text string")
