@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, pii, quality, secrets, simhash, spans, substrings, suffix_tree
+from . import bpe, decontaminate, language, pii, quality, secrets, simhash, spans, substrings, suffix_tree, toxicity
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -53,6 +53,23 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return suffix_tree.score(documents(spark, root).select("doc_id", "text", (fold(7) == 2).alias("held_out")))
 
 
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from the labels of three quarters of them."""
+    docs = documents(spark, root).select("doc_id", "text", "lang", (fold(4) == 2).alias("held_out"))
+    identify = language.identifier(spark, language.fit(language.sample(docs.where(~F.col("held_out")))))
+    return docs.select("doc_id", "held_out", identify("text").alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Expected severity (0 harmless, 1 toxic, 2 strongly toxic) of every document, its grade, and whether it is rejected."""
+    docs = documents(spark, root)
+    grade = toxicity.grader(spark, toxicity.fit(toxicity.sample(docs, spark.read.parquet(f"{root}/labels.parquet"))))
+    return docs.select("doc_id", grade("text").alias("severity")).select(
+        "doc_id", "severity", F.round("severity").cast("int").alias("grade"),
+        (F.col("severity") >= toxicity.REJECT).alias("toxic"))
+
+
 def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts of the known forms, and all spans with the words that disclose them."""
     found = pii.find_personal_data(documents(spark, root))

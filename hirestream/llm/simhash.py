@@ -108,11 +108,12 @@ def _signed(value: int) -> int:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Fingerprint and group of every document: doc_id, text_hash, fp, component_id.
+    """Fingerprint and group of every document: doc_id, text_hash, fp, fp_group, component_id.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     component_id is the smallest doc_id that links lead to, the document's own
-    included (null only if no linked document has an id).  Texts that are null
+    included (null only if no linked document has an id); fp_group is the
+    smallest fingerprint of the group.  Texts that are null
     or hold no word have fingerprint 0 and are linked like any other.  Repeated
     rows stay repeated.  Fingerprints are computed once and written to the
     checkpoint folder, so a lost executor does not compute them again.
@@ -126,4 +127,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     labels = connected_components(edges, nodes).withColumnRenamed("node", "fp")
     labelled = distinct.join(labels, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
     groups = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    return prints.join(labelled.join(groups, "label").select("fp", "component_id"), "fp")
+    return prints.join(labelled.join(groups, "label").select("fp", F.col("label").alias("fp_group"), "component_id"), "fp")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The documents without near duplicates: one row of each group stays, with all its columns.
+
+    The document with the smallest id stays (of several rows with that id, one);
+    rows without an id stay only where no linked document has one.
+    """
+    found = near_duplicates(docs, shingle_words, max_bits)
+    first = found.groupBy("fp_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+    stay = first.select(F.col("first.doc_id").alias("stay_id"), F.col("first.text_hash").alias("stay_hash"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return (rows.join(stay, F.col("doc_id").eqNullSafe(F.col("stay_id")) & (F.col("text_hash") == F.col("stay_hash")), "left_semi")
+            .dropDuplicates(["doc_id", "text_hash"]).select("doc.*"))
