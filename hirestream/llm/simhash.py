@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.similarity import connected_components
 from ..session import shared_dir
+from .components import connected
 from .words import LOWER, utf8
 
 SHINGLE_WORDS = 4
@@ -123,8 +123,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
         .checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     edges = links(distinct.select("fp"), max_bits).checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = connected_components(edges, nodes).withColumnRenamed("node", "fp")
+    labels = connected(edges).withColumnRenamed("node", "fp")
     labelled = distinct.join(labels, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
     groups = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
     return prints.join(labelled.join(groups, "label").select("fp", F.col("label").alias("fp_group"), "component_id"), "fp")
