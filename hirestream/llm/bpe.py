@@ -114,8 +114,7 @@ def encoder(spark: SparkSession, rank_file: str) -> Callable[[Column], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_text = codec(ranks.value).encode
         for texts in batches:
-            ids = [encode_text(text.as_py() or "") for text in texts]
-            yield _lists(ids)
+            yield _lists([np.array(encode_text(text.as_py() or ""), np.int32) for text in texts])
 
     return encode.asNondeterministic()  # keeps the planner from encoding once for each use of the ids
 
@@ -139,9 +138,7 @@ def _ranks(spark: SparkSession, rank_file: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def _lists(ids: list[list[int]]) -> pa.Array:
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    """Arrays of ids as one Arrow array; unlike lists of Python numbers they take four bytes an id."""
     ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-    flat = np.empty(ends[-1], np.int32)
-    for start, end, row in zip(ends, ends[1:], ids):
-        flat[start:end] = row
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
