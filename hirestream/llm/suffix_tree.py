@@ -35,6 +35,15 @@ LEAST_COUNT, LEAST_GAIN = 50, 25.0
 MAX_STATES = 30_000
 #: Weight, in characters seen, of the shorter context's distribution.
 PRIOR = 4.0
+PIECE_BYTES = 2_000_000
+
+
+def pieces(documents: list[bytes], size: int = PIECE_BYTES) -> Iterator[list[bytes]]:
+    """The texts in groups of about ``size`` bytes, since a text takes many times its size while it is worked on."""
+    ends = np.cumsum([len(text) for text in documents]) // size
+    cuts = np.flatnonzero(np.diff(ends)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(documents)]):
+        yield documents[start:end]
 
 
 def code_points(text: bytes) -> np.ndarray:
@@ -98,6 +107,9 @@ class Tree:
 
     def score(self, documents: list[bytes]) -> np.ndarray:
         """log10 probability of each text's words and its end."""
+        return np.concatenate([self._score(part) for part in pieces(documents)])
+
+    def _score(self, documents: list[bytes]) -> np.ndarray:
         characters = [code_points(text) for text in documents]
         codes = grams(self.symbols(characters))
         each = self.log10[self.state_of[codes >> np.uint32(BITS)], codes & np.uint32(SYMBOLS - 1)]
@@ -109,8 +121,10 @@ def counted(docs: DataFrame, count, names: str = "code long, n long") -> DataFra
     """Sum of ``count(texts)``, a pair of arrays with codes and their counts, over all documents."""
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            codes, n = count([text or b"" for text in utf8(batch["text"])])
-            yield pa.record_batch({"code": pa.array(codes, pa.int64()), "n": pa.array(n, pa.int64())})
+            found = [count(part) for part in pieces([text or b"" for text in utf8(batch["text"])])]
+            codes, place = np.unique(np.concatenate([codes for codes, _ in found]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([n for _, n in found])).astype(np.int64)
+            yield pa.record_batch({"code": pa.array(codes, pa.int64()), "n": pa.array(n)})
 
     return docs.select("text").mapInArrow(batches, names).groupBy("code").agg(F.sum("n").alias("n"))
 
