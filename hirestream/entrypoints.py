@@ -523,9 +523,9 @@ def approx_top_skills(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def _latest_texts(t: Tables) -> DataFrame:
     """Per (cif, url): visible text of the latest 2xx ats detail or board description."""
-    ats_pages = (captures_mod(t.fetches, "ats", "detail", ok_only=True, heavy=True)
+    ats_pages = (captures_mod(t.fetches, "ats", "detail", ok_only=True)
                  .select("cif", "url", "fetched_at", "fetch_id", rules_mod.visible_text("body").alias("text")))
-    board_pages = (captures_mod(t.fetches, "board", "detail", ok_only=True, heavy=True)
+    board_pages = (captures_mod(t.fetches, "board", "detail", ok_only=True)
                    .select("cif", "url", "fetched_at", "fetch_id", board.detail_description("body").alias("text")))
     return liveness.latest_per(ats_pages.unionByName(board_pages), ["cif", "url"]).select("cif", "url", "text")
 
@@ -578,7 +578,7 @@ def learned_workmode_classifier(spark: SparkSession, root: str) -> DataFrame:
 def learned_expiry_classifier(spark: SparkSession, root: str) -> DataFrame:
     t = _open(spark, root)
     checks = liveness.classify_by_content(t.fetches).where(F.col("http_status") != 0)
-    texts = (captures_mod(t.fetches, kind="check", heavy=True).where(F.col("http_status") != 0)
+    texts = (captures_mod(t.fetches, kind="check").where(F.col("http_status") != 0)
              .select("fetch_id", rules_mod.visible_text(F.coalesce("body", F.lit(""))).alias("text"))
              .dropDuplicates(["fetch_id"]))
     pages = checks.join(texts, "fetch_id").select("fetch_id", "cif", "url", "http_status", "text",
@@ -588,6 +588,11 @@ def learned_expiry_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------- streaming
 
+def _capture_files(root: str) -> str:
+    """A pattern for the captures table, which streams read whether it is one file or a folder of part files."""
+    return f"{root.rstrip('/')}/fetches.parque[t]"
+
+
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     base = work_dir(spark, name)
     return f"{base}/state", f"{base}/checkpoint"
@@ -596,23 +601,22 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def streaming_liveness_counts(spark: SparkSession, root: str) -> DataFrame:
     _open(spark, root)
     state, ckpt = _stream_dirs(spark, "liveness_counts")
-    return stream_jobs.streaming_liveness_counts(spark, root, state, ckpt, file_glob="fetches.parquet")
+    return stream_jobs.streaming_liveness_counts(spark, _capture_files(root), state, ckpt)
 
 
 def streaming_registry_latest(spark: SparkSession, root: str) -> DataFrame:
     _open(spark, root)
     state, ckpt = _stream_dirs(spark, "registry_latest")
-    return stream_jobs.streaming_registry_latest(spark, root, state, ckpt, file_glob="fetches.parquet")
+    return stream_jobs.streaming_registry_latest(spark, _capture_files(root), state, ckpt)
 
 
 def streaming_posting_lifetimes(spark: SparkSession, root: str) -> DataFrame:
     _open(spark, root)
     state, ckpt = _stream_dirs(spark, "posting_lifetimes")
-    return stream_jobs.streaming_posting_lifetimes(spark, root, state, ckpt, file_glob="fetches.parquet")
+    return stream_jobs.streaming_posting_lifetimes(spark, _capture_files(root), state, ckpt)
 
 
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = _open(spark, root)
     state, ckpt = _stream_dirs(spark, "incremental_ingest")
-    return stream_ingest.incremental_ingest(spark, root, t.jobs, t.targets, t.company_snapshots, state, ckpt,
-                                            file_glob="fetches.parquet")
+    return stream_ingest.incremental_ingest(spark, _capture_files(root), t.jobs, t.targets, t.company_snapshots, state, ckpt)

@@ -254,12 +254,11 @@ def salary(text: Column | str) -> Column:
 
 # ---------------------------------------------------------------- HTML text
 
-# Any markup, factored on its leading '<' so the scan rejects other
-# characters at once: a comment, a head/script/style element with its
-# content, or any other tag (an unclosed one at the very end included).
+# What a reader never sees (a comment, or a head, script or style element with
+# its content) vanishes; any other tag separates words.  Both may be unclosed.
 _INVISIBLE = ("(?is)<(?:!--.*?(?:-->|\\z)"
-              "|(head|script|style)\\b[^>]*>.*?(?:</\\1\\s*>|\\z)"
-              "|/?[a-z!?][^>]*(?:>|\\z))")
+              "|(head|script|style)\\b[^>]*>.*?(?:</\\1\\s*>|\\z))")
+_TAG = "(?i)</?[a-z!?][^>]*(?:>|\\z)"
 
 
 def squash_ws(c: Column) -> Column:
@@ -270,7 +269,7 @@ def squash_ws(c: Column) -> Column:
 
 def visible_text(body: Column | str) -> Column:
     """Visible text of a rendered page: invisible parts and tags removed, whitespace collapsed."""
-    return squash_ws(F.regexp_replace(col_of(body), _INVISIBLE, " "))
+    return squash_ws(F.regexp_replace(F.regexp_replace(col_of(body), _INVISIBLE, ""), _TAG, " "))
 
 
 def first_h1(body: Column | str) -> Column:

@@ -263,11 +263,14 @@ def company_documents(resolution: DataFrame, targets: DataFrame, run_ts) -> Data
 
 
 def upsert_companies(companies: DataFrame, documents: DataFrame) -> DataFrame:
-    """Stored documents of other ids unchanged, plus the new documents (replacing by id)."""
-    docs = documents.dropDuplicates(["id"])
-    kept = companies.join(docs.select("id"), "id", "left_anti")
+    """Stored documents of other ids unchanged, plus the new documents (replacing by id).
+
+    Of several new documents with one id the first by company name, then by the other columns, counts.
+    """
     cols = ["id", "company", "brand", "group_name", "status", "location", "website", "career",
             "last_scraped", "scraper_file"]
+    docs = documents.groupBy("id").agg(F.min(F.struct(*cols)).alias("doc")).select("doc.*")
+    kept = companies.join(docs.select("id"), "id", "left_anti")
     return kept.select(*cols).unionByName(docs.select(*cols))
 
 

@@ -9,6 +9,8 @@ run time.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -49,18 +51,17 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, stream state and job outputs.
 
     On a cluster this is ``spark.checkpoint.dir`` as the cluster sets it.
-    Only when the setting is absent (a local session, a test) is a fresh
-    local folder created and recorded in the session.
+    A local session without the setting gets a fresh local folder; a cluster
+    without it is an error, because executors cannot see each other's disks.
     """
-    import tempfile
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="hirestream-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

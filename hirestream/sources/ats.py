@@ -9,20 +9,23 @@ from ..functions import rules, vocab
 from ..functions.text import contains_any, scheme_host
 from .tables import captures
 
-LISTING_SCHEMA = ("struct<requisitionList: array<struct<jobId: string, contestNo: string, "
-                  "column: array<string>>>, pagingData: struct<totalCount: bigint>>")
-
-
 def _listing_items(fetches: DataFrame, run_ts=None) -> DataFrame:
-    """Every requisition of every 2xx listing capture (with and without jobId)."""
+    """Every entry of every 2xx listing's requisition list, read one by one.
+
+    An entry that is not an object, or whose ``column`` is not a list, leaves the others intact.
+    """
     pages = captures(fetches, "ats", "listing", ok_only=True, run_ts=run_ts)
-    parsed = pages.select(
+    parsed = pages.select("fetch_id", "run_ts", "cif", "page_no", "url", F.try_parse_json("body").alias("doc"))
+    items = parsed.select(
         "fetch_id", "run_ts", "cif", "page_no", "url",
-        F.from_json("body", LISTING_SCHEMA).alias("doc"))
-    return (parsed
-            .select("fetch_id", "run_ts", "cif", "page_no", "url",
-                    F.coalesce(F.col("doc.pagingData.totalCount"), F.lit(0)).alias("total_count"),
-                    F.posexplode(F.col("doc.requisitionList")).alias("pos", "req"))
+        F.coalesce(F.try_variant_get("doc", "$.pagingData.totalCount", "bigint"), F.lit(0)).alias("total_count"),
+        F.posexplode(F.try_variant_get("doc", "$.requisitionList", "array<variant>")).alias("pos", "item"))
+    field = lambda name, kind: F.try_variant_get("item", f"$.{name}", kind).alias(name)
+    return (items.select(
+        "fetch_id", "run_ts", "cif", "page_no", "url", "total_count", "pos",
+        F.coalesce(F.schema_of_variant("item").startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        F.struct(field("jobId", "string"), field("contestNo", "string"), field("column", "array<string>")).alias("req"),
+        F.try_variant_get("item", "$.column", "variant").isNotNull().alias("has_column"))
             # redelivered captures are exact copies: drop them after parsing,
             # so the shuffle carries parsed rows rather than page bodies
             .dropDuplicates(["fetch_id", "pos"]))
@@ -50,18 +53,24 @@ def parse_ats_listing(fetches: DataFrame, run_ts=None,
 
 
 def ats_listing_rejects(fetches: DataFrame, run_ts=None) -> DataFrame:
-    """Quarantine of the listing source: unparseable bodies and requisitions without jobId."""
+    """Quarantine of the listing source: unparseable bodies and malformed requisitions.
+
+    A requisition with an id but without a usable ``column`` list is reported
+    here and still listed, with null title, place and date.
+    """
     pages = captures(fetches, "ats", "listing", ok_only=True, run_ts=run_ts)
     bad_json = (pages.where(F.try_parse_json("body").isNull())
                 .select("fetch_id", "run_ts", "cif", F.lit("listing").alias("kind"), "url",
                         F.lit(None).cast("string").alias("item"),
                         F.lit("bad_listing_json").alias("reason"))
                 .dropDuplicates(["fetch_id"]))
-    no_id = (_listing_items(fetches, run_ts).where(F.col("req.jobId").isNull())
-             .select("fetch_id", "run_ts", "cif", F.lit("listing").alias("kind"), "url",
-                     F.col("pos").cast("string").alias("item"),
-                     F.lit("missing_job_id").alias("reason")))
-    return bad_json.unionByName(no_id)
+    reason = (F.when(~F.col("is_object"), "bad_requisition")
+              .when(F.col("req.jobId").isNull(), "missing_job_id")
+              .when(F.col("has_column") & F.col("req.column").isNull(), "bad_requisition_columns"))
+    bad_items = (_listing_items(fetches, run_ts).where(reason.isNotNull())
+                 .select("fetch_id", "run_ts", "cif", F.lit("listing").alias("kind"), "url",
+                         F.col("req.jobId").alias("item"), reason.alias("reason")))
+    return bad_json.unionByName(bad_items)
 
 
 def extract_page_text(fetches: DataFrame, run_ts=None) -> DataFrame:
@@ -71,7 +80,7 @@ def extract_page_text(fetches: DataFrame, run_ts=None) -> DataFrame:
     become spaces, whitespace runs collapse.  Failed or non-2xx captures
     give null text and heading.
     """
-    details = captures(fetches, "ats", "detail", run_ts=run_ts, heavy=True)
+    details = captures(fetches, "ats", "detail", run_ts=run_ts)
     usable = F.col("http_status").between(200, 299) & F.col("body").isNotNull()
     return (details
             .select("fetch_id", "run_ts", "cif", "url", F.col("http_status").cast("int"),
@@ -90,7 +99,7 @@ def detail_signals(fetches: DataFrame, run_ts=None,
     salary and an expiry flag right after the scan, so only these small
     values cross the shuffle to the listing join.
     """
-    details = captures(fetches, "ats", "detail", run_ts=run_ts, heavy=True)
+    details = captures(fetches, "ats", "detail", run_ts=run_ts)
     usable = F.col("http_status").between(200, 299) & F.col("body").isNotNull()
     text = F.when(usable, rules.visible_text("body"))
     # the lower-cased text is a column of its own, read by several rules,
