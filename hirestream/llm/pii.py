@@ -81,8 +81,8 @@ def contexts(found: DataFrame) -> DataFrame:
     words = F.concat(_nearby(text, F.col("m.start") - width, width), _nearby(text, F.col("m.end"), width))
     apart = F.filter(words, lambda w: ~spans.overlaps(w, F.col("known")) & w["term"].rlike(r"\p{L}{2}"))
     entity = F.xxhash64("m.kind", F.substring(text, F.col("m.start") + 1, F.col("m.end") - F.col("m.start")))
-    beside = mention.select("key", entity.alias("entity"), apart.alias("words"))
-    return (beside.select("key", "entity", F.xxhash64("words.term").alias("context"), F.explode("words").alias("w"))
+    beside = mention.select("key", entity.alias("entity"), words["term"].alias("around"), apart.alias("words"))
+    return (beside.select("key", "entity", F.xxhash64("around").alias("context"), F.explode("words").alias("w"))
             .select("key", "entity", "context", "w.*"))
 
 

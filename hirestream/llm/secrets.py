@@ -40,8 +40,8 @@ def labelled_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFra
     words = chosen.select(F.regexp_extract_all("text", F.lit("[A-Za-z]{3,}"), 0).alias("w"))
     ordinary = words.select(F.explode(F.concat("w", F.array(F.array_join(F.slice("w", 1, 50), "_"),
                                                             F.array_join(F.slice("w", 51, 50), "-")))).alias("value"))
-    digests = F.array(*[F.sha2(F.concat_ws(":", F.lit(i), F.xxhash64("text")), 256) for i in range(8)])
-    random = chosen.select(F.explode(F.concat(digests, F.transform(digests, lambda d: F.base64(F.unhex(d))))).alias("value"))
+    digests = F.array(*[F.base64(F.unhex(F.sha2(F.concat_ws(":", F.lit(i), F.xxhash64("text")), 256))) for i in range(16)])
+    random = chosen.select(F.explode(digests).alias("value"))
     return ordinary.select("value", F.lit(False).alias("random")).unionByName(
         random.select("value", F.lit(True).alias("random")))
 

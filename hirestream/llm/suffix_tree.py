@@ -120,7 +120,7 @@ class Tree:
 def counted(docs: DataFrame, count, names: str = "code long, n long") -> DataFrame:
     """Sum of ``count(texts)``, a pair of arrays with codes and their counts, over all documents."""
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
+        for batch in filter(len, source):
             found = [count(part) for part in pieces([text or b"" for text in utf8(batch["text"])])]
             codes, place = np.unique(np.concatenate([codes for codes, _ in found]), return_inverse=True)
             n = np.bincount(place, np.concatenate([n for _, n in found])).astype(np.int64)

@@ -24,6 +24,8 @@ from .words import LOWER, utf8
 SAMPLE = 5_000
 #: Features must occur in so many toxic ones, and in such a share of them; the most telling ones are used.
 LEAST_DOCS, LEAST_SHARE, FEATURES = 4, 0.01, 2_000
+#: Standard deviations by which toxic documents with a feature exceed what the harmless ones predict.
+LEAST_EXCESS = 4.0
 PREFIXES = (4, 5, 6)
 PENALTY, STEPS, RATE = 1e-4, 400, 0.3
 #: Documents with at least this expected severity are rejected.
@@ -56,22 +58,25 @@ class Model:
 def fit(samples: list[tuple[bool, bytes]]) -> Model:
     """Fit a model on pairs (toxic, text).
 
-    Features are ranked by how much more of the toxic documents have them.
+    Features are ranked by how many more toxic documents have them than by chance.
     Labels only say whether a text is toxic, so toxic documents are graded by
     how many of the telling features they hold: the upper half gets grade 2.
-    With labels of one kind only, every severity is near that kind's grade.
+    Without toxic samples every severity is 0.
     """
     toxic = np.array([label for label, _ in samples], bool)
+    if not toxic.any():
+        return Model({}, np.full(2, np.inf))
     often = Counter(f for label, text in samples if label for f in features(text))
     often = {f: n for f, n in often.items() if n >= max(LEAST_DOCS, LEAST_SHARE * toxic.sum())}
     harmless = Counter(f for label, text in samples if not label for f in features(text) & often.keys())
     n_toxic, n_harmless = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
-    telling = {f: n / n_toxic * np.log((n + 0.5) / n_toxic * n_harmless / (harmless[f] + 0.5)) for f, n in often.items()}
-    chosen = sorted((f for f in telling if telling[f] > 0), key=lambda f: (-telling[f], f))[:FEATURES]
+    chance = {f: (harmless[f] + 0.5) * n_toxic / n_harmless for f in often}
+    telling = {f: (n - chance[f]) / np.sqrt(chance[f] + 1) for f, n in often.items()}
+    chosen = sorted((f for f in telling if telling[f] > LEAST_EXCESS), key=lambda f: (-telling[f], f))[:FEATURES]
     column = {f: i for i, f in enumerate(chosen)}
     rows = [np.array(sorted(column[f] for f in features(text) & column.keys()), np.int64) for _, text in samples]
     sizes = np.array([len(row) for row in rows], np.int64)
-    strong = sizes > (np.median(sizes[toxic]) if toxic.any() else 0)
+    strong = sizes > (np.median(sizes[toxic]))
     grade = toxic.astype(int) + (toxic & strong)
 
     # gradient steps on the likelihood of the grades; pairs (document, feature) in two flat arrays
@@ -79,7 +84,7 @@ def fit(samples: list[tuple[bool, bytes]]) -> Model:
     owner = np.repeat(np.arange(len(rows)), sizes)
     weights, thresholds = np.zeros(len(chosen)), np.array([0.0, 1.0])
     squares = [np.full(len(chosen), 1e-8), np.full(2, 1e-8)]
-    for _ in range(STEPS if samples else 0):
+    for _ in range(STEPS):
         place = np.bincount(owner, weights[flat], len(rows))
         above = sigmoid(place[:, None] - thresholds)
         below, over = np.where(grade > 0, above[np.arange(len(rows)), grade - 1], 1), np.where(
