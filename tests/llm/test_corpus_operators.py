@@ -152,7 +152,8 @@ def test_secrets_of_known_and_unknown_forms(spark, texts):
     random_string = "Zk3" + "".join(c for c in __import__("base64").b64encode(digest).decode() if c.isalnum())[:40]
     docs = corpus(spark, ["some ordinary words about nothing in particular, with ordinary_identifier_names2 " * 5, *texts,
                           'é Token = "abcdefghijkl" token:token:abcdefghijkl AKIA' + "B" * 14, "key " + random_string])
-    model = secrets.train(secrets.labelled_samples(docs))
+    ordinary = [f"{i} some ordinary words about nothing in particular, with the names of others" for i in range(100)]
+    model = secrets.train(secrets.labelled_samples(corpus(spark, ordinary)))
     found = {r.doc_id: r for r in secrets.find_secrets(docs, model).select(
         "doc.doc_id", spans.written(F.col("known")).alias("known"), spans.written(F.col("secrets")).alias("all")).collect()}
     n = len(texts) + 1
