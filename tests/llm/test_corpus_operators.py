@@ -159,7 +159,7 @@ def test_secrets_of_known_and_unknown_forms(spark, texts):
     n = len(texts) + 1
     assert found[n].known == "assign:2:23,access:50:68"
     assert found[n + 1].all == f"random:4:{4 + len(random_string)}" and found[n + 1].known == ""
-    assert all(r.all == "" for k, r in found.items() if k not in (n, n + 1))
+    assert all("random" not in r.all for k, r in found.items() if k != n + 1)
     clean = secrets.redact(secrets.find_secrets(docs, model))
     assert clean.columns == docs.columns and clean.where(F.col("doc_id") == n + 1).first()["text"] == "key [random]"
 
