@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import rules as rules_mod
+from .functions import vocab
+from .functions.text import contains_any
 from .operators import companies as comp
-from .operators import learn, liveness, model, similarity, tables, validate
+from .operators import learn, liveness, model, reconcile, similarity, tables, validate
 from .operators import reports as reports_mod
 from .plans import ingest, sweeps
 from .plans.ingest import Inputs
-from .session import shared_dir, use_utc
+from .session import shared_dir, stored, use_utc, work_dir
 from .sources import ats, board, cards, portal, registry, url_lists
-from .sources.tables import Tables, latest_run
+from .sources.tables import JOBS_SCHEMA, Tables, latest_run
 from .sources.tables import captures as captures_mod
 from .streaming import ingest as stream_ingest
 from .streaming import jobs as stream_jobs
@@ -70,7 +72,7 @@ def prepare_for_index(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
 def unique_postings_by_source_workmode(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Store-ready postings of a run counted per employer, source and work mode."""
     b = _plan(_open(spark, root), run_ts).batch
-    return (b.groupBy(F.col("target_cif").alias("cif"), "source", "workmode")
+    return (b.groupBy("cif", "source", "workmode")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -82,7 +84,7 @@ def postings_by_run_source_workmode(spark: SparkSession, root: str) -> DataFrame
     """
     t = _open(spark, root)
     b = ingest.prepared_batch(t.fetches, t.targets, t.company_snapshots, run_ts=None)
-    return (b.groupBy("run_ts", F.col("target_cif").alias("cif"), "source", "workmode")
+    return (b.groupBy("run_ts", "cif", "source", "workmode")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -141,7 +143,20 @@ def flatten_result_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_url_lists(spark: SparkSession, root: str) -> DataFrame:
-    return url_lists.read_url_lists(_open(spark, root).url_files)
+    """URLs of the list files; rejected files are written with their reason."""
+    t = _open(spark, root)
+    stored(url_lists.url_list_rejects(t.url_files), "url_list_rejects")
+    return url_lists.read_url_lists(t.url_files)
+
+
+def check_url_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Latest verdict of each listed URL; counts for each file and rejected files are written beside it."""
+    t = _open(spark, root)
+    checked = stored(liveness.check_url_lists(url_lists.read_url_lists(t.url_files), liveness.latest_url_checks(t.fetches)),
+                     "url_list_checks")
+    stored(liveness.url_list_counts(checked), "url_list_counts")
+    stored(url_lists.url_list_rejects(t.url_files), "url_list_rejects")
+    return checked
 
 
 def parse_registry_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -170,9 +185,10 @@ def resolve_companies(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
 
 
 def daily_ingest(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    """Stored postings after the run: purge inactive employers, upsert the batch by URL."""
+    """Write every output of the run and return the stored postings after it."""
     t = _open(spark, root)
-    return ingest.daily_ingest(Inputs.from_tables(t), _run(t, run_ts))
+    paths = ingest.run_daily_ingest(Inputs.from_tables(t), _run(t, run_ts), work_dir(spark, "daily_ingest"), "1")
+    return spark.read.schema(JOBS_SCHEMA).parquet(paths["jobs"])
 
 
 def run_summary(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
@@ -180,14 +196,6 @@ def run_summary(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     return ingest.run_summary(Inputs.from_tables(t), _run(t, run_ts))
 
 
-# ------------------------------------------------------------ work folders
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's written outputs under the cluster's shared checkpoint folder."""
-    import uuid
-    return f"{shared_dir(spark)}/hirestream-work/{name}/{uuid.uuid4().hex}"
-
-
 # ------------------------------------------------------------- extraction
 
 def tag_keywords(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +306,18 @@ def company_drift(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
 def upsert_companies(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     t = _open(spark, root)
     r = _run(t, run_ts)
-    return comp.upsert_companies(t.companies, comp.company_documents(_resolution(t, r), t.targets, r))
+    return stored(comp.upsert_companies(t.companies, comp.company_documents(_resolution(t, r), t.targets, r)), "companies")
+
+
+def restore_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Write the company documents with gaps filled from the register cache, and list targets that have neither."""
+    t = _open(spark, root)
+    cached = stored(comp.cached_documents(t.company_snapshots, t.targets), "cached_documents")
+    restored = stored(comp.restore_companies(t.companies, cached), "companies")
+    covered = restored.select(F.col("id").alias("cif")).unionByName(
+        t.company_snapshots.where(F.col("anaf.cui").isNotNull() & (F.col("anaf.name") != "")).select("cif"))
+    stored(t.targets.select("cif").join(covered, "cif", "left_anti"), "targets_without_record")
+    return restored
 
 
 def snapshot_companies(spark: SparkSession, root: str, run_ts=None, out_dir: str | None = None) -> DataFrame:
@@ -312,10 +331,14 @@ def snapshot_companies(spark: SparkSession, root: str, run_ts=None, out_dir: str
 
 
 def company_check(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    """Per target: resolution, directory record and that record's company-model check."""
+    """Per target: resolution, directory record and that record's company-model check.
+
+    The register cache of the resolved employers is written too.
+    """
     t = _open(spark, root)
     r = _run(t, run_ts)
-    res = _resolution(t, r)
+    res = stored(_resolution(t, r), "employers")
+    comp.registry_cache_records(res).write.json(work_dir(spark, "registry_cache"))
     directory = comp.attach_directory(res, t.fetches, r).select("cif", "directory_id", "directory_json")
     doc = F.try_parse_json("directory_json")
     checked = directory.select("cif", "directory_id", "directory_json",
@@ -331,10 +354,17 @@ def company_check(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
 
 
 def purge_inactive_employers(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    """Employers found inactive: their stored posting count, purged from jobs, documents marked inactiv."""
+    """Employers found inactive, with their stored posting count.
+
+    Writes the postings without theirs, and their company documents marked ``inactiv``.
+    """
     t = _open(spark, root)
     r = _run(t, run_ts)
-    gate = comp.gate_companies(_resolution(t, r), t.jobs).where(F.col("status") == "inactive")
+    res = stored(_resolution(t, r), "employers")
+    gate = comp.gate_companies(res, t.jobs).where(F.col("status") == "inactive")
+    stored(tables.delete_jobs_by_company(t.jobs, gate), "jobs")
+    documents = comp.company_documents(res.where(~F.col("active")), t.targets, r)
+    stored(comp.upsert_companies(t.companies, documents), "companies")
     counts = t.jobs.groupBy("cif").agg(F.count(F.lit(1)).alias("jobs_removed"))
     return (gate.select("cif", "company").join(counts, "cif", "left")
             .select("cif", "company", F.coalesce("jobs_removed", F.lit(0)).cast("bigint").alias("jobs_removed"),
@@ -363,7 +393,8 @@ def validate_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_jobs(spark: SparkSession, root: str) -> DataFrame:
-    return tables.compact_jobs(_open(spark, root).jobs)
+    """Write the stored postings with one row for each URL."""
+    return stored(tables.compact_jobs(_open(spark, root).jobs), "jobs")
 
 
 def scan_jobs(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
@@ -382,10 +413,16 @@ def top_jobs_per_company(spark: SparkSession, root: str, k: int = 5) -> DataFram
 
 
 def upsert_jobs(spark: SparkSession, root: str) -> DataFrame:
-    """Stored postings with the latest run's store-ready batch upserted by URL."""
+    """Write the stored postings with the latest run's store-ready batch upserted by URL."""
+    t = _open(spark, root)
+    batch = stored(model.job_rows(_plan(t, latest_run(t.fetches)).batch), "batch")
+    return stored(tables.upsert_jobs(t.jobs, batch), "jobs")
+
+
+def promote_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored postings with scraped ones advanced whose page works."""
     t = _open(spark, root)
-    batch = _plan(t, latest_run(t.fetches)).batch
-    return tables.upsert_jobs(t.jobs, model.job_rows(batch))
+    return stored(liveness.promote_postings(t.jobs, liveness.latest_url_checks(t.fetches)), "jobs")
 
 
 def delete_jobs_by_company(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
@@ -402,8 +439,17 @@ def delete_jobs_by_url(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 def export_run_payload(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """One payload for each employer, written to a folder of its own."""
     t = _open(spark, root)
-    return ingest.export_run_payload(Inputs.from_tables(t), _run(t, run_ts))
+    payloads = stored(ingest.export_run_payload(Inputs.from_tables(t), _run(t, run_ts)), "payloads")
+    payloads.write.partitionBy("cif").text(work_dir(spark, "payload_files"))
+    return payloads
+
+
+def export_run_lines(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """The run's postings as one JSON line each, for employers too large for one payload."""
+    t = _open(spark, root)
+    return ingest.export_run_lines(Inputs.from_tables(t), _run(t, run_ts))
 
 
 def ingest_rejects(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
@@ -426,23 +472,32 @@ def liveness_summary(spark: SparkSession, root: str) -> DataFrame:
     return liveness.liveness_summary(sweeps.latest_content_verdicts(t.fetches))
 
 
-def sweep_expired(spark: SparkSession, root: str) -> DataFrame:
+def sweep_expired(spark: SparkSession, root: str, run_ts=None, delete: bool = False) -> DataFrame:
+    """Verdicts on the targets' stored postings; reports and counts are written, and the postings left if ``delete``."""
     t = _open(spark, root)
-    return sweeps.sweep_expired(t.jobs, t.fetches, t.targets)
+    paths = sweeps.run_sweep(t.jobs, t.fetches, t.targets, _run(t, run_ts), work_dir(spark, "sweep"), "1", delete)
+    return tables.read_state(spark, paths["checks"])
 
 
 def expiry_report(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Counts and URLs for each employer with an expired posting, also written as one JSON report each."""
     t = _open(spark, root)
-    return liveness.expiry_report(sweeps.sweep_expired(t.jobs, t.fetches, t.targets), _run(t, run_ts))
+    report = stored(liveness.expiry_report(sweeps.sweep_expired(t.jobs, t.fetches, t.targets), _run(t, run_ts)), "expiry")
+    report.write.partitionBy("cif").json(work_dir(spark, "expiry_reports"))
+    return report
 
 
 def sweep_backup_by_status(spark: SparkSession, root: str) -> DataFrame:
-    """Backed-up stored postings judged by status; the backup is written before any deletion."""
+    """Verdicts on the backed-up postings; backup and postings left are written."""
     t = _open(spark, root)
-    backup_dir = work_dir(spark, "jobs_backup")
-    sweeps.snapshot_jobs(t.jobs, t.targets).write.mode("errorifexists").parquet(backup_dir)
-    backup = spark.read.parquet(backup_dir)
-    return sweeps.sweep_backup_by_status(backup, t.fetches, t.targets)
+    return sweeps.sweep_backup(t.jobs, t.fetches, t.targets, work_dir(spark, "backup_sweep"))[2]
+
+
+def sweep_backup_by_status_written(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Both written outputs of the sweep by status, read back row by row."""
+    t = _open(spark, root)
+    backup, left, _ = sweeps.sweep_backup(t.jobs, t.fetches, t.targets, work_dir(spark, "backup_sweep"))
+    return sweeps.written_sweep(backup, left, _run(t, run_ts))
 
 
 def snapshot_jobs(spark: SparkSession, root: str, run_ts=None, out_dir: str | None = None) -> DataFrame:
@@ -453,8 +508,38 @@ def snapshot_jobs(spark: SparkSession, root: str, run_ts=None, out_dir: str | No
     return sweeps.read_backup(spark, out_dir)
 
 
-def sweep_portal_gone(spark: SparkSession, root: str) -> DataFrame:
-    return sweeps.sweep_portal_gone(_open(spark, root).fetches)
+def sweep_portal_gone(spark: SparkSession, root: str, dry_run: bool = True) -> DataFrame:
+    """Verdicts on publicly listed postings; counts are written, and the postings left unless it is a dry run."""
+    t = _open(spark, root)
+    checked = stored(sweeps.sweep_portal_gone(t.fetches), "portal_checks")
+    stored(liveness.liveness_summary(checked.withColumnRenamed("verdict", "status")), "liveness")
+    if not dry_run:
+        stored(sweeps.apply_expired_deletes(t.jobs, checked, "verdict"), "jobs")
+    return checked
+
+
+def reconcile_portal(spark: SparkSession, root: str) -> DataFrame:
+    """Public listing against stored postings, for each employer and URL."""
+    t = _open(spark, root)
+    return reconcile.reconcile_portal(t.fetches, portal.flatten_result_pages(t.fetches), t.jobs)
+
+
+def delisted_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Stored postings that the current listing of their source no longer shows."""
+    t = _open(spark, root)
+    rows = lambda found, source: found.select("cif", F.lit(source).alias("source"), "run_ts", "url")
+    listed = stored(rows(ats.parse_ats_listing(t.fetches), "ats")
+                    .unionByName(rows(board.extract_listing_links(t.fetches), "board"))
+                    .unionByName(rows(cards.extract_result_cards(t.fetches), "cards")).distinct(), "listed")
+    complete = listing_completeness(spark, root).where("source = 'ats' and missing = 0 and rejected = 0")
+    return reconcile.delisted_postings(t.jobs, listed, complete, board.extract_detail_fields(t.fetches),
+                                       liveness.latest_url_checks(t.fetches))
+
+
+def posting_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every posting over all runs."""
+    t = _open(spark, root)
+    return reconcile.posting_versions(ingest.prepared_batch(t.fetches, t.targets, t.company_snapshots, active_only=True))
 
 
 # ------------------------------------------------------------- reports
@@ -555,7 +640,7 @@ def _title_and_text(title, text) -> F.Column:
 
 def _workmode_examples(t: Tables):
     details = board.latest_details(t.fetches)
-    labelled = (details.select("url", _title_and_text("title", "description").alias("features_text"),
+    labelled = (details.select("url", "run_ts", _title_and_text("title", "description").alias("features_text"),
                                rules_mod.normalize_workmode("workmode_text").alias("workmode"))
                 .where(F.col("workmode").isNotNull()))
     ats_rows = (ats.parse_ats_listing(t.fetches).join(
@@ -567,7 +652,9 @@ def _workmode_examples(t: Tables):
     targets = (ats_rows.unionByName(card_rows).groupBy("url")
                .agg(F.max_by("features_text", F.struct(F.length("features_text"), "features_text"))
                     .alias("features_text")))
-    return labelled.dropDuplicates(["url"]), targets
+    newest = (labelled.groupBy("url").agg(F.max_by(F.struct("features_text", "workmode"), "run_ts").alias("last"))
+              .select("url", "last.*"))
+    return newest, targets
 
 
 def learned_workmode_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -576,14 +663,13 @@ def learned_workmode_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def learned_expiry_classifier(spark: SparkSession, root: str) -> DataFrame:
-    t = _open(spark, root)
-    checks = liveness.classify_by_content(t.fetches).where(F.col("http_status") != 0)
-    texts = (captures_mod(t.fetches, kind="check").where(F.col("http_status") != 0)
-             .select("fetch_id", rules_mod.visible_text(F.coalesce("body", F.lit(""))).alias("text"))
-             .dropDuplicates(["fetch_id"]))
-    pages = checks.join(texts, "fetch_id").select("fetch_id", "cif", "url", "http_status", "text",
-                                                  F.col("status").alias("rule_status"))
-    return learn.expiry_classifier(pages)
+    """Expired or not for every repeated check of a posting page, learned from what later checks found."""
+    history = _open(spark, root).page_history
+    listed = contains_any(F.lower(F.coalesce("body", F.lit(""))), vocab.EXPIRY_PHRASES)
+    pages = history.where(F.col("http_status") != 0).select(
+        "capture_id", "url", "http_status", rules_mod.visible_text(F.coalesce("body", F.lit(""))).alias("text"),
+        F.when(listed, "expired").otherwise("active").alias("rule_status")).dropDuplicates(["capture_id"])
+    return learn.expiry_classifier(pages.join(learn.expiry_outcomes(history), "capture_id", "left"))
 
 
 # --------------------------------------------------------------- streaming

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import vocab
 from ..functions.text import empty_to_null
 from ..sources.registry import REGISTER_COLUMNS
-from ..sources.tables import captures
+from ..sources.tables import COMPANY_COLUMNS, captures
 
 
 def _run_lit(run_ts) -> Column:
@@ -274,6 +274,43 @@ def upsert_companies(companies: DataFrame, documents: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(docs.select(*cols))
 
 
+def cached_documents(snapshots: DataFrame, targets: DataFrame) -> DataFrame:
+    """Company documents made from usable cached register records, one for each id."""
+    usable = snapshots.where(F.col("anaf.cui").isNotNull() & (F.col("anaf.name") != ""))
+    newest = (usable.groupBy(F.col("anaf.cui").cast("string").alias("id"))
+              .agg(F.min_by(F.struct("cif", "brand", "anaf"), F.struct(
+                  F.col("validated_at").isNull(), -F.unix_micros("validated_at"), "cif")).alias("s")))
+    about = targets.select(F.col("cif").alias("target"), F.struct(
+        "brand", "location", "website", "career", "scraper_file").alias("t")).dropDuplicates()
+    rows = newest.join(about, F.col("s.cif") == F.col("target"), "left")
+    filled = lambda c: F.when(F.size(c) > 0, F.col(c))
+    return rows.select(
+        "id", F.upper("s.anaf.name").alias("company"), F.coalesce(empty_to_null("s.brand"), empty_to_null("t.brand")).alias("brand"),
+        F.lit(None).cast("string").alias("group_name"),
+        F.when(F.col("s.anaf.inactive"), "inactiv").otherwise("activ").alias("status"),
+        filled("t.location").alias("location"), filled("t.website").alias("website"), filled("t.career").alias("career"),
+        F.lit(None).cast("date").alias("last_scraped"), empty_to_null("t.scraper_file").alias("scraper_file"))
+
+
+def restore_companies(companies: DataFrame, cached: DataFrame) -> DataFrame:
+    """Stored documents with their gaps filled from ``cached`` ones, and the missing documents.
+
+    A stored value is never replaced, valid or not; null, an empty string and
+    an empty list are gaps.
+    """
+    fields = [c for c in COMPANY_COLUMNS if c != "id"]
+    lists = ("location", "website", "career")
+    old = companies.groupBy("id").agg(F.min(F.struct(*fields)).alias("old"))
+    new = cached.select("id", F.struct(*fields).alias("new"))
+
+    def value(c: str) -> Column:
+        had, has = F.col(f"old.{c}"), F.col(f"new.{c}")
+        gap = had.isNull() if c == "last_scraped" else had.isNull() | (F.size(had) == 0 if c in lists else had == "")
+        return F.when(gap & has.isNotNull(), has).otherwise(had).alias(c)
+
+    return old.join(new, "id", "full").select("id", *map(value, fields))
+
+
 def company_drift(resolution: DataFrame, companies: DataFrame) -> DataFrame:
     """Stored company document against the latest resolution: name, status and presence changes."""
     docs = companies.select(F.col("id").alias("resolved_cif"), F.col("company").alias("doc_company"),

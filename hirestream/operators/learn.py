@@ -1,8 +1,8 @@
 """Learned classifiers over posting text, trained and applied with Spark ML.
 
-Both models are hashed bag-of-words multinomial naive Bayes: features are
-built by Spark ML transformers, training is one distributed counting pass,
-and prediction is a plain ``transform`` over any number of rows.
+Both models are multinomial logistic regressions on hashed bags of words:
+Spark ML builds the features and trains, and prediction is a plain
+``transform`` over any number of rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOLDOUT_BUCKETS = 5
@@ -90,23 +90,33 @@ def holdout_accuracy(labelled: DataFrame, predicted: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("held_out"))
 
 
+def expiry_outcomes(history: DataFrame) -> DataFrame:
+    """What later checks tell about each capture: (capture_id, outcome), outcome null where they leave it open.
+
+    A page is ``expired`` if it is gone or the next check finds it gone, and
+    ``active`` if the next two checks still get a page.  Failed requests say
+    nothing.  Only ids, times and status codes are shuffled.
+    """
+    gone, found = F.col("http_status").isin(404, 410), F.col("http_status").between(200, 299)
+    seen = history.where(gone | found).select("capture_id", "url", "checked_at", gone.alias("gone")).dropDuplicates(["capture_id"])
+    later = Window.partitionBy("url").orderBy("checked_at", "capture_id")
+    first, second = F.lead("gone", 1).over(later), F.lead("gone", 2).over(later)
+    return seen.select("capture_id", F.when(F.col("gone") | first, "expired").when(~first & ~second, "active").alias("outcome"))
+
+
 def expiry_classifier(pages: DataFrame) -> DataFrame:
-    """Learn expired-page recognition from check captures and score every capture.
+    """Learn to recognise expired pages from what became of them, and score every capture.
 
-    ``pages`` has ``fetch_id, cif, url, http_status, text, rule_status`` where
-    ``rule_status`` is the phrase-list verdict.  Training labels are
-    ``expired`` when the phrase list says so or the status is 404/410, from
-    a fixed four fifths of the pages; features are the page words plus a
-    status token, so the model also learns wording the phrase list lacks.
+    ``pages`` has ``capture_id, url, http_status, text, rule_status, outcome``.
+    The phrase list behind ``rule_status`` is no input of the model, so it
+    finds notices in other words.  The pages of a fixed fifth of the URLs are
+    held out of training.
     """
-    status_tok = F.concat(F.lit(" http_status_"), F.col("http_status").cast("string"))
-    rows = pages.withColumn("features_text", F.concat(F.coalesce(F.col("text"), F.lit("")), status_tok)) \
-        .withColumn("label_text", F.when((F.col("rule_status") == "expired") | F.col("http_status").isin(404, 410),
-                                         F.lit("expired")).otherwise(F.lit("active")))
-    flagged = rows.withColumn("held_out", holdout_flag(F.col("url")))
-    model = train_text_classifier(flagged.where(~F.col("held_out")), "label_text", model="bayes")
-    scored = predict_text(model, flagged, "predicted")
-    p_expired = F.get(vector_to_array("prob_vector"), F.array_position(
-        F.array(*[F.lit(x) for x in model.stages[0].labels]), F.lit("expired")).cast("int") - 1)
-    return scored.select("fetch_id", "cif", "url", "http_status", "rule_status", "label_text", "held_out",
-                         "predicted", F.coalesce(p_expired, F.lit(0.0)).cast("double").alias("p_expired"))
+    code = F.concat(F.lit(" http_status_"), F.col("http_status").cast("string"))
+    rows = pages.withColumn("features_text", F.concat(F.coalesce("text", F.lit("")), code)) \
+        .withColumn("held_out", holdout_flag(F.col("url")))
+    model = train_text_classifier(rows.where(F.col("outcome").isNotNull() & ~F.col("held_out")), "outcome")
+    at = model.stages[0].labels.index("expired")
+    return predict_text(model, rows, "predicted").select(
+        "capture_id", "url", "http_status", "rule_status", "outcome", "held_out", "predicted",
+        vector_to_array("prob_vector")[at].alias("p_expired"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules, vocab
 from ..functions.text import JS_WHITESPACE_CHARS, contains_any
-from ..sources.tables import captures
+from ..sources.tables import JOB_COLUMNS, captures
 
 
 def classify_by_content(fetches: DataFrame, phrases=vocab.EXPIRY_PHRASES) -> DataFrame:
@@ -55,6 +58,41 @@ def latest_per(df: DataFrame, keys, order=("fetched_at", "fetch_id")) -> DataFra
             .select(*keys, *[F.col(f"w.{c}").alias(c) for c in others]))
 
 
+def latest_url_checks(fetches: DataFrame) -> DataFrame:
+    """Content verdict of the latest check of each URL, whoever asked for it."""
+    return latest_per(classify_by_content(fetches).drop("cif"), ["url"])
+
+
+def check_url_lists(listed: DataFrame, checks: DataFrame) -> DataFrame:
+    """Each listed URL once: the files that list it and its latest verdict, or ``unchecked``."""
+    files = listed.groupBy("url").agg(F.array_sort(F.collect_set("file_name")).alias("files"))
+    return files.join(checks, "url", "left").select(
+        "url", "files", F.coalesce("status", F.lit("unchecked")).alias("status"), "title", "http_status", "error")
+
+
+def url_list_counts(checked: DataFrame) -> DataFrame:
+    """Active, expired, error and unchecked URLs of each list file."""
+    return (checked.select(F.explode("files").alias("file_name"), "status").groupBy("file_name")
+            .agg(*[F.count_if(F.col("status") == s).alias(s) for s in ("active", "expired", "error", "unchecked")]))
+
+
+def promote_postings(jobs: DataFrame, checks: DataFrame) -> DataFrame:
+    """Stored postings with scraped ones advanced whose page works.
+
+    With all details they become ``verified``, dated by the check; with one
+    missing they become ``tested``.  Every other row stays as it is.
+    """
+    works = (checks.where((F.col("status") == "active") & F.col("http_status").between(200, 299))
+             .select("url", F.col("fetched_at").alias("checked_at")))
+    filled = [F.coalesce(F.col(c) != "", F.lit(False)) for c in ("title", "company", "cif", "workmode")]
+    filled += [F.coalesce(F.size(c) > 0, F.lit(False)) for c in ("location", "tags")]
+    advances = F.col("checked_at").isNotNull() & (F.col("status").isNull() | (F.col("status") == "scraped"))
+    verified = advances & reduce(and_, filled)
+    return jobs.join(works, "url", "left").withColumns({
+        "status": F.when(verified, "verified").when(advances, "tested").otherwise(F.col("status")),
+        "vdate": F.when(verified, F.col("checked_at")).otherwise(F.col("vdate"))}).select(*JOB_COLUMNS)
+
+
 def liveness_summary(verdicts: DataFrame) -> DataFrame:
     """Per cif: total, active, expired and error counts of (cif, url) verdicts."""
     return (verdicts.groupBy("cif")

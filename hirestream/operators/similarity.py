@@ -30,6 +30,9 @@ def near_duplicate_pairs(docs: DataFrame, bands: int = 10, rows_per_band: int =
     becomes a candidate with probability > 0.999, one at J = 0.3 with about
     0.02); each candidate's similarity is then computed exactly on the two
     shingle sets, so no pair below the threshold is reported.
+
+    Postings with the same shingles are compared once, through the first of
+    them by URL; their pairs are put back at the end.
     """
     exploded = docs.select("cif", "url", F.explode(shingles(F.col("text"), shingle_size)).alias("g")) \
         .select("cif", "url", F.xxhash64("g").alias("h"))
@@ -41,7 +44,11 @@ def near_duplicate_pairs(docs: DataFrame, bands: int = 10, rows_per_band: int =
                                    F.xxhash64(*[F.col(f"m{b * rows_per_band + j}") for j in range(rows_per_band)])
                                    .alias("key"))
                           for b in range(bands)])
-    sets = per_doc.select("cif", "url", "h", band_keys.alias("bks"))
+    every = per_doc.select("cif", "url", F.array_sort("h").alias("h"), band_keys.alias("bks")) \
+        .withColumn("same", F.xxhash64("h"))
+    sets = every.groupBy("cif", "same").agg(F.min_by(F.struct("url", "h", "bks"), "url").alias("r")).select("cif", "r.*")
+    copies = every.select("cif", "same", "url").join(
+        every.groupBy("cif", "same").agg(F.min("url").alias("first")), ["cif", "same"]).select("cif", "first", "url")
     buckets = sets.select("cif", "url", F.explode("bks").alias("bk")).select("cif", "url", "bk.band", "bk.key")
     a = buckets.alias("a")
     b = buckets.alias("b")
@@ -55,8 +62,14 @@ def near_duplicate_pairs(docs: DataFrame, bands: int = 10, rows_per_band: int =
     inter = F.size(F.array_intersect("ha", "hb"))
     union = F.size(F.array_union("ha", "hb"))
     sim = (inter / union).cast("double")
-    return (scored.select("cif", "url_a", "url_b", sim.alias("similarity"))
-            .where(F.col("similarity") >= threshold))
+    alike = (scored.select("cif", "url_a", "url_b", sim.alias("similarity")).where(F.col("similarity") >= threshold)
+             .unionByName(sets.select("cif", F.col("url").alias("url_a"), F.col("url").alias("url_b"),
+                                      F.lit(1.0).alias("similarity"))))
+    one = copies.select("cif", F.col("first").alias("url_a"), F.col("url").alias("x"))
+    other = copies.select("cif", F.col("first").alias("url_b"), F.col("url").alias("y"))
+    within = F.col("url_a") == F.col("url_b")
+    return (alike.join(one, ["cif", "url_a"]).join(other, ["cif", "url_b"]).where(~within | (F.col("x") < F.col("y")))
+            .select("cif", F.least("x", "y").alias("url_a"), F.greatest("x", "y").alias("url_b"), "similarity"))
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:

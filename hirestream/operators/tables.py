@@ -18,19 +18,12 @@ from ..sources.tables import JOB_COLUMNS
 def upsert_jobs(jobs: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows of other URLs unchanged (with their duplicates), plus every batch row.
 
-    The batch must hold one row per URL; null or empty URLs are rejected.
-    Stored and batch rows are tagged and unioned, then one window per URL
-    keeps the batch row where there is one: the batch is read once and the
-    table is shuffled once, by URL.
+    The batch must hold one row per URL; null or empty URLs are rejected.  It
+    is read twice, so pass one that is written already: then a small batch is
+    broadcast and the stored table is not shuffled.
     """
-    b = (batch.where(F.col("url").isNotNull() & (F.col("url") != ""))
-         .select(*JOB_COLUMNS, F.lit(1).alias("_from_batch")))
-    stored = jobs.select(*JOB_COLUMNS, F.lit(0).alias("_from_batch"))
-    both = stored.unionByName(b)
-    newest = F.max("_from_batch").over(Window.partitionBy("url"))
-    return (both.withColumn("_keep", F.col("_from_batch") == newest)
-            .where(F.col("_keep") | F.col("url").isNull())
-            .select(*JOB_COLUMNS))
+    new = batch.where(F.col("url").isNotNull() & (F.col("url") != "")).select(*JOB_COLUMNS)
+    return jobs.join(new.select("url"), "url", "left_anti").select(*JOB_COLUMNS).unionByName(new)
 
 
 def delete_jobs_by_company(jobs: DataFrame, cifs: DataFrame, column: str = "cif") -> DataFrame:
@@ -51,8 +44,8 @@ def _status_rank() -> F.Column:
             .when(s == "scraped", 3).otherwise(4))
 
 
-def compact_jobs(jobs: DataFrame) -> DataFrame:
-    """One row per URL: the latest date (nulls last), then status rank, smallest title, source.
+def compact_jobs(jobs: DataFrame, keys=("url",)) -> DataFrame:
+    """One row per URL (or other ``keys``): the latest date (nulls last), then status rank, smallest title, source.
 
     Rows with null or empty URL are dropped.  A grouped ``min_by`` keeps the
     winner with partial aggregation, so repeated copies collapse map-side.
@@ -64,9 +57,7 @@ def compact_jobs(jobs: DataFrame) -> DataFrame:
                      _status_rank().alias("status_rank"),
                      F.col("title").isNull(), F.col("title"), F.col("source").isNull(), F.col("source"),
                      F.to_json(F.struct(*JOB_COLUMNS)))
-    others = [c for c in JOB_COLUMNS if c != "url"]
-    best = valid.groupBy("url").agg(F.min_by(F.struct(*others), order).alias("w"))
-    return best.select("url", *[F.col(f"w.{c}").alias(c) for c in others]).select(*JOB_COLUMNS)
+    return valid.groupBy(*keys).agg(F.min_by(F.struct(*JOB_COLUMNS), order).alias("best")).select("best.*")
 
 
 def scan_jobs(jobs: DataFrame, targets: DataFrame, limit: int | None = None) -> DataFrame:
@@ -89,12 +80,12 @@ def search_companies(companies: DataFrame, targets: DataFrame, prefix: bool = Fa
         .where(F.col("t_brand").isNotNull() & (F.col("t_brand") != ""))
     docs = companies.select("id", "company", "brand", "status").where(F.col("brand").isNotNull())
     if prefix:
-        # prefix matching joins on the brand's first character, then filters
-        cond = (F.substring(docs["brand"], 1, 1) == F.substring(t["t_brand"], 1, 1)) \
-            & docs["brand"].startswith(t["t_brand"])
+        # a row for each beginning of a brand, so that prefixes meet by equality
+        docs = docs.select("*", F.explode(F.transform(F.sequence(F.lit(1), F.length("brand")), lambda n: F.substring(
+            "brand", F.lit(1), n))).alias("t_brand")).where(F.col("brand") != "")
     else:
-        cond = docs["brand"] == t["t_brand"]
-    m = t.join(docs, cond, "inner")
+        docs = docs.withColumn("t_brand", F.col("brand"))
+    m = t.join(docs, "t_brand")
     # counts aggregate map-side; the ranked window keeps only ``limit`` rows
     # per target before its shuffle (a group limit), so a brand with very
     # many documents never lands whole in one task

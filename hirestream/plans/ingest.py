@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import rules, vocab
 from ..operators import companies as comp
 from ..operators import merge, model, tables
+from ..session import stored
 from ..sources import ats, board, cards, registry
 from ..sources.tables import JOB_COLUMNS, Tables
 
@@ -97,8 +98,6 @@ def prepared_batch(fetches: DataFrame, targets: DataFrame, snapshots: DataFrame,
     return model.prepare_for_index(model.map_to_job_model(deduped, res), cities)
 
 
-
-
 # ------------------------------------------------------------------- ingest
 
 def inactive_employers(res: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def inactive_employers(res: DataFrame) -> DataFrame:
 
 
 class RunPlan:
-    """The DataFrames of one run, each built once and shared by the outputs that need it."""
+    """The tables of one run.  Merged postings and resolution are written once, and every output reads them."""
 
     def __init__(self, inp: Inputs, run_ts):
         self.inp = inp
@@ -115,7 +114,7 @@ class RunPlan:
 
     @cached_property
     def union(self) -> DataFrame:
-        return union_sources(self.fetches, self.inp.targets, self.run_ts)
+        return stored(union_sources(self.fetches, self.inp.targets, self.run_ts), "postings")
 
     @cached_property
     def deduped(self) -> DataFrame:
@@ -123,7 +122,7 @@ class RunPlan:
 
     @cached_property
     def resolution(self) -> DataFrame:
-        return resolution(self.fetches, self.inp.targets, self.inp.company_snapshots, self.run_ts)
+        return stored(resolution(self.fetches, self.inp.targets, self.inp.company_snapshots, self.run_ts), "employers")
 
     @cached_property
     def batch(self) -> DataFrame:
@@ -140,7 +139,7 @@ class RunPlan:
         joined = model.with_resolution(self.union, self.resolution).where(F.col("res_active"))
         deduped = merge.dedupe_first_wins(joined, "url", order=("source_rank", "page_no", "pos", "target_cif"),
                                           within=("run_ts",))
-        return model.prepare_for_index(model.map_joined(deduped))
+        return stored(model.prepare_for_index(model.map_joined(deduped)), "batch")
 
     @cached_property
     def state(self) -> DataFrame:
@@ -255,28 +254,20 @@ def run_daily_ingest(inp: Inputs, run_ts, out_root: str, version: str) -> dict[s
     """Run one day and write every output under ``out_root`` in folders named by ``version``.
 
     Writes the new jobs state, company documents, the register cache, one
-    payload per employer, the quarantine and the run summary.  The resolution
-    and the batch that several outputs share are persisted once.  Re-running
-    the same version overwrites only its own folders, so a replay is harmless.
+    payload per employer, the quarantine and the run summary.  A version is
+    written once: give a repeated run a version of its own.
     """
     plan = RunPlan(inp, run_ts)
-    shared = [plan.resolution.persist(), plan.batch.persist(), plan.active_batch.persist()]
-    try:
-        root = out_root.rstrip("/")
-        paths = {"jobs": tables.write_state(plan.state, out_root, "jobs", version, mode="overwrite")}
-        docs = comp.company_documents(plan.resolution, inp.targets, run_ts)
-        paths["companies"] = tables.write_state(comp.upsert_companies(inp.companies, docs), out_root,
-                                                "companies", version, mode="overwrite")
-        paths["registry_cache"] = f"{root}/registry_cache/v={version}"
-        comp.registry_cache_records(plan.resolution).write.mode("overwrite").json(paths["registry_cache"])
-        # one folder per employer, holding that employer's payload
-        paths["payloads"] = f"{root}/payloads/v={version}"
-        export_run_payload(inp, run_ts, plan).write.mode("overwrite").partitionBy("cif").json(paths["payloads"])
-        paths["rejects"] = tables.write_state(ingest_rejects(inp, run_ts, plan), out_root, "rejects", version,
-                                              mode="overwrite")
-        paths["run_summary"] = tables.write_state(run_summary(inp, run_ts, plan), out_root, "run_summary",
-                                                  version, mode="overwrite")
-        return paths
-    finally:
-        for df in shared:
-            df.unpersist()
+    root = out_root.rstrip("/")
+    paths = {"jobs": tables.write_state(plan.state, out_root, "jobs", version)}
+    docs = comp.company_documents(plan.resolution, inp.targets, run_ts)
+    paths["companies"] = tables.write_state(comp.upsert_companies(inp.companies, docs), out_root,
+                                            "companies", version)
+    paths["registry_cache"] = f"{root}/registry_cache/v={version}"
+    comp.registry_cache_records(plan.resolution).write.json(paths["registry_cache"])
+    # one folder per employer, holding that employer's payload
+    paths["payloads"] = f"{root}/payloads/v={version}"
+    export_run_payload(inp, run_ts, plan).write.partitionBy("cif").json(paths["payloads"])
+    paths["rejects"] = tables.write_state(ingest_rejects(inp, run_ts, plan), out_root, "rejects", version)
+    paths["run_summary"] = tables.write_state(run_summary(inp, run_ts, plan), out_root, "run_summary", version)
+    return paths

@@ -5,56 +5,61 @@ with the rule that a batch row never replaces a stored row with a later
 date) has a closed form per URL, so all runs of a micro-batch are applied
 with one set of joins and aggregations instead of one job per run:
 
-* the URL's row comes from the newest run that carried it, provided that
-  run is not older than the newest stored date of the URL; otherwise the
-  stored rows stay (with their duplicates);
-* a row is purged when its employer was found inactive on a run at or after
-  the row's date (stored rows without a date count as oldest).
+* a run on which an employer is inactive removes all its rows, whatever their
+  date, before the run's own postings are stored;
+* a batch row is dropped if a stored row of its URL has a later date and has
+  not been removed by then;
+* of the batch rows left, the newest of each URL replaces the stored rows, and
+  stays unless a later run finds its employer inactive.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import model
+from ..session import stored
 from ..sources.tables import JOB_COLUMNS
 from . import ingest
 
 
-def purge_events(fetches: DataFrame, targets: DataFrame, snapshots: DataFrame, last_run) -> DataFrame:
-    """(cif, purge_run): the newest run on which each employer resolved inactive.
+def purges(fetches: DataFrame, targets: DataFrame, snapshots: DataFrame, runs: list[datetime]) -> DataFrame:
+    """(cif, first_purge, last_purge): the first and last of the runs on which an employer is inactive.
 
-    Employers resolve per (run, cif) with captures; an employer with a
-    complete cached record resolves from the cache on every run, so a cached
-    inactive employer is purged as of ``last_run``.
+    Employers with captures in a run resolve by them.  On all other runs the
+    cached register record alone decides.
     """
-    pairs = fetches.select("run_ts", "cif").distinct()
-    res = ingest.resolution(fetches, targets, snapshots, run_ts=None, pairs=pairs)
-    captured = (res.where(F.col("error").isNull() & ~F.col("active"))
-                .groupBy("cif").agg(F.max("run_ts").alias("purge_run")))
-    cached = (snapshots.where(F.col("anaf.cui").isNotNull() & F.col("anaf.name").isNotNull()
-                              & F.col("summary.cif").isNotNull() & F.coalesce(F.col("anaf.inactive"), F.lit(False)))
-              .join(targets.select("cif"), "cif", "left_semi")
-              .select("cif", F.lit(last_run).cast("timestamp").alias("purge_run")))
-    return captured.unionByName(cached).groupBy("cif").agg(F.max("purge_run").alias("purge_run"))
+    resolved = ingest.resolution(fetches, targets, snapshots, run_ts=None,
+                                 pairs=fetches.select("run_ts", "cif").distinct())
+    inactive = F.col("error").isNull() & ~F.col("active")
+    captured = resolved.groupBy("cif").agg(F.collect_set("run_ts").alias("seen"),
+                                           F.collect_set(F.when(inactive, F.col("run_ts"))).alias("inactive_on"))
+    cached = (snapshots.where(F.col("anaf.cui").isNotNull() & F.col("anaf.name").isNotNull() & F.col("anaf.inactive"))
+              .join(targets, "cif", "left_semi").select("cif", F.lit(True).alias("cached")).distinct())
+    none = F.array().cast("array<timestamp>")
+    every = F.array(*[F.lit(run).cast("timestamp") for run in runs])
+    on = F.concat(F.coalesce("inactive_on", none),
+                  F.when(F.col("cached"), F.array_except(every, F.coalesce("seen", none))).otherwise(none))
+    return (captured.join(cached, "cif", "full")
+            .select("cif", F.array_min(on).alias("first_purge"), F.array_max(on).alias("last_purge"))
+            .where(F.col("first_purge").isNotNull()))
 
 
 def apply_runs(jobs: DataFrame, fetches: DataFrame, targets: DataFrame, snapshots: DataFrame,
-               last_run) -> DataFrame:
-    """Stored postings after applying every run present in ``fetches`` in run order."""
-    batch = ingest.prepared_batch(fetches, targets, snapshots, run_ts=None, active_only=True)
-    newest = (batch.groupBy("url")
-              .agg(F.max_by(F.struct(*[c for c in JOB_COLUMNS if c != "url"]), F.col("run_ts")).alias("b"))
-              .select("url", *[F.col(f"b.{c}").alias(c) for c in JOB_COLUMNS if c != "url"]))
-    stored = jobs.select(*JOB_COLUMNS)
-    stored_date = stored.where(F.col("url").isNotNull()).groupBy("url").agg(F.max("date").alias("stored_date"))
-    winners = (newest.join(stored_date, "url", "left")
-               .where(F.col("stored_date").isNull() | (F.col("date") >= F.col("stored_date")))
-               .select(*JOB_COLUMNS))
-    kept = stored.join(winners.select("url"), "url", "left_anti")
-    state = kept.unionByName(winners)
-    events = purge_events(fetches, targets, snapshots, last_run)
-    purged = state.join(events, "cif", "left").where(
-        F.col("purge_run").isNull() | (F.col("date").isNotNull() & (F.col("date") > F.col("purge_run"))))
-    return model.job_rows(purged)
+               runs: list[datetime]) -> DataFrame:
+    """Stored postings after applying ``runs``, whose captures ``fetches`` holds, in run order."""
+    batch = stored(ingest.prepared_batch(fetches, targets, snapshots, run_ts=None, active_only=True), "batch")
+    purged = stored(purges(fetches, targets, snapshots, runs), "purges")
+    before = jobs.select(*JOB_COLUMNS).join(purged.select("cif", "first_purge"), "cif", "left")
+    shields = before.select("url", F.col("date").alias("stored_date"), "first_purge")
+    accepted = batch.join(shields, (batch["url"] == shields["url"]) & (shields["stored_date"] > batch["run_ts"])
+                          & (shields["first_purge"].isNull() | (shields["first_purge"] > batch["run_ts"])), "left_anti")
+    newest = (accepted.groupBy("url").agg(F.max_by(F.struct(*JOB_COLUMNS, "run_ts"), "run_ts").alias("row"))
+              .select("row.*"))
+    untouched = before.where(F.col("first_purge").isNull()).join(newest.select("url"), "url", "left_anti")
+    added = (newest.join(purged.select("cif", "last_purge"), "cif", "left")
+             .where(F.col("last_purge").isNull() | (F.col("last_purge") <= F.col("run_ts"))))
+    return model.job_rows(untouched).unionByName(model.job_rows(added))

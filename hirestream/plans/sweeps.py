@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import liveness, tables
+from ..session import stored
 from ..sources import portal
-from ..sources.tables import JOB_COLUMNS
+from ..sources.tables import JOB_COLUMNS, JOBS_SCHEMA
 
 
 def latest_content_verdicts(fetches: DataFrame) -> DataFrame:
@@ -93,21 +94,40 @@ def sweep_portal_gone(fetches: DataFrame) -> DataFrame:
     return j.select("cif", "url", "title", "http_status", F.col("gone").alias("verdict"))
 
 
+def sweep_backup(jobs: DataFrame, fetches: DataFrame, targets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Back up the targets' stored postings, then delete those whose page does not answer with 2xx.
+
+    Writes ``<folder>/backup``, one folder for each employer, before anything
+    is deleted, and the postings that are left to ``<folder>/jobs``.  Returns
+    the backup and the postings left, both read back, and the verdicts.
+    """
+    read = jobs.sparkSession.read.schema(JOBS_SCHEMA)
+    snapshot_jobs(jobs, targets).write.partitionBy("cif").parquet(f"{folder}/backup")
+    backup = read.parquet(f"{folder}/backup").select(*JOB_COLUMNS)
+    verdicts = stored(sweep_backup_by_status(backup, fetches, targets), "verdicts")
+    tables.delete_jobs_by_url(jobs, verdicts.where("deleted")).write.parquet(f"{folder}/jobs")
+    return backup, read.parquet(f"{folder}/jobs"), verdicts
+
+
+def written_sweep(backup: DataFrame, left: DataFrame, run_ts) -> DataFrame:
+    """Both written outputs of ``sweep_backup`` row by row, with the folder that holds each row."""
+    sizes = backup.groupBy("cif").agg(F.count(F.lit(1)).alias("count"))
+    saved = backup.join(sizes, "cif").select(
+        F.lit("backup").alias("output"), F.concat(F.lit("backup/cif="), "cif").alias("folder"),
+        F.lit(run_ts).cast("timestamp").alias("extracted_at"), "count", *JOB_COLUMNS)
+    return saved.unionByName(left.select(F.lit("jobs").alias("output"), F.lit("jobs").alias("folder"), *JOB_COLUMNS),
+                             allowMissingColumns=True)
+
+
 def run_sweep(jobs: DataFrame, fetches: DataFrame, targets: DataFrame, run_ts, out_root: str, version: str,
               delete: bool = False) -> dict[str, str]:
     """Sweep, write per-company expiry reports and liveness counts, and delete expired URLs if asked."""
-    checked = sweep_expired(jobs, fetches, targets).persist()
-    try:
-        root = out_root.rstrip("/")
-        paths = {"checks": tables.write_state(checked, out_root, "sweep_checks", version, mode="overwrite")}
-        report = liveness.expiry_report(checked, run_ts)
-        report.write.mode("overwrite").partitionBy("cif").json(f"{root}/expiry_reports/v={version}")
-        paths["expiry_reports"] = f"{root}/expiry_reports/v={version}"
-        paths["liveness"] = tables.write_state(liveness.liveness_summary(checked), out_root, "liveness",
-                                               version, mode="overwrite")
-        if delete:
-            paths["jobs"] = tables.write_state(apply_expired_deletes(jobs, checked), out_root, "jobs", version,
-                                               mode="overwrite")
-        return paths
-    finally:
-        checked.unpersist()
+    root = out_root.rstrip("/")
+    paths = {"checks": tables.write_state(sweep_expired(jobs, fetches, targets), out_root, "sweep_checks", version)}
+    checked = tables.read_state(jobs.sparkSession, paths["checks"])
+    paths["expiry_reports"] = f"{root}/expiry_reports/v={version}"
+    liveness.expiry_report(checked, run_ts).write.partitionBy("cif").json(paths["expiry_reports"])
+    paths["liveness"] = tables.write_state(liveness.liveness_summary(checked), out_root, "liveness", version)
+    if delete:
+        paths["jobs"] = tables.write_state(apply_expired_deletes(jobs, checked), out_root, "jobs", version)
+    return paths

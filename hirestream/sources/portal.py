@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import empty_to_null
@@ -27,11 +27,9 @@ def flatten_result_pages(fetches: DataFrame, run_ts=None) -> DataFrame:
               .dropDuplicates(["fetch_id"]))
     docs = F.col("doc.response.docs")
     empty = ~F.col("is_json") | F.coalesce(F.size(docs) <= 0, F.lit(True))
-    # the stop page is per listing: a window over the small per-page rows
-    # (bodies are already parsed away), partitioned by listing
-    listing = Window.partitionBy("cif", "run_ts")
-    stop = F.min(F.when(empty, F.col("page_no"))).over(listing)
-    kept = (parsed.withColumn("stop_page", stop)
+    # found from page numbers alone, so a long listing never gathers in one task
+    stop = parsed.groupBy("cif", "run_ts").agg(F.min(F.when(empty, F.col("page_no"))).alias("stop_page"))
+    kept = (parsed.join(stop, ["cif", "run_ts"])
             .where(F.col("stop_page").isNull() | (F.col("page_no") < F.col("stop_page"))))
     return (kept.select("run_ts", "cif", "page_no", F.col("doc.response.numFound").alias("num_found"),
                         F.posexplode(docs).alias("pos", "d"))

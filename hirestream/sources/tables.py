@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLES = ("targets", "fetches", "jobs", "companies", "company_snapshots", "url_files")
+TABLES = ("targets", "fetches", "jobs", "companies", "company_snapshots", "url_files", "page_history")
 
 # Columns of the stored postings table, in model order.
 JOB_COLUMNS = ("url", "title", "company", "cif", "location", "tags", "workmode", "date", "status",
@@ -48,6 +48,7 @@ SCHEMAS = {
     "company_snapshots": (f"cif string, validated_at timestamp, source string, brand string, "
                           f"anaf {_REGISTER_STRUCT}, summary {_SUMMARY_STRUCT}"),
     "url_files": "file_name string, content string",
+    "page_history": ("capture_id bigint, checked_at timestamp, cif string, url string, http_status int, body string"),
 }
 
 
@@ -88,6 +89,10 @@ class Tables:
     def url_files(self) -> DataFrame:
         return self.read("url_files")
 
+    @cached_property
+    def page_history(self) -> DataFrame:
+        return self.read("page_history")
+
 
 def captures(fetches: DataFrame, source: str | None = None, kind: str | None = None,
              ok_only: bool = False, run_ts=None) -> DataFrame:

@@ -15,28 +15,31 @@ def incremental_ingest(spark: SparkSession, capture_dir: str, jobs: DataFrame, t
                        file_glob: str = "*.parquet") -> DataFrame:
     """Apply each capture run as it arrives; later runs replace earlier rows.
 
-    Each micro-batch finds the runs it touches, reads all captures of those
-    runs (a late row re-applies its whole run) and applies them in run order
-    to the newest jobs state with ``replay.apply_runs``; a batch row never
-    replaces a stored row with a later date, so a late old run cannot undo a
-    newer one.  The new state is written under the micro-batch id; the query
-    checkpoint records consumed files, so a restart resumes after the last
-    committed batch and a replayed batch rewrites only its own folder.
-    Returns the jobs state after all available input.
+    A micro-batch that holds only runs newer than all applied ones continues
+    from the newest jobs state.  Captures that arrive late belong to a run in
+    the past, so all runs are then applied again, in order, to the ``jobs``
+    that the stream started from.  Both ways lead to the same state.  Each
+    state is written under the micro-batch id, with the runs it contains; the
+    query checkpoint records consumed files, so a restart resumes after the
+    last committed batch.  Returns the jobs state after all available input.
     """
     state = VersionedTable(spark, state_root, "jobs", JOBS_SCHEMA)
+    applied = VersionedTable(spark, state_root, "runs", "run_ts timestamp")
     source = spark.read.schema(FETCH_SCHEMA).option("pathGlobFilter", file_glob).parquet(capture_dir)
 
+    def times(rows: DataFrame | None) -> set:
+        # one value for each capture run, whatever the number of captures
+        return set() if rows is None else {row["run_ts"] for row in rows.select("run_ts").distinct().collect()}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # the run list of one micro-batch is tiny (one value per capture run)
-        runs = [r["run_ts"] for r in batch.select("run_ts").distinct().collect()]
-        current = state.read(before=batch_id)
-        current = jobs if current is None else current
-        if not runs:
-            state.write(current, batch_id)
+        new, done = times(batch), times(applied.read(before=batch_id))
+        if not new:
             return
-        run_caps = source.where(F.col("run_ts").isin(runs))
-        state.write(replay.apply_runs(current, run_caps, targets, snapshots, max(runs)), batch_id)
+        resumes = bool(done) and min(new) > max(done)
+        runs = sorted(new if resumes else new | done)
+        start = state.read(before=batch_id) if resumes else jobs
+        state.write(replay.apply_runs(start, source.where(F.col("run_ts").isin(runs)), targets, snapshots, runs), batch_id)
+        applied.write(spark.createDataFrame([(run,) for run in new | done], "run_ts timestamp"), batch_id)
 
     run_available(capture_stream(spark, capture_dir, file_glob), handle, checkpoint, "incremental_ingest")
     latest = state.read()

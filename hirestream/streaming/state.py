@@ -1,15 +1,17 @@
 """Versioned state tables and the capture stream.
 
 Streaming jobs here keep their state as ordinary Parquet tables, one
-folder per micro-batch (``<root>/<name>/b=<batch_id>``).  A micro-batch
-reads the newest complete version below its own id, merges its rows and
-writes its own version; replaying a batch after a failure rewrites the same
-folder from the same inputs, so replays are harmless.  Stream progress
+folder per attempt of a micro-batch (``<root>/<name>/b=<batch_id>.<attempt>``).
+A micro-batch reads the newest complete version below its own id, merges its
+rows and writes its own version; replaying a batch after a failure writes the
+same rows to a folder of its own, so replays are harmless.  Stream progress
 (which capture files were consumed) lives in the query's checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 FETCH_SCHEMA = ("fetch_id bigint, run_ts timestamp, fetched_at timestamp, cif string, source string, "
@@ -31,7 +33,7 @@ def capture_stream(spark: SparkSession, capture_dir: str, file_glob: str = "*.pa
 
 
 class VersionedTable:
-    """A table whose states are folders ``b=<version>`` under ``<root>/<name>``."""
+    """A table whose states are folders ``b=<version>.<attempt>`` under ``<root>/<name>``."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
         self.spark = spark
@@ -44,8 +46,8 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), p, jvm
 
-    def versions(self) -> list[int]:
-        """Complete versions (folders with a success marker), ascending."""
+    def versions(self) -> list[tuple[int, str]]:
+        """Complete versions (folders with a success marker) and their folder names, ascending."""
         fs, p, jvm = self._fs()
         if not fs.exists(p):
             return []
@@ -53,22 +55,22 @@ class VersionedTable:
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if name.startswith("b=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
+                out.append((int(name[2:].split(".")[0]), name))
         return sorted(out)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The newest complete version (below ``before`` when given), or None."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
+        names = [name for v, name in self.versions() if before is None or v < before]
+        if not names:
             return None
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/b={vs[-1]}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{names[-1]}")
 
     def read_or_empty(self, before: int | None = None) -> DataFrame:
         df = self.read(before)
         return df if df is not None else self.spark.createDataFrame([], self.schema)
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/b={version}")
+        df.write.parquet(f"{self.path}/b={version}.{uuid.uuid4().hex}")
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str) -> None:

@@ -19,8 +19,8 @@ def test_run_daily_ingest_writes_all_outputs(spark, smallest, scratch_dir):
         assert os.path.isdir(p) and p.startswith(scratch_dir)
     written = spark.read.parquet(paths["jobs"])
     assert sorted(map(repr, written.collect())) == sorted(map(repr, ingest.daily_ingest(inp, run).collect()))
-    again = ingest.run_daily_ingest(inp, run, scratch_dir, "r1")
-    assert again == paths
+    again = spark.read.parquet(ingest.run_daily_ingest(inp, run, scratch_dir, "r2")["jobs"])
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, written.collect()))
 
 
 def test_run_sweep_deletes_only_when_asked(spark, smallest, scratch_dir):
