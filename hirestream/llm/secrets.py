@@ -18,8 +18,8 @@ from . import spans
 FORMS = (
     ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12,
      r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}"""),
-    ("access", r"AKIA[A-Z0-9]+", 0, 18, r"AKIA[A-Z0-9]{14}"),
-    ("hex", r"[0-9a-f]+", 0, 16, r"[0-9a-f]{16}"),
+    ("access", r"AKIA[A-Z0-9]{14,}+", 0, 18, r"AKIA[A-Z0-9]{14}"),
+    ("hex", r"[0-9a-f]{16,}+", 0, 16, r"[0-9a-f]{16}"),
 )
 #: Strings worth a look: 20 characters or more, with a digit and a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
@@ -85,7 +85,7 @@ def find_secrets(docs: DataFrame, model: list[float], least_ratio: float = LEAST
         spans.spans(text, kind, rank, pattern, lambda value, least=least: F.length(value) >= least, hint, group)
         for rank, (kind, pattern, group, least, hint) in enumerate(FORMS)]))
     found = docs.select(F.struct("*").alias("doc"), known.alias("known"), spans.spans(
-        text, "random", len(FORMS), CANDIDATE, lambda value: ratio(value, model) >= least_ratio, "[0-9]").alias("random"))
+        text, "random", len(FORMS), CANDIDATE, lambda value: ratio(value, model) >= least_ratio, CANDIDATE).alias("random"))
     return found.select("doc", "known", F.array_sort(F.concat("known", F.filter(
         "random", lambda span: ~spans.overlaps(span, F.col("known"))))).alias("secrets"))
 

@@ -16,22 +16,25 @@ def none() -> Column:
     return F.array().cast(f"array<{SPAN}>")
 
 
-def matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """All leftmost non-overlapping matches: array of struct(start, end, value), value being the given group.
+def matches(text: Column, pattern: str, group: int = 0, holds=None) -> Column:
+    """Leftmost non-overlapping matches: array of struct(start, end, value), value being the given group.
 
+    Only matches whose value satisfies ``holds`` are returned, all without it.
     Splitting the text at its matches gives what stands between them; the
     lengths of both, added up, are the offsets.
     """
-    parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), 0).alias("match"),
-                         F.regexp_extract_all(text, F.lit(pattern), group).alias("value"),
-                         F.split(text, pattern, -1).alias("before"))
+    match = F.regexp_extract_all(text, F.lit(pattern), 0).alias("match")
+    value = [F.regexp_extract_all(text, F.lit(pattern), group).alias("value")] if group else []
+    parts = F.arrays_zip(match, *value, F.split(text, pattern, -1).alias("before"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int, value: string>>").alias("found"))
 
     def step(state: Column, part: Column) -> Column:
         first = state["at"] + F.length(part["before"])
         last = first + F.length(part["match"])
-        return F.struct(last.alias("at"), F.array_append(state["found"], F.struct(
-            first.alias("start"), last.alias("end"), part["value"].alias("value"))).alias("found"))
+        value = part["value" if group else "match"]
+        found = F.array_append(state["found"], F.struct(first.alias("start"), last.alias("end"), value.alias("value")))
+        # appending copies the array, so matches that do not hold are dropped before it
+        return F.struct(last.alias("at"), (F.when(holds(value), found).otherwise(state["found"]) if holds else found).alias("found"))
 
     # the piece after the last match has no match beside it
     return F.aggregate(F.filter(parts, lambda part: part["match"].isNotNull()), start, step, lambda state: state["found"])
@@ -43,7 +46,7 @@ def spans(text: Column, kind: str, rank: int, pattern: str, holds, hint: str, gr
     ``hint`` is a cheaper pattern that every text with such a match contains;
     texts without it are not searched further.
     """
-    found = F.transform(F.filter(matches(text, pattern, group), lambda m: holds(m["value"])), lambda m: F.struct(
+    found = F.transform(matches(text, pattern, group, holds), lambda m: F.struct(
         m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind")))
     return F.when(text.rlike(hint), found).otherwise(none())
 
