@@ -501,10 +501,10 @@ def sweep_backup_by_status_written(spark: SparkSession, root: str, run_ts=None)
 
 
 def snapshot_jobs(spark: SparkSession, root: str, run_ts=None, out_dir: str | None = None) -> DataFrame:
-    """Back up each target's stored postings as one JSON document per company, then read it back."""
+    """Back up the targets' stored postings as JSON, in a folder for each employer, then read them back."""
     t = _open(spark, root)
     out_dir = out_dir or work_dir(spark, "jobs_backup_json")
-    sweeps.backup_documents(t.jobs, t.targets, _run(t, run_ts)).write.mode("errorifexists").json(out_dir)
+    sweeps.write_backup(t.jobs, t.targets, _run(t, run_ts), out_dir)
     return sweeps.read_backup(spark, out_dir)
 
 

@@ -46,33 +46,27 @@ def snapshot_jobs(jobs: DataFrame, targets: DataFrame) -> DataFrame:
 _TS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
-def backup_documents(jobs: DataFrame, targets: DataFrame, run_ts) -> DataFrame:
-    """One backup document per target with stored postings: extractedAt, cif, count and the jobs.
+def write_backup(jobs: DataFrame, targets: DataFrame, run_ts, path: str) -> None:
+    """Back up the targets' stored postings as JSON, one line each, in a folder for each employer.
 
-    Employers without stored postings get no document.  Timestamps are
-    written in the store's ISO format.
+    No employer's postings have to fit into one value or one task.  Timestamps
+    are written in the store's ISO format.
     """
-    rows = snapshot_jobs(jobs, targets)
-    job = F.struct(*[F.date_format(c, _TS).alias(c) if c in ("date", "vdate", "expirationdate") else F.col(c)
-                     for c in JOB_COLUMNS])
-    return (rows.groupBy("cif")
-            .agg(F.count(F.lit(1)).alias("count"), F.collect_list(job).alias("jobs"))
-            .select(F.date_format(F.lit(run_ts).cast("timestamp"), _TS).alias("extractedAt"), "cif",
-                    "count", "jobs"))
+    columns = [F.date_format(c, _TS).alias(c) if c in ("date", "vdate", "expirationdate") else F.col(c) for c in JOB_COLUMNS]
+    (snapshot_jobs(jobs, targets)
+     .select(F.date_format(F.lit(run_ts).cast("timestamp"), _TS).alias("extracted_at"), F.col("cif").alias("backup_cif"), *columns)
+     .write.mode("errorifexists").partitionBy("backup_cif").json(path))
 
 
-BACKUP_SCHEMA = ("extractedAt string, cif string, count bigint, jobs array<struct<url: string, title: string, "
-                 "company: string, cif: string, location: array<string>, tags: array<string>, workmode: string, "
-                 "date: string, status: string, vdate: string, expirationdate: string, salary: string, "
-                 "source: string>>")
+BACKUP_SCHEMA = ("extracted_at string, backup_cif string, url string, title string, company string, cif string, "
+                 "location array<string>, tags array<string>, workmode string, date string, status string, vdate string, "
+                 "expirationdate string, salary string, source string")
 
 
 def read_backup(spark, path: str) -> DataFrame:
-    """Backup documents read back as one row per backed-up posting."""
-    docs = spark.read.schema(BACKUP_SCHEMA).json(path)
-    return docs.select(F.col("extractedAt").alias("extracted_at"), F.col("cif").alias("backup_cif"),
-                       F.col("count"), F.explode("jobs").alias("j")).select(
-        "extracted_at", "backup_cif", "count", "j.*")
+    """One row per backed-up posting, with the number of its employer's postings in the backup."""
+    rows = spark.read.schema(BACKUP_SCHEMA).json(path)
+    return rows.join(rows.groupBy("backup_cif").count(), "backup_cif").select("extracted_at", "backup_cif", "count", *JOB_COLUMNS)
 
 
 def sweep_backup_by_status(jobs: DataFrame, fetches: DataFrame, targets: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Backup documents of stored postings survive an exact JSON round trip."""
+"""Backups of stored postings survive an exact JSON round trip."""
 
 from __future__ import annotations
 
@@ -15,18 +15,17 @@ RUN = dt.datetime(2026, 1, 18, 6, 0)
 
 def test_backup_round_trip(spark, scratch_dir):
     jobs = spark.createDataFrame([
-        ("u1", "T", "C", "1", ["Arad"], ["sql"], "remote", dt.datetime(2026, 1, 2, 3, 4, 5, 678000), "scraped",
+        ("u1", "T", "C", "01", ["Arad"], ["sql"], "remote", dt.datetime(2026, 1, 2, 3, 4, 5, 678000), "scraped",
          None, None, "100-200 RON", "ats"),
-        ("u1", "T", "C", "1", None, None, None, None, None, None, None, None, None),
+        ("u1", "T", "C", "01", None, None, None, None, None, None, None, None, None),
         ("u2", None, None, "2", [], [], None, None, None, None, None, None, None),
         ("u3", "x", None, "9", None, None, None, None, None, None, None, None, None),
     ], JOBS_SCHEMA)
-    targets = spark.createDataFrame([("1",), ("2",), ("3",)], "cif string")
+    targets = spark.createDataFrame([("01",), ("2",), ("3",)], "cif string")
     path = os.path.join(scratch_dir, "backup")
-    docs = sweeps.backup_documents(jobs, targets, RUN)
-    assert sorted((r.cif, r["count"]) for r in docs.collect()) == [("1", 2), ("2", 1)]
-    docs.write.json(path)
+    sweeps.write_backup(jobs, targets, RUN, path)
     back = sweeps.read_backup(spark, path)
+    assert {(r.backup_cif, r["count"]) for r in back.collect()} == {("01", 2), ("2", 1)}
     fmt = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
     expected = sweeps.snapshot_jobs(jobs, targets).select(
         *[F.date_format(c, fmt).alias(c) if c in ("date", "vdate", "expirationdate") else F.col(c)
