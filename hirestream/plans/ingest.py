@@ -89,7 +89,8 @@ def prepared_batch(fetches: DataFrame, targets: DataFrame, snapshots: DataFrame,
     deduplication, as the daily ingest does.
     """
     union = union_sources(fetches, targets, run_ts)
-    pairs = union.select("run_ts", "cif").distinct() if run_ts is None else None
+    # from the captures' own columns: taken from the postings, these pairs would parse every page again
+    pairs = fetches.select("run_ts", "cif").distinct() if run_ts is None else None
     res = resolution(fetches, targets, snapshots, run_ts, pairs)
     if active_only:
         keep = res.where(F.col("error").isNull() & F.col("active")).select("run_ts", "cif")
