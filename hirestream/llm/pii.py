@@ -3,8 +3,8 @@
 Addresses and numbers have known forms.  What stands around them can reveal
 them as well: a name that the corpus shows beside one address only tells it to
 whoever reads the name.  Co-occurrence over the whole corpus measures this in
-bits, and words above the disclosure thresholds are removed with the data they
-reveal.  Everything runs as column expressions and joins.
+bits, and words above the disclosure thresholds count as personal data wherever
+they stand.  Everything runs as column expressions and joins.
 """
 
 from __future__ import annotations
@@ -17,13 +17,17 @@ from . import spans
 
 KINDS = ("email", "ip", "card", "phone")
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-WORD = r"[^\x20\x09-\x0D]+"
+#: Words are runs of letters, marks on them and figures.
+LETTER = r"\p{L}\p{M}\p{N}"
+WORD, BETWEEN = rf"[{LETTER}]++", rf"[^{LETTER}]++"
 
 #: Characters on either side of a mention in which words are looked at.
 CONTEXT_CHARS = 60
-#: A word discloses an entity if it stands beside it in so many different contexts, in so large a share of all contexts
-#: that the word has, and so many bits more often than the entity's share of all contexts predicts.
+#: A word discloses an entity if it stands beside it in so many different contexts, in so large a share of all texts
+#: that hold the word, and so many bits more often than the entity's share of all texts predicts.
 LEAST_CONTEXTS, LEAST_SHARE, LEAST_BITS = 3, 0.5, 5.0
+#: Tables of up to so many rows are sent to every executor, so that the texts joined with them stay where they are.
+SENT_ROWS = 200_000
 
 
 def digits(value: Column) -> Column:
@@ -67,59 +71,72 @@ def _nearby(text: Column, start: Column, length: Column) -> Column:
     first = F.greatest(start, F.lit(0))
     piece = F.substring(text, first + 1, length + F.least(start, F.lit(0)))
     last = first + F.length(piece)
-    blank = lambda at: F.substring(text, at, 1).rlike(r"^[\x20\x09-\x0D]?$")
+    blank = lambda at: ~F.substring(text, at, 1).rlike(f"[{LETTER}]")
     whole = lambda word: ((word["start"] > 0) | (first == 0) | blank(first)) & (
         (first + word["end"] < last) | blank(last + 1))
     return F.transform(F.filter(spans.matches(piece, WORD), whole), lambda word: F.struct(
         (first + word["start"]).alias("start"), (first + word["end"]).alias("end"), F.lower(word["value"]).alias("term")))
 
 
-def contexts(found: DataFrame) -> DataFrame:
-    """One row for each word beside a mention: key, entity, context (a hash of the words around it), term, start, end."""
-    mention = found.where(F.size("known") > 0).select("key", "text", F.explode("known").alias("m"), "known")
+def mentions(found: DataFrame) -> DataFrame:
+    """One row for each address or number in a text: copy, entity, context (a hash of the words around it), terms."""
+    mention = found.where(F.size("known") > 0).select("copy", "text", F.explode("known").alias("m"), "known")
     text, width = F.col("text"), F.lit(CONTEXT_CHARS)
     words = F.concat(_nearby(text, F.col("m.start") - width, width), _nearby(text, F.col("m.end"), width))
-    apart = F.filter(words, lambda w: ~spans.overlaps(w, F.col("known")) & w["term"].rlike(r"\p{L}{2}"))
+    apart = F.filter("words", lambda w: ~spans.overlaps(w, F.col("known")) & w["term"].rlike(r"\p{L}{2}"))
     entity = F.xxhash64("m.kind", F.substring(text, F.col("m.start") + 1, F.col("m.end") - F.col("m.start")))
-    beside = mention.select("key", entity.alias("entity"), words["term"].alias("around"), apart.alias("words"))
-    return (beside.select("key", "entity", F.xxhash64("around").alias("context"), F.explode("words").alias("w"))
-            .select("key", "entity", "context", "w.*"))
+    return mention.select("copy", "known", entity.alias("entity"), words.alias("words")).select(
+        "copy", "entity", F.xxhash64("words.term").alias("context"), F.array_distinct(apart["term"]).alias("terms"))
 
 
-def disclosing(beside: DataFrame) -> DataFrame:
-    """Pairs (term, entity) above the disclosure thresholds.
+def _sent(rows: DataFrame) -> DataFrame:
+    """The rows, computed once, with the hint to send them to every executor if they are few."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
 
-    Copies of a text repeat its contexts, so contexts are counted once each: a
-    word of a copied text does not look like a word that keeps coming back.
+
+def uses(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Which text (copy) holds which of the terms, anywhere in it; one row for each pair, copies of a text count once."""
+    words = texts.select("copy", F.explode(F.array_distinct(F.split("text", BETWEEN))).alias("word"))
+    return words.select("copy", F.lower("word").alias("term")).join(terms, "term", "left_semi").distinct()
+
+
+def disclosing(texts: DataFrame, beside: DataFrame) -> DataFrame:
+    """Terms above the disclosure thresholds for any entity.
+
+    Everything is counted in different texts, over all of them: a word that is
+    common elsewhere does not disclose what it happens to stand beside.
+    Contexts are counted once each, so a word of a passage that is copied into
+    many texts does not look like a word that keeps coming back.
     """
-    seen = beside.select("term", "entity", "context").distinct()
-    pairs = seen.groupBy("term", "entity").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= LEAST_CONTEXTS)
-    terms = seen.groupBy("term").agg(F.count_distinct("context").alias("of_term")).where(F.col("of_term") >= LEAST_CONTEXTS)
-    entities = seen.groupBy("entity").agg(F.count_distinct("context").alias("of_entity"))
-    total = seen.agg(F.count_distinct("context")).first()[0]
+    pairs = (beside.select("copy", "entity", "context", F.explode("terms").alias("term")).groupBy("term", "entity")
+             .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("copy").alias("together"))
+             .where(F.col("contexts") >= LEAST_CONTEXTS).checkpoint())
+    of_term = uses(texts, _sent(pairs.select("term").distinct())).groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
+    of_entity = beside.groupBy("entity").agg(F.count_distinct("copy").alias("of_entity"))
+    total = texts.agg(F.count_distinct("copy")).first()[0]
     share = F.col("together") / F.col("of_term")
-    return (pairs.join(terms, "term").join(entities, "entity")
+    return (pairs.join(of_term, "term").join(of_entity, "entity")
             .where((share >= LEAST_SHARE) & (F.log2(share * total / F.col("of_entity")) >= LEAST_BITS))
-            .select("term", "entity"))
+            .select("term").distinct())
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data in each document: doc_id, known and private.
 
     ``known`` are the spans of addresses and numbers, by kind and start;
-    ``private`` adds, as kind ``term``, the words beside them that disclose
-    them.  A null text has none; repeated rows stay repeated.
-
-    The spans are found once and written to the checkpoint folder: they are
-    needed for the co-occurrence counts and again for the result.
+    ``private`` adds, as kind ``term``, the words that disclose one of them,
+    wherever they stand, also in documents without any address or number.  A
+    null text has none; repeated rows stay repeated.
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    base = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), text.alias("text"), known(text).alias("known")) \
-        .withColumn("text", F.when(F.size("known") > 0, F.col("text"))).checkpoint()
-    beside = contexts(base.dropDuplicates(["key"]))
-    terms = (beside.join(disclosing(beside), ["term", "entity"], "left_semi")
-             .select("key", F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit("term").alias("kind")).alias("span"))
-             .groupBy("key").agg(F.array_sort(F.collect_set("span")).alias("terms")))
-    return base.join(terms, "key", "left").select(
-        "doc_id", "known", F.concat("known", F.coalesce("terms", spans.none())).alias("private"))
+    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("copy"))
+    found = texts.withColumn("known", known(F.col("text")))
+    terms = _sent(disclosing(texts, mentions(found).checkpoint()))
+    held = _sent(uses(texts, terms).groupBy("copy").agg(F.collect_list("term").alias("terms")))
+    words = F.transform(spans.matches(F.col("text"), WORD, holds=lambda word: F.array_contains("terms", F.lower(word))), lambda w: F.struct(
+        w["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), w["end"].alias("end"), F.lit("term").alias("kind")))
+    apart = F.filter(F.when(F.col("terms").isNotNull(), words).otherwise(spans.none()), lambda word: ~F.exists(
+        "known", lambda span: (span["start"] <= word["start"]) & (word["end"] <= span["end"])))
+    return found.join(held, "copy", "left").select("doc_id", "known", F.concat("known", apart).alias("private"))

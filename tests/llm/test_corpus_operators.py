@@ -178,6 +178,19 @@ def test_personal_data_and_words_that_disclose_it(spark, texts):
     assert rows[len(texts) + 7].private == rows[len(texts) + 7].known and rows[1].private == ""
 
 
+def test_words_disclose_by_all_their_uses_and_are_marked_everywhere(spark):
+    filler = [" ".join(words(30, 100 + i, 10**6)).translate(str.maketrans("0123456789", "abcdefghij")) for i in range(700)]
+    letters = [f"{filler[i]} Zaphod ordinary me@x.example.org {filler[i + 50]}" for i in range(5)]
+    elsewhere = [f"{filler[100 + i]} ordinary {filler[300 + i]}" for i in range(300)]
+    far = [f"{filler[690]} said ZAPHOD, twice", f"me@x.example.org {filler[691]} zaphod"]
+    rows = {r.doc_id: r.private for r in pii.find_personal_data(corpus(spark, [*letters, *elsewhere, *far, *[far[0]] * 20])).select(
+        "doc_id", spans.written(F.col("private")).alias("private")).collect()}
+    start, first, last = len(filler[0]) + 1, len(filler[690]) + 6, len(filler[691]) + 18
+    assert rows[0] == f"email:{start + 16}:{start + 32},term:{start}:{start + 6}"
+    assert all(rows[i] == "" for i in range(5, 305))
+    assert rows[305] == rows[307] == f"term:{first}:{first + 6}" and rows[306] == f"email:0:16,term:{last}:{last + 6}"
+
+
 def test_language_model_counts_and_probabilities(spark, texts):
     docs = corpus(spark, texts).select("doc_id", "text", (F.coalesce("doc_id", F.lit(1)) % 4 == 2).alias("held_out"))
     rows = suffix_tree.score(docs, block_chars=400).collect()
