@@ -2,9 +2,9 @@
 
 Addresses and numbers have known forms.  What stands around them can reveal
 them as well: a name that the corpus shows beside one address only tells it to
-whoever reads the name.  Co-occurrence over the whole corpus measures this in
-bits, and words above the disclosure thresholds count as personal data wherever
-they stand.  Everything runs as column expressions and joins.
+whoever reads the name.  Co-occurrence over the whole corpus measures how
+surely a word tells the data beside it, and words above the disclosure
+thresholds count as personal data wherever they stand.  Everything runs as column expressions and joins.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ WORD, BETWEEN = rf"[{LETTER}]++", rf"[^{LETTER}]++"
 #: Characters on either side of a mention in which words are looked at.
 CONTEXT_CHARS = 60
 #: A word discloses an entity if it stands beside it in so many different contexts, in so large a share of all texts
-#: that hold the word, and so many bits more often than the entity's share of all texts predicts.
-LEAST_CONTEXTS, LEAST_SHARE, LEAST_BITS = 3, 0.5, 5.0
+#: that hold the word, and if both meet more often than by chance.  The log-likelihood ratio of the two being dependent
+#: exceeds this value by chance once in a thousand times, however frequent the entity is.
+LEAST_CONTEXTS, LEAST_SHARE, LEAST_RATIO = 3, 0.5, 10.83
 #: Tables of up to so many rows are sent to every executor, so that the texts joined with them stay where they are.
 SENT_ROWS = 200_000
 
@@ -101,6 +102,17 @@ def uses(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return words.select("copy", F.lower("word").alias("term")).join(terms, "term", "left_semi").distinct()
 
 
+def dependence(together: Column, of_term: Column, of_entity: Column, total: Column) -> Column:
+    """Log-likelihood ratio (G) of a term and an entity that meet in ``together`` of ``total`` texts; 0 if that is no more than by chance."""
+    def weight(n: Column) -> Column:
+        return F.when(n > 0, n * F.ln(n)).otherwise(0.0)
+
+    cells = (together, of_term - together, of_entity - together, total - of_term - of_entity + together)
+    sides = (of_term, total - of_term, of_entity, total - of_entity)
+    ratio = 2 * (sum(map(weight, cells), weight(total)) - sum(map(weight, sides), F.lit(0.0)))
+    return F.when(together / of_term > of_entity / total, ratio).otherwise(0.0)
+
+
 def disclosing(texts: DataFrame, beside: DataFrame) -> DataFrame:
     """Terms above the disclosure thresholds for any entity.
 
@@ -115,9 +127,9 @@ def disclosing(texts: DataFrame, beside: DataFrame) -> DataFrame:
     of_term = uses(texts, _sent(pairs.select("term").distinct())).groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
     of_entity = beside.groupBy("entity").agg(F.count_distinct("copy").alias("of_entity"))
     total = texts.agg(F.count_distinct("copy")).first()[0]
-    share = F.col("together") / F.col("of_term")
+    ratio = dependence(F.col("together"), F.col("of_term"), F.col("of_entity"), F.lit(total))
     return (pairs.join(of_term, "term").join(of_entity, "entity")
-            .where((share >= LEAST_SHARE) & (F.log2(share * total / F.col("of_entity")) >= LEAST_BITS))
+            .where((F.col("together") / F.col("of_term") >= LEAST_SHARE) & (ratio >= LEAST_RATIO))
             .select("term").distinct())
 
 

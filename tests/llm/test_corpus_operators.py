@@ -191,6 +191,14 @@ def test_words_disclose_by_all_their_uses_and_are_marked_everywhere(spark):
     assert rows[305] == rows[307] == f"term:{first}:{first + 6}" and rows[306] == f"email:0:16,term:{last}:{last + 6}"
 
 
+def test_names_disclose_a_frequent_address(spark):
+    filler = [" ".join(words(30, 100 + i, 10**6)).translate(str.maketrans("0123456789", "abcdefghij")) for i in range(60)]
+    name = lambda i: "Zaphod" if i < 10 else "Trillian" if i < 12 else "nobody"
+    texts = [f"{text} {name(i)} {'hot@x.example.org' if i < 20 else 'none'}" for i, text in enumerate(filler)]
+    rows = {r.doc_id: r.private for r in pii.find_personal_data(corpus(spark, texts)).select("doc_id", F.col("private.kind").alias("private")).collect()}
+    assert all(rows[i] == (["email", "term"] if i < 10 else ["email"] if i < 20 else []) for i in range(60))
+
+
 def test_language_model_counts_and_probabilities(spark, texts):
     docs = corpus(spark, texts).select("doc_id", "text", (F.coalesce("doc_id", F.lit(1)) % 4 == 2).alias("held_out"))
     rows = suffix_tree.score(docs, block_chars=400).collect()
