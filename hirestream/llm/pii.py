@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from . import spans
+from . import secrets, spans
 
 KINDS = ("email", "ip", "card", "phone")
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -96,10 +96,21 @@ def _sent(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
 
 
-def uses(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Which text (copy) holds which of the terms, anywhere in it; one row for each pair, copies of a text count once."""
-    words = texts.select("copy", F.explode(F.array_distinct(F.split("text", BETWEEN))).alias("word"))
-    return words.select("copy", F.lower("word").alias("term")).join(terms, "term", "left_semi").distinct()
+def vocabulary(text: Column) -> Column:
+    """The different words of a text in lower case."""
+    return F.array_distinct(F.transform(F.array_distinct(F.split(text, BETWEEN)), F.lower))
+
+
+def frequencies(texts: DataFrame) -> DataFrame:
+    """Number of different texts (of_term) that hold each term.
+
+    Each of n copies of a text counts as 1/n.  So rows are added up where they
+    are read, and only one for each term leaves a task.
+    """
+    repeated = _sent(texts.groupBy("copy").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
+    words = texts.join(repeated, "copy", "left").select(
+        (1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode(vocabulary(F.col("text"))).alias("term"))
+    return words.groupBy("term").agg(F.round(F.sum("part")).cast("long").alias("of_term"))
 
 
 def dependence(together: Column, of_term: Column, of_entity: Column, total: Column) -> Column:
@@ -124,17 +135,16 @@ def disclosing(texts: DataFrame, beside: DataFrame) -> DataFrame:
     pairs = (beside.select("copy", "entity", "context", F.explode("terms").alias("term")).groupBy("term", "entity")
              .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("copy").alias("together"))
              .where(F.col("contexts") >= LEAST_CONTEXTS).checkpoint())
-    of_term = uses(texts, _sent(pairs.select("term").distinct())).groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
     of_entity = beside.groupBy("entity").agg(F.count_distinct("copy").alias("of_entity"))
     total = texts.agg(F.count_distinct("copy")).first()[0]
     ratio = dependence(F.col("together"), F.col("of_term"), F.col("of_entity"), F.lit(total))
-    return (pairs.join(of_term, "term").join(of_entity, "entity")
+    return (pairs.join(frequencies(texts), "term").join(of_entity, "entity")
             .where((F.col("together") / F.col("of_term") >= LEAST_SHARE) & (ratio >= LEAST_RATIO))
             .select("term").distinct())
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Personal data in each document: doc_id, known and private.
+    """Personal data in each document: doc_id, doc (the whole input row), known and private.
 
     ``known`` are the spans of addresses and numbers, by kind and start;
     ``private`` adds, as kind ``term``, the words that disclose one of them,
@@ -143,12 +153,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("copy"))
+    texts = docs.select("doc_id", F.struct("*").alias("doc"), text.alias("text"), F.xxhash64(text).alias("copy"))
     found = texts.withColumn("known", known(F.col("text")))
     terms = _sent(disclosing(texts, mentions(found).checkpoint()))
-    held = _sent(uses(texts, terms).groupBy("copy").agg(F.collect_list("term").alias("terms")))
+    held = _sent(texts.select("copy", F.explode(vocabulary(F.col("text"))).alias("term")).join(terms, "term", "left_semi")
+                 .groupBy("copy").agg(F.collect_set("term").alias("terms")))
     words = F.transform(spans.matches(F.col("text"), WORD, holds=lambda word: F.array_contains("terms", F.lower(word))), lambda w: F.struct(
         w["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), w["end"].alias("end"), F.lit("term").alias("kind")))
     apart = F.filter(F.when(F.col("terms").isNotNull(), words).otherwise(spans.none()), lambda word: ~F.exists(
         "known", lambda span: (span["start"] <= word["start"]) & (word["end"] <= span["end"])))
-    return found.join(held, "copy", "left").select("doc_id", "known", F.concat("known", apart).alias("private"))
+    return found.join(held, "copy", "left").select("doc_id", "doc", "known", F.concat("known", apart).alias("private"))
+
+
+def sanitize(found: DataFrame) -> DataFrame:
+    """The documents of ``find_personal_data`` with all personal data generalised.
+
+    Addresses and numbers become their kind in brackets, and words that
+    disclose them ``[term]``; n_chars, if there is one, is brought up to date.
+    """
+    return secrets.redact(found.select("doc", F.array_sort("private").alias("secrets")))

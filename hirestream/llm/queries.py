@@ -71,11 +71,12 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Personal data in every document: counts of the known forms, and all spans with the words that disclose them."""
-    found = pii.find_personal_data(documents(spark, root))
-    return found.select("doc_id", *[spans.count(F.col("known"), kind).alias(f"n_{kind}") for kind in pii.KINDS],
+    """Personal data in every document: counts of the known forms, all spans with the words that disclose them, and the text without them."""
+    found = pii.find_personal_data(documents(spark, root).select("doc_id", "text"))
+    clean = pii.sanitize(found.select(F.struct("doc.*", "known", "private").alias("doc"), "private"))
+    return clean.select("doc_id", *[spans.count(F.col("known"), kind).alias(f"n_{kind}") for kind in pii.KINDS],
                         F.sha2(spans.written(F.col("known")), 256).alias("base_sha256"),
-                        spans.written(F.col("private")).alias("spans"))
+                        spans.written(F.col("private")).alias("spans"), F.sha2("text", 256).alias("clean_sha256"))
 
 
 def tokenized_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

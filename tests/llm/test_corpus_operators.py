@@ -191,6 +191,17 @@ def test_words_disclose_by_all_their_uses_and_are_marked_everywhere(spark):
     assert rows[305] == rows[307] == f"term:{first}:{first + 6}" and rows[306] == f"email:0:16,term:{last}:{last + 6}"
 
 
+def test_sanitized_texts_hold_no_personal_data(spark):
+    filler = [" ".join(words(30, 100 + i, 10**6)).translate(str.maketrans("0123456789", "abcdefghij")) for i in range(60)]
+    texts = [f"{text} Zaphod, me@x.example.org +1 (555) 010-9999!" if i < 5 else text for i, text in enumerate(filler)]
+    docs = corpus(spark, [*texts, "é ask ZAPHOD"]).withColumn("n_chars", F.length("text").cast("long"))
+    clean = pii.sanitize(pii.find_personal_data(docs))
+    assert clean.columns == docs.columns
+    rows = {r.doc_id: r for r in clean.collect()}
+    assert all(rows[i].text == (f"{text} [term], [email] [phone]!" if i < 5 else text) for i, text in enumerate(filler))
+    assert rows[60].text == "é ask [term]" and rows[60].n_chars == 12 and rows[None].text is None
+
+
 def test_names_disclose_a_frequent_address(spark):
     filler = [" ".join(words(30, 100 + i, 10**6)).translate(str.maketrans("0123456789", "abcdefghij")) for i in range(60)]
     name = lambda i: "Zaphod" if i < 10 else "Trillian" if i < 12 else "nobody"
