@@ -21,7 +21,7 @@ from hirestream.session import shared_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents by expected severity; the model learns from the labelled documents."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    severity = toxicity.grader(spark, toxicity.fit(toxicity.sample(docs, labels)))
+    severity = toxicity.grader(spark, toxicity.fit(*toxicity.sample(docs, labels)))
     return docs.where(severity("text") < toxicity.REJECT)
 
 

@@ -64,7 +64,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Expected severity (0 harmless, 1 toxic, 2 strongly toxic) of every document, its grade, and whether it is rejected."""
     docs = documents(spark, root)
-    grade = toxicity.grader(spark, toxicity.fit(toxicity.sample(docs, spark.read.parquet(f"{root}/labels.parquet"))))
+    grade = toxicity.grader(spark, toxicity.fit(*toxicity.sample(docs, spark.read.parquet(f"{root}/labels.parquet"))))
     return docs.select("doc_id", grade("text").alias("severity")).select(
         "doc_id", "severity", F.round("severity").cast("int").alias("grade"),
         (F.col("severity") >= toxicity.REJECT).alias("toxic"))

@@ -55,9 +55,13 @@ class Model:
         return float(sigmoid(place - self.thresholds).sum())
 
 
-def fit(samples: list[tuple[bool, bytes]]) -> Model:
+def fit(samples: list[tuple[bool, bytes]], stands_for: dict[bool, float] | None = None) -> Model:
     """Fit a model on pairs (toxic, text).
 
+    ``stands_for`` says how many labelled documents a sample of either kind
+    stands for, one without it.  Samples weigh as much, so that a severity means
+    the same whatever part of the documents was sampled.
+
     Features are ranked by how many more toxic documents have them than by chance.
     Labels only say whether a text is toxic, so toxic documents are graded by
     how many of the telling features they hold: the upper half gets grade 2.
@@ -79,6 +83,9 @@ def fit(samples: list[tuple[bool, bytes]]) -> Model:
     strong = sizes > (np.median(sizes[toxic]))
     grade = toxic.astype(int) + (toxic & strong)
 
+    weight = np.where(toxic, *((stands_for or {}).get(kind, 1.0) for kind in (True, False)))
+    weight /= weight.sum()
+
     # gradient steps on the likelihood of the grades; pairs (document, feature) in two flat arrays
     flat = np.concatenate([np.empty(0, np.int64), *rows])
     owner = np.repeat(np.arange(len(rows)), sizes)
@@ -91,8 +98,8 @@ def fit(samples: list[tuple[bool, bytes]]) -> Model:
             grade < 2, above[np.arange(len(rows)), np.minimum(grade, 1)], 0)
         chance = np.maximum(below - over, 1e-9)
         slope = above * (1 - above)
-        lower = np.where(grade > 0, slope[np.arange(len(rows)), grade - 1], 0) / chance / len(rows)
-        upper = np.where(grade < 2, slope[np.arange(len(rows)), np.minimum(grade, 1)], 0) / chance / len(rows)
+        lower = np.where(grade > 0, slope[np.arange(len(rows)), grade - 1], 0) / chance * weight
+        upper = np.where(grade < 2, slope[np.arange(len(rows)), np.minimum(grade, 1)], 0) / chance * weight
         steps = [np.bincount(flat, (upper - lower)[owner], len(chosen)) + PENALTY * weights,
                  np.array([lower[grade == k + 1].sum() - upper[grade == k].sum() for k in range(2)])]
         for values, step, square in zip((weights, thresholds), steps, squares):
@@ -102,8 +109,11 @@ def fit(samples: list[tuple[bool, bytes]]) -> Model:
     return Model({f: float(w) for f, w in zip(chosen, weights) if w}, thresholds)
 
 
-def sample(docs: DataFrame, labels: DataFrame, per_kind: int = SAMPLE) -> list[tuple[bool, bytes]]:
-    """About ``per_kind`` labelled texts of each kind, chosen by a hash of their ids; rows without id, text or label are left out."""
+def sample(docs: DataFrame, labels: DataFrame, per_kind: int = SAMPLE) -> tuple[list[tuple[bool, bytes]], dict[bool, float]]:
+    """About ``per_kind`` labelled texts of each kind, and how many labelled documents one of either kind stands for.
+
+    They are chosen by a hash of their ids; rows without id, text or label are left out.
+    """
     usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct()
     counts = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
@@ -112,7 +122,8 @@ def sample(docs: DataFrame, labels: DataFrame, per_kind: int = SAMPLE) -> list[t
         share = F.when(F.col("toxic") == kind, per_kind / n).otherwise(share)
     chosen = F.broadcast(usable.where(place < share))  # about 2 * per_kind ids
     rows = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(chosen, "doc_id").select("toxic", "text").distinct()
-    return sorted((bool(row["toxic"]), row["text"].encode()) for row in rows.toLocalIterator())
+    return (sorted((bool(row["toxic"]), row["text"].encode()) for row in rows.toLocalIterator()),
+            {bool(kind): max(1.0, n / per_kind) for kind, n in counts.items()})
 
 
 def grader(spark: SparkSession, model: Model) -> Callable[[Column], Column]:

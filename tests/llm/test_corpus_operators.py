@@ -244,3 +244,14 @@ def test_toxic_texts_get_higher_grades():
     model = toxicity.fit([(i % 4 == 0, make(0 if i % 4 else 1 + i % 8)) for i in range(400)])
     assert max(model.severity(make(0)) for _ in range(50)) < toxicity.REJECT < min(model.severity(make(2)) for _ in range(50))
     assert toxicity.fit([]).severity(b"any") < 1e-9
+
+
+def test_severity_does_not_depend_on_the_sampled_share(spark):
+    rng = random.Random(4)
+    make = lambda bad: " ".join(words(30, rng.random(), 500) + ["awful"] * (rng.random() < (0.7 if bad else 0.1)))
+    rows = [(i, make(i % 10 == 0), int(i % 10 == 0)) for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    whole, part = (toxicity.sample(table.drop("toxic"), table.drop("text"), n) for n in (4000, 400))
+    assert whole[1] == {True: 1, False: 1} and part[1] == {True: 1, False: 9} and len(part[0]) < 1000 < len(whole[0])
+    for text in (b"w1 w2 awful", b"w1 w2"):
+        assert toxicity.fit(*part).severity(text) == pytest.approx(toxicity.fit(*whole).severity(text), abs=0.1)
