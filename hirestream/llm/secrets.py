@@ -78,16 +78,19 @@ def find_secrets(docs: DataFrame, model: list[float], least_ratio: float = LEAST
 
     Both are arrays of spans in rising order.  ``known`` has those of FORMS;
     ``secrets`` adds, as kind ``random``, strings that the model takes for
-    random and that overlap no known one.  A null text has none.
+    random and that known ones do not cover completely; spans may overlap.  A null text has none.
     """
     text = F.coalesce("text", F.lit(""))
     known = F.array_sort(F.concat(*[
         spans.spans(text, kind, rank, pattern, lambda value, least=least: F.length(value) >= least, hint, group)
         for rank, (kind, pattern, group, least, hint) in enumerate(FORMS)]))
+    # how far known spans, in rising order, cover a span without a gap
+    covered = lambda span: F.aggregate("known", span["start"], lambda at, other: F.when(
+        other["start"] <= at, F.greatest(at, other["end"])).otherwise(at)) >= span["end"]
     found = docs.select(F.struct("*").alias("doc"), known.alias("known"), spans.spans(
         text, "random", len(FORMS), CANDIDATE, lambda value: ratio(value, model) >= least_ratio, CANDIDATE).alias("random"))
     return found.select("doc", "known", F.array_sort(F.concat("known", F.filter(
-        "random", lambda span: ~spans.overlaps(span, F.col("known"))))).alias("secrets"))
+        "random", lambda span: ~covered(span)))).alias("secrets"))
 
 
 def redact(found: DataFrame) -> DataFrame:

@@ -255,3 +255,13 @@ def test_severity_does_not_depend_on_the_sampled_share(spark):
     assert whole[1] == {True: 1, False: 1} and part[1] == {True: 1, False: 9} and len(part[0]) < 1000 < len(whole[0])
     for text in (b"w1 w2 awful", b"w1 w2"):
         assert toxicity.fit(*part).severity(text) == pytest.approx(toxicity.fit(*whole).severity(text), abs=0.1)
+
+
+def test_keys_with_a_known_part_are_redacted_whole(spark):
+    # both keys are made up for the test
+    key, digits = "Zk3QxV9tLw7RbJ2mXqP8" + "0123456789abcdef" + "HgT5yNc4KzW6vD1s", "0123456789abcdef01234567"
+    ordinary = [f"{i} some ordinary words about nothing in particular, with the names of others" for i in range(100)]
+    model = secrets.train(secrets.labelled_samples(corpus(spark, ordinary)))
+    found = secrets.find_secrets(corpus(spark, [f"key {key} end", f"key {digits} end"]), model, least_ratio=0.0)
+    rows = {r.doc_id: r.text for r in secrets.redact(found).collect()}
+    assert rows[0] == "key [random] end" and rows[1] == "key [hex] end"
