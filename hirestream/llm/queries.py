@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, language, pii, quality, secrets, simhash, spans, substrings, suffix_tree, toxicity
+from ..session import shared_dir
+from . import bpe, decontaminate, jaccard, language, periodic, pii, quality, secrets, simhash, spans, substrings, suffix_tree, toxicity, vector_codes
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -107,3 +108,32 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc.doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         digest(F.col("found.items"), ",").alias("items_sha256"), "found.contaminated")
+
+
+def documents_with_near_equal_wording(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct word triples of every document, and the group of documents that share nearly all of them."""
+    return jaccard.near_equal_sets(documents(spark, root).select("doc_id", "text"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Code of every vector, how far it is from what the code stands for, and that error summed over its label."""
+    shared_dir(spark)
+    coded, codebooks = vector_codes.compress(spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding", "label"))
+    coded = coded.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error").checkpoint()
+    total = F.least(F.sum(F.col("error").cast("decimal(38, 0)")), F.lit(vector_codes.LARGEST)).cast("long")
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(total.alias("label_error"))
+    entries = ",".join(str(x) for codebook in codebooks for entry in codebook.tolist() for x in entry)
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(entries).cast("binary"), 256).alias("codebooks_sha256"))
+
+
+def looping_documents(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document (number, the longest one, digest of all), and its text with one period left of each."""
+    found = docs.select("doc_id", periodic.repeats()("text").alias("found"))
+    longest = F.array_min(F.transform("found.runs", lambda run: F.struct((-run["length"]).alias("less"), run["start"], run["period"])))
+    lines = F.transform("found.runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("found.runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("found.collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "longest.start", (-F.col("longest.less")).alias("length"), "longest.period",
+        F.floor(-1000 * F.col("longest.less") / F.col("longest.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
