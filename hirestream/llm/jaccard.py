@@ -30,6 +30,7 @@ GROUP_BYTES = 64_000_000
 #: Depths at which the tree branches; below the last one, every further multiple of it.
 DEPTHS = (8, 16, 32, 64, 128, 256, 512)
 NO_ID = (1 << 63) - 1
+UNCOUNTED = 1 << 62
 
 
 def shingle_set(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -38,6 +39,15 @@ def shingle_set(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> np.nd
     return np.unique(window_hashes(words, min(shingle_words, len(words)))) if len(words) else np.empty(0, np.uint64)
 
 
+def counted(members: np.ndarray) -> np.ndarray:
+    """The n-grams whose uses are counted: those with an even hash, in every set.
+
+    That is half the exchange.  The others come last in the global order, so
+    only in sets of a few n-grams do they stand near the beginning.
+    """
+    return members[members % 2 == 0]
+
+
 @dataclass
 class Level:
     """The tree between two depths: one node for each different beginning."""
@@ -124,14 +134,15 @@ def near_equal_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         return [shingle_set(text, shingle_words) for chunk in documents["text"].chunks for text in utf8(chunk)]
 
     def keys_of(documents: pa.Table):
-        return np.unique(np.concatenate([np.empty(0, np.uint64), *sets_of(documents)]), return_counts=True)
+        return np.unique(np.concatenate([np.empty(0, np.uint64), *map(counted, sets_of(documents))]), return_counts=True)
 
     def finish(documents: pa.Table, totals: np.ndarray, _: np.ndarray) -> pa.Table:
         sets = sets_of(documents)
-        keys = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]))
+        keys = np.unique(np.concatenate([np.empty(0, np.uint64), *map(counted, sets)]))
         hashed, starts, ordered = [], [], []
         for members in sets:
-            uses = totals[np.searchsorted(keys, members)]
+            uses = np.full(len(members), UNCOUNTED, np.uint64)
+            uses[members % 2 == 0] = totals[np.searchsorted(keys, counted(members))]
             order = np.lexsort((members, uses))
             start = order[:len(members) - -(-percent * len(members) // 100) + 1]
             shared = members[start[uses[start] > 1]]

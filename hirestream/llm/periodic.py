@@ -31,7 +31,7 @@ LARGEST_TRANSFORM = 4096
 #: Transforms up to this size are one matrix product.
 DIRECT = 64
 #: Numbers that are transformed, and words that are searched, at a time.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 
 def modulo(x: np.ndarray) -> np.ndarray:
