@@ -26,7 +26,7 @@ from .words import LOWER, hashes, utf8, window_hashes
 SHINGLE_WORDS = 3
 PERCENT = 90
 #: Bytes of sets that one task joins; larger groups are cut into parts that meet in pairs.
-GROUP_BYTES = 64_000_000
+GROUP_BYTES = 8_000_000
 #: Depths at which the tree branches; below the last one, every further multiple of it.
 DEPTHS = (8, 16, 32, 64, 128, 256, 512)
 NO_ID = (1 << 63) - 1
@@ -97,17 +97,20 @@ def similar(levels: list[Level], inside: np.ndarray, size: int, percent: int) ->
     return alive
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of ids that join all similar sets of a group, without listing every pair."""
+def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int, stored: np.ndarray, walking: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of ids that join all similar sets, one ``stored`` and one ``walking``, without listing every pair.
+
+    The last two arguments number the sets that the tree holds and those that walk down it.
+    """
     tokens, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     numbered = np.split(numbers.astype(np.int32), np.cumsum([len(s) for s in sets])[:-1])
-    levels, ends = tree(numbered)
+    levels, ends = tree([numbered[i] for i in stored])
     label, links = np.arange(len(sets)), []
     inside = np.zeros(len(tokens) + 1, bool)  # the last one stands for -1
-    for i, members in enumerate(numbered):
-        inside[members] = True
-        near = np.flatnonzero(similar(levels, inside, len(members), percent)[ends])
-        inside[members] = False
+    for i in walking:
+        inside[numbered[i]] = True
+        near = stored[similar(levels, inside, len(numbered[i]), percent)[ends]]
+        inside[numbered[i]] = False
         joined, first = np.unique(label[near], return_index=True)
         links += [(int(ids[i]), int(ids[j])) for j, other in zip(near[first], joined) if other != label[i]]
         label[np.isin(label, joined)] = label[i]
@@ -124,7 +127,7 @@ def near_equal_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     if no linked document has an id).  A text that is null or has no word has
     an empty set and is linked with nothing.  Repeated rows stay repeated.
 
-    Equal sets count as one from the start, so copies cost no comparisons.  A
+    Equal sets, told by 64-bit hashes, count as one, so copies cost no comparisons.  A
     group of more than ``group_bytes`` is cut into parts, and every two parts
     are joined in a task of their own: no task grows, and no link is lost.
     """
@@ -156,38 +159,40 @@ def near_equal_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     blocks, n = in_blocks(docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text"), block_chars)
     found = with_totals(blocks, n, keys_of, finish, "doc_id long, n_shingles long, set_hash long, starts array<long>, "
                                                     "ordered binary").checkpoint()
-    first = found.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("id")).checkpoint()
-    links = join_groups(found.where("ordered is not null"), first, percent, group_bytes).checkpoint()
+    first = found.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("id"))
+    links = join_groups(found.where("ordered is not null"), percent, group_bytes).checkpoint()
     groups = first.join(connected(links).withColumnRenamed("node", "id"), "id", "left").select(
-        "set_hash", "n_shingles", F.coalesce("label", "id").alias("component_id"))
-    return found.join(groups, ["set_hash", "n_shingles"], "left").select(
+        "set_hash", F.coalesce("label", "id").alias("component_id"))
+    return found.join(groups, "set_hash", "left").select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
         F.nullif(F.coalesce("component_id", "doc_id"), F.lit(NO_ID)).alias("component_id"))
 
 
-def join_groups(found: DataFrame, first: DataFrame, percent: int, group_bytes: int) -> DataFrame:
+def join_groups(found: DataFrame, percent: int, group_bytes: int) -> DataFrame:
     """Links (src, dst) between the first documents of similar sets.
 
-    All sets with an n-gram in common at their beginnings go to the group of the
-    smallest document among them.  Near copies share most of their rare n-grams,
-    so a set goes to few groups, however many n-grams it has.
+    All sets with an n-gram in common at their beginnings go to one group, named
+    by the smallest hash among them.  Near copies share most of their rare
+    n-grams, so a set goes to few groups, however many n-grams it has.
     """
-    sets = found.groupBy("set_hash", "n_shingles").agg(F.first("ordered").alias("ordered"), F.first("starts").alias("starts"))
-    sets = sets.join(first, ["set_hash", "n_shingles"]).select("id", "starts", "ordered").checkpoint()
-    uses = sets.select("id", F.explode("starts").alias("start"))
-    leaders = uses.groupBy("start").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    members = uses.join(leaders, "start").select("leader", "id").distinct().join(sets.select("id", "ordered"), "id")
-    parts = members.groupBy("leader").agg(F.ceil(F.sum(F.length("ordered")) / group_bytes).alias("parts"))
-    own = F.pmod(F.xxhash64("id"), F.col("parts"))
+    uses = found.select("set_hash", F.explode("starts").alias("start")).distinct()
+    leaders = uses.groupBy("start").agg(F.min("set_hash").alias("leader"), F.max("set_hash").alias("last")).where("leader < last")
+    members = uses.join(leaders, "start").select("leader", "set_hash").distinct().checkpoint()
+    sets = (found.join(members.select("set_hash").distinct(), "set_hash", "left_semi")
+            .groupBy("set_hash").agg(F.min("doc_id").alias("id"), F.first("ordered").alias("ordered")))
+    sizes = members.join(found.groupBy("set_hash").agg(F.first("n_shingles").alias("size")), "set_hash")
+    parts = sizes.groupBy("leader").agg(F.ceil(F.sum("size") * 8 / group_bytes).alias("parts"))
+    own = F.pmod(F.xxhash64("set_hash"), F.col("parts"))
     dealt = members.join(parts, "leader").select(
-        "leader", "id", "ordered", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+        "leader", "set_hash", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
 
     def link(group: pa.Table) -> pa.Table:
-        ids = np.concatenate([chunk.to_numpy() for chunk in group["id"].chunks])
+        ids, own, other = (group[name].to_numpy() for name in ("id", "own", "other"))
         sets = [np.frombuffer(members.as_py(), np.uint64) for members in group["ordered"]]
-        links = spanning_links(ids, sets, percent)
+        stored, walking = np.flatnonzero(own >= other), np.flatnonzero(own <= other)  # all, where a part meets itself
+        links = spanning_links(ids, sets, percent, stored, walking) if len(stored) and len(walking) else []
         return pa.table({"src": pa.array([min(pair) for pair in links], pa.int64()),
                          "dst": pa.array([max(pair) for pair in links], pa.int64())})
 
-    return (dealt.groupBy("leader", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+    return (dealt.join(sets, "set_hash").groupBy("leader", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
             .applyInArrow(link, "src long, dst long").distinct())
