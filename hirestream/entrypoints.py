@@ -8,6 +8,8 @@ Nothing is collected: callers decide whether to show, count or write.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -306,7 +308,7 @@ def company_drift(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
 def upsert_companies(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     t = _open(spark, root)
     r = _run(t, run_ts)
-    return stored(comp.upsert_companies(t.companies, comp.company_documents(_resolution(t, r), t.targets, r)), "companies")
+    return stored(comp.upsert_companies(t.companies, comp.company_documents(_resolution(t, r), t.targets)), "companies")
 
 
 def restore_companies(spark: SparkSession, root: str) -> DataFrame:
@@ -363,7 +365,7 @@ def purge_inactive_employers(spark: SparkSession, root: str, run_ts=None) -> Dat
     res = stored(_resolution(t, r), "employers")
     gate = comp.gate_companies(res, t.jobs).where(F.col("status") == "inactive")
     stored(tables.delete_jobs_by_company(t.jobs, gate), "jobs")
-    documents = comp.company_documents(res.where(~F.col("active")), t.targets, r)
+    documents = comp.company_documents(res.where(~F.col("active")), t.targets)
     stored(comp.upsert_companies(t.companies, documents), "companies")
     counts = t.jobs.groupBy("cif").agg(F.count(F.lit(1)).alias("jobs_removed"))
     return (gate.select("cif", "company").join(counts, "cif", "left")
@@ -679,30 +681,38 @@ def _capture_files(root: str) -> str:
     return f"{root.rstrip('/')}/fetches.parque[t]"
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = work_dir(spark, name)
-    return f"{base}/state", f"{base}/checkpoint"
+def _stream_folder(spark: SparkSession, name: str, root: str, folder: str | None) -> str:
+    """Where a stream keeps its progress and outputs: the same folder on every call for the same captures."""
+    return folder or f"{shared_dir(spark)}/hirestream-streams/{name}-{hashlib.sha256(root.encode()).hexdigest()[:16]}"
 
 
-def streaming_liveness_counts(spark: SparkSession, root: str) -> DataFrame:
+def streaming_liveness_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Liveness counts per employer; each call goes on from the captures that earlier calls have read."""
     _open(spark, root)
-    state, ckpt = _stream_dirs(spark, "liveness_counts")
-    return stream_jobs.streaming_liveness_counts(spark, _capture_files(root), state, ckpt)
+    return stream_jobs.streaming_liveness_counts(spark, _capture_files(root), _stream_folder(spark, "liveness", root, folder))
 
 
-def streaming_registry_latest(spark: SparkSession, root: str) -> DataFrame:
+def streaming_registry_latest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Latest register outcome per employer; each call goes on from the captures that earlier calls have read."""
     _open(spark, root)
-    state, ckpt = _stream_dirs(spark, "registry_latest")
-    return stream_jobs.streaming_registry_latest(spark, _capture_files(root), state, ckpt)
+    return stream_jobs.streaming_registry_latest(spark, _capture_files(root), _stream_folder(spark, "register", root, folder))
 
 
-def streaming_posting_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+def streaming_posting_lifetimes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """First and last run of every posting; each call goes on from the captures that earlier calls have read."""
     _open(spark, root)
-    state, ckpt = _stream_dirs(spark, "posting_lifetimes")
-    return stream_jobs.streaming_posting_lifetimes(spark, _capture_files(root), state, ckpt)
+    return stream_jobs.streaming_posting_lifetimes(spark, _capture_files(root), _stream_folder(spark, "lifetimes", root, folder))
+
+
+def incremental_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stored postings after every run; each call processes only runs with new captures, and publishes their outputs."""
+    t = _open(spark, root)
+    return stream_ingest.incremental_ingest(spark, _capture_files(root), t.jobs, t.targets, t.company_snapshots,
+                                            _stream_folder(spark, "ingest", root, folder))
 
 
-def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+def ingest_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """What every run did per target; shares the published outputs of ``incremental_ingest``."""
     t = _open(spark, root)
-    state, ckpt = _stream_dirs(spark, "incremental_ingest")
-    return stream_ingest.incremental_ingest(spark, _capture_files(root), t.jobs, t.targets, t.company_snapshots, state, ckpt)
+    return stream_ingest.ingest_history(spark, _capture_files(root), t.jobs, t.targets, t.company_snapshots,
+                                        _stream_folder(spark, "ingest", root, folder))

@@ -250,16 +250,16 @@ def stale_company_cache(targets: DataFrame, snapshots: DataFrame, run_ts, max_ag
                     (~usable | F.coalesce(age > max_age_days, F.lit(False))).alias("stale"))
 
 
-def company_documents(resolution: DataFrame, targets: DataFrame, run_ts) -> DataFrame:
-    """New company documents for resolved employers, stamped with the run's UTC date."""
+def company_documents(resolution: DataFrame, targets: DataFrame) -> DataFrame:
+    """New company documents for resolved employers, stamped with the run's UTC date; ``run_ts`` comes first."""
     t = targets.select("cif", "brand", "location", "website", "career", "scraper_file")
-    res = resolved_only(resolution).select("cif", "company", "resolved_cif", "active").join(t, "cif", "left")
+    res = resolved_only(resolution).select("run_ts", "cif", "company", "resolved_cif", "active").join(t, "cif", "left")
     return res.select(
-        F.col("resolved_cif").alias("id"), "company", "brand",
+        "run_ts", F.col("resolved_cif").alias("id"), "company", "brand",
         F.lit(None).cast("string").alias("group_name"),
         F.when(F.col("active"), F.lit("activ")).otherwise(F.lit("inactiv")).alias("status"),
         "location", "website", "career",
-        F.to_date(_run_lit(run_ts)).alias("last_scraped"), "scraper_file")
+        F.to_date("run_ts").alias("last_scraped"), "scraper_file")
 
 
 def upsert_companies(companies: DataFrame, documents: DataFrame) -> DataFrame:
@@ -327,12 +327,12 @@ def company_drift(resolution: DataFrame, companies: DataFrame) -> DataFrame:
                     "document_status")
 
 
-def registry_cache_records(detailed: DataFrame, source_label: str = vocab.REGISTRY_SOURCE) -> DataFrame:
-    """Cache rows (flat summary) for every resolved employer with register data."""
+def registry_cache_records(detailed: DataFrame, source_label: str = vocab.REGISTRY_SOURCE, keep=()) -> DataFrame:
+    """Cache rows (flat summary) for every resolved employer with register data; columns in ``keep`` ride along."""
     rec = F.col("record")
     ok = detailed.where(F.col("error").isNull())
     return ok.select(
-        "cif", "validated_at", F.lit(source_label).alias("source"), "brand",
+        *keep, "cif", "validated_at", F.lit(source_label).alias("source"), "brand",
         rec["cui"].alias("cui"), rec["name"].alias("name"),
         rec["name"].alias("company"), rec["cui"].cast("string").alias("summary_cif"),
         (~F.coalesce(rec["inactive"], F.lit(False))).alias("active"),

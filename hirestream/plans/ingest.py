@@ -99,6 +99,18 @@ def prepared_batch(fetches: DataFrame, targets: DataFrame, snapshots: DataFrame,
     return model.prepare_for_index(model.map_to_job_model(deduped, res), cities)
 
 
+def active_postings(union: DataFrame, res: DataFrame) -> DataFrame:
+    """Store-ready postings of active employers only, deduplicated among themselves within each run.
+
+    Postings meet the resolution in one join; deduplication then runs on the
+    active employers' rows (order keys include the target cif).
+    """
+    joined = model.with_resolution(union, res).where(F.col("res_active"))
+    deduped = merge.dedupe_first_wins(joined, "url", order=("source_rank", "page_no", "pos", "target_cif"),
+                                      within=("run_ts",))
+    return model.prepare_for_index(model.map_joined(deduped))
+
+
 # ------------------------------------------------------------------- ingest
 
 def inactive_employers(res: DataFrame) -> DataFrame:
@@ -132,15 +144,8 @@ class RunPlan:
 
     @cached_property
     def active_batch(self) -> DataFrame:
-        """Store-ready postings of active employers only, deduplicated among themselves.
-
-        Postings meet the resolution in one join; deduplication then runs on
-        the active employers' rows (order keys include the target cif).
-        """
-        joined = model.with_resolution(self.union, self.resolution).where(F.col("res_active"))
-        deduped = merge.dedupe_first_wins(joined, "url", order=("source_rank", "page_no", "pos", "target_cif"),
-                                          within=("run_ts",))
-        return stored(model.prepare_for_index(model.map_joined(deduped)), "batch")
+        """Store-ready postings of active employers only."""
+        return stored(active_postings(self.union, self.resolution), "batch")
 
     @cached_property
     def state(self) -> DataFrame:
@@ -192,28 +197,31 @@ def _job_json_struct() -> F.Column:
     return F.struct(*fields)
 
 
-def export_run_payload(inp: Inputs, run_ts, plan: RunPlan | None = None) -> DataFrame:
-    """One JSON payload per resolved target: source, scrapedAt, company, cif and ordered jobs.
+def employer_payloads(postings: DataFrame, res: DataFrame, targets: DataFrame) -> DataFrame:
+    """One JSON payload per run and resolved target: source, scrapedAt, company, cif and ordered jobs.
 
     Null job fields are left out (``to_json`` omits nulls).  The postings of
     one employer become one value here; ``export_run_lines`` gives the
     line-per-job form for employers too large for one value.
     """
-    plan = plan or RunPlan(inp, run_ts)
-    res = comp.resolved_only(plan.resolution)
-    per = (plan.batch.groupBy("target_cif")
+    per = (postings.groupBy("run_ts", F.col("target_cif").alias("cif"))
            .agg(F.array_sort(F.collect_list(F.struct("source_rank", "page_no", "pos",
                                                      _job_json_struct().alias("job")))).alias("items")))
-    t = res.join(inp.targets.select("cif", "site"), "cif", "left") \
-        .join(per.withColumnRenamed("target_cif", "cif"), "cif", "left")
+    t = comp.resolved_only(res).join(targets.select("cif", "site"), "cif", "left").join(per, ["run_ts", "cif"], "left")
     jobs = F.coalesce(F.transform("items", lambda x: x["job"]),
                       F.array().cast("array<struct<" + ",".join(f"{c}:{_json_type(c)}" for c in JOB_COLUMNS) + ">>"))
     payload = F.to_json(F.struct(
         F.coalesce(F.col("site"), F.lit(vocab.UNKNOWN_SOURCE)).alias("source"),
-        F.date_format(F.lit(run_ts).cast("timestamp"), _TS_FORMAT).alias("scrapedAt"),
+        F.date_format("run_ts", _TS_FORMAT).alias("scrapedAt"),
         F.col("company").alias("company"), F.col("resolved_cif").alias("cif"),
         jobs.alias("jobs")))
-    return t.select("cif", payload.alias("payload"))
+    return t.select("run_ts", "cif", payload.alias("payload"))
+
+
+def export_run_payload(inp: Inputs, run_ts, plan: RunPlan | None = None) -> DataFrame:
+    """The payload of every resolved target for one run."""
+    plan = plan or RunPlan(inp, run_ts)
+    return employer_payloads(plan.batch, plan.resolution, inp.targets).select("cif", "payload")
 
 
 def _json_type(c: str) -> str:
@@ -227,30 +235,32 @@ def export_run_lines(inp: Inputs, run_ts, plan: RunPlan | None = None) -> DataFr
                         F.to_json(_job_json_struct()).alias("job"))
 
 
-def ingest_rejects(inp: Inputs, run_ts, plan: RunPlan | None = None) -> DataFrame:
-    """Every captured input the run rejected, with the reason."""
-    plan = plan or RunPlan(inp, run_ts)
-    f = plan.fetches
-    cols = ["cif", "kind", "url", "item", "reason"]
+def rejects(f: DataFrame, union: DataFrame, res: DataFrame, run_ts=None) -> DataFrame:
+    """Every captured input that the runs in ``f`` rejected, with the run and the reason."""
+    cols = ["run_ts", "cif", "kind", "url", "item", "reason"]
     listing = ats.ats_listing_rejects(f, run_ts).select(*cols)
     failed = board.detail_failed_rejects(f, run_ts).select(*cols)
     expired = (ats.detail_expired_rejects(f, run_ts).where(F.col("reason") == "detail_expired")
                .select(*cols))
-    union = plan.union
     empty = (merge.empty_url_rejects(union)
-             .select("cif", F.lit("posting").alias("kind"), F.col("url"),
+             .select("run_ts", "cif", F.lit("posting").alias("kind"), F.col("url"),
                      F.concat_ws(":", "source", F.col("page_no").cast("string"),
                                  F.col("pos").cast("string")).alias("item"),
                      F.lit("empty_url").alias("reason")))
-    res = plan.resolution
-    with_postings = union.select("cif").distinct()
-    unresolved = (res.where(F.col("error").isNotNull()).select("cif")
-                  .join(with_postings, "cif", "left_semi")
-                  .select("cif", F.lit("employer").alias("kind"), F.lit(None).cast("string").alias("url"),
+    with_postings = union.select("run_ts", "cif").distinct()
+    unresolved = (res.where(F.col("error").isNotNull()).select("run_ts", "cif")
+                  .join(with_postings, ["run_ts", "cif"], "left_semi")
+                  .select("run_ts", "cif", F.lit("employer").alias("kind"), F.lit(None).cast("string").alias("url"),
                           F.lit(None).cast("string").alias("item"), F.lit("unresolved_employer").alias("reason")))
     return listing.unionByName(failed).unionByName(expired).unionByName(empty).unionByName(unresolved)
 
 
+def ingest_rejects(inp: Inputs, run_ts, plan: RunPlan | None = None) -> DataFrame:
+    """Every captured input the run rejected, with the reason."""
+    plan = plan or RunPlan(inp, run_ts)
+    return rejects(plan.fetches, plan.union, plan.resolution, run_ts).drop("run_ts")
+
+
 def run_daily_ingest(inp: Inputs, run_ts, out_root: str, version: str) -> dict[str, str]:
     """Run one day and write every output under ``out_root`` in folders named by ``version``.
 
@@ -261,14 +271,14 @@ def run_daily_ingest(inp: Inputs, run_ts, out_root: str, version: str) -> dict[s
     plan = RunPlan(inp, run_ts)
     root = out_root.rstrip("/")
     paths = {"jobs": tables.write_state(plan.state, out_root, "jobs", version)}
-    docs = comp.company_documents(plan.resolution, inp.targets, run_ts)
+    docs = comp.company_documents(plan.resolution, inp.targets)
     paths["companies"] = tables.write_state(comp.upsert_companies(inp.companies, docs), out_root,
                                             "companies", version)
     paths["registry_cache"] = f"{root}/registry_cache/v={version}"
     comp.registry_cache_records(plan.resolution).write.json(paths["registry_cache"])
     # one folder per employer, holding that employer's payload
     paths["payloads"] = f"{root}/payloads/v={version}"
-    export_run_payload(inp, run_ts, plan).write.partitionBy("cif").json(paths["payloads"])
+    export_run_payload(inp, run_ts, plan).write.partitionBy("cif").text(paths["payloads"])
     paths["rejects"] = tables.write_state(ingest_rejects(inp, run_ts, plan), out_root, "rejects", version)
     paths["run_summary"] = tables.write_state(run_summary(inp, run_ts, plan), out_root, "run_summary", version)
     return paths

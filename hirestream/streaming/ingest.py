@@ -1,46 +1,81 @@
-"""Incremental ingest: capture runs read as a stream and applied to the stored postings."""
+"""Incremental ingest: capture runs read as a stream, each applied once to the stored postings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans import replay
-from ..sources.tables import JOBS_SCHEMA
-from .state import FETCH_SCHEMA, VersionedTable, capture_stream, run_available
+from ..operators import companies as comp
+from ..plans import ingest, replay
+from ..session import stored
+from ..sources.tables import JOBS_SCHEMA, SCHEMAS
+from .log import Publications, capture_stream, run_available
+
+POSTINGS_SCHEMA = f"{JOBS_SCHEMA}, run_ts timestamp, target_cif string, source_rank int, page_no int, pos int"
+EMPLOYERS_SCHEMA = ("run_ts timestamp, cif string, brand string, company string, resolved_cif string, active boolean, "
+                    "branch string, error string")
+
+
+def ingest_runs(spark: SparkSession, capture_dir: str, targets: DataFrame, snapshots: DataFrame, folder: str,
+                file_glob: str = "*.parquet") -> Publications:
+    """Process the captures that have arrived since the last call, and return all published outputs.
+
+    A micro-batch writes the outputs of the runs it holds captures of, and
+    nothing of other runs: ``postings`` (store-ready, of active employers),
+    ``employers`` (every target's resolution), ``companies`` (documents),
+    ``registry_cache``, ``payloads`` (one JSON text per employer), ``rejects``
+    and ``counts``.  They are published together (see ``Publications``), so
+    after a failure readers still see what was there before, and the next call
+    does that micro-batch again.  Captures that arrive late make their own run
+    be processed again, together with its earlier captures.
+    """
+    out = Publications(spark, folder)
+    source = spark.read.schema(SCHEMAS["fetches"]).option("pathGlobFilter", file_glob).parquet(capture_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        runs = [row.run_ts for row in batch.select("run_ts").distinct().collect()]  # one value for each run
+        if runs and not out.published(batch_id):
+            write_runs(out, batch_id, source.where(F.col("run_ts").isin(runs)), targets, snapshots, runs)
+
+    run_available(capture_stream(spark, capture_dir, file_glob), handle, f"{folder}/checkpoint", "ingest_runs")
+    return out
+
+
+def write_runs(out: Publications, batch_id: int, captures: DataFrame, targets: DataFrame, snapshots: DataFrame,
+               runs: list) -> None:
+    """Write and publish every output of ``runs``, all of whose captures are given."""
+    attempt = out.attempt()
+    resolved = stored(replay.employers_of_runs(captures, targets, snapshots, runs), "employers")
+    union = stored(ingest.union_sources(captures, targets), "postings")
+    employers = attempt.write("employers", resolved.drop("validated_at", "record"))
+    postings = attempt.write("postings", ingest.active_postings(union, resolved))
+    attempt.write("companies", comp.company_documents(resolved, targets))
+    attempt.write("registry_cache", comp.registry_cache_records(resolved, keep=("run_ts",)))
+    attempt.write("payloads", ingest.employer_payloads(postings, resolved, targets))
+    attempt.write("rejects", ingest.rejects(captures, union, resolved))
+    raw = union.groupBy("run_ts", "cif").agg(F.count(F.lit(1)).alias("raw"))
+    kept = postings.groupBy("run_ts", F.col("target_cif").alias("cif")).agg(F.count(F.lit(1)).alias("unique_jobs"))
+    attempt.write("counts", employers.select("run_ts", "cif").join(raw, ["run_ts", "cif"], "left")
+                  .join(kept, ["run_ts", "cif"], "left").na.fill(0))
+    attempt.publish(batch_id, employers.select("run_ts").distinct())
+
+
+def facts(out: Publications) -> tuple[DataFrame, DataFrame]:
+    """The postings and employers of all published runs, as ``plans.replay`` takes them."""
+    return out.read("postings", POSTINGS_SCHEMA), out.read("employers", EMPLOYERS_SCHEMA)
 
 
 def incremental_ingest(spark: SparkSession, capture_dir: str, jobs: DataFrame, targets: DataFrame,
-                       snapshots: DataFrame, state_root: str, checkpoint: str,
-                       file_glob: str = "*.parquet") -> DataFrame:
-    """Apply each capture run as it arrives; later runs replace earlier rows.
-
-    A micro-batch that holds only runs newer than all applied ones continues
-    from the newest jobs state.  Captures that arrive late belong to a run in
-    the past, so all runs are then applied again, in order, to the ``jobs``
-    that the stream started from.  Both ways lead to the same state.  Each
-    state is written under the micro-batch id, with the runs it contains; the
-    query checkpoint records consumed files, so a restart resumes after the
-    last committed batch.  Returns the jobs state after all available input.
+                       snapshots: DataFrame, folder: str, file_glob: str = "*.parquet") -> DataFrame:
+    """The stored postings after all runs that have arrived, each applied in run order.
+
+    Later runs replace earlier rows, whatever the order in which captures
+    arrive; stops, restarts and repeated captures change nothing.
     """
-    state = VersionedTable(spark, state_root, "jobs", JOBS_SCHEMA)
-    applied = VersionedTable(spark, state_root, "runs", "run_ts timestamp")
-    source = spark.read.schema(FETCH_SCHEMA).option("pathGlobFilter", file_glob).parquet(capture_dir)
+    return replay.state_after(jobs, *facts(ingest_runs(spark, capture_dir, targets, snapshots, folder, file_glob)))
 
-    def times(rows: DataFrame | None) -> set:
-        # one value for each capture run, whatever the number of captures
-        return set() if rows is None else {row["run_ts"] for row in rows.select("run_ts").distinct().collect()}
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new, done = times(batch), times(applied.read(before=batch_id))
-        if not new:
-            return
-        resumes = bool(done) and min(new) > max(done)
-        runs = sorted(new if resumes else new | done)
-        start = state.read(before=batch_id) if resumes else jobs
-        state.write(replay.apply_runs(start, source.where(F.col("run_ts").isin(runs)), targets, snapshots, runs), batch_id)
-        applied.write(spark.createDataFrame([(run,) for run in new | done], "run_ts timestamp"), batch_id)
-
-    run_available(capture_stream(spark, capture_dir, file_glob), handle, checkpoint, "incremental_ingest")
-    latest = state.read()
-    return jobs if latest is None else latest
+def ingest_history(spark: SparkSession, capture_dir: str, jobs: DataFrame, targets: DataFrame,
+                   snapshots: DataFrame, folder: str, file_glob: str = "*.parquet") -> DataFrame:
+    """What every run that has arrived did for every target (see ``plans.replay.history``)."""
+    return replay.history(jobs, *facts(ingest_runs(spark, capture_dir, targets, snapshots, folder, file_glob)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import liveness, reports
 from ..sources import cards, registry
-from .state import VersionedTable, capture_stream, run_available
+from .log import Log, capture_stream, run_available
 
 VERDICT_SCHEMA = ("cif string, url string, fetch_id bigint, http_status int, status string, title string, "
                   "error string, fetched_at timestamp")
@@ -25,54 +25,50 @@ def _verdict_columns(df: DataFrame) -> DataFrame:
     return df.select("cif", "url", "fetch_id", "http_status", "status", "title", "error", "fetched_at")
 
 
-def streaming_liveness_counts(spark: SparkSession, capture_dir: str, state_root: str, checkpoint: str,
+def streaming_liveness_counts(spark: SparkSession, capture_dir: str, folder: str,
                               file_glob: str = "*.parquet") -> DataFrame:
     """Running liveness counts per employer; a newer check of a URL replaces its earlier verdict.
 
-    State: the latest verdict per (cif, url).  Each micro-batch classifies its
-    check captures, merges them into the state by (fetched_at, fetch_id) (so
-    arrival order and repeated fetch ids do not matter) and writes the
-    updated per-employer counts.  Returns the counts after all input.
+    Each micro-batch appends the verdicts of its own checks, and the updated
+    counts of the employers they belong to (``liveness_counts`` in ``folder``).
+    The verdict of a URL is the latest by (fetched_at, fetch_id), so arrival
+    order and repeated fetch ids do not matter.  Returns the counts after all input.
     """
-    verdicts = VersionedTable(spark, state_root, "liveness_verdicts", VERDICT_SCHEMA)
-    counts = VersionedTable(spark, state_root, "liveness_counts",
-                            "cif string, total bigint, active bigint, expired bigint, error bigint")
+    verdicts = Log(spark, folder, "liveness_verdicts", VERDICT_SCHEMA)
+    counts = Log(spark, folder, "liveness_counts",
+                 "batch bigint, cif string, total bigint, active bigint, expired bigint, error bigint")
+
+    def summary(rows: DataFrame) -> DataFrame:
+        return liveness.liveness_summary(liveness.latest_per(rows, ["cif", "url"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _verdict_columns(liveness.classify_by_content(batch))
-        merged = liveness.latest_per(verdicts.read_or_empty(before=batch_id).unionByName(new), ["cif", "url"])
-        verdicts.write(_verdict_columns(merged), batch_id)
-        counts.write(liveness.liveness_summary(verdicts.read()), batch_id)
+        verdicts.append(_verdict_columns(liveness.classify_by_content(batch)))
+        touched = verdicts.read().join(batch.select("cif").distinct(), "cif", "left_semi")
+        counts.append(summary(touched).withColumn("batch", F.lit(batch_id).cast("bigint")))
 
     run_available(capture_stream(spark, capture_dir, file_glob).where(F.col("kind") == "check"), handle,
-                  checkpoint, "liveness_counts")
-    return counts.read_or_empty()
+                  f"{folder}/checkpoint", "liveness_counts")
+    return summary(verdicts.read())
 
 
-def streaming_registry_latest(spark: SparkSession, capture_dir: str, state_root: str, checkpoint: str,
+def streaming_registry_latest(spark: SparkSession, capture_dir: str, folder: str,
                               file_glob: str = "*.parquet", max_attempts: int = 3) -> DataFrame:
     """Latest register outcome per employer from register captures arriving as a stream.
 
-    State: the parsed register captures, one row per fetch id.  Requests are
-    resolved from all attempts seen so far; per employer the kept request is
-    the newest run that succeeded with data, else the newest run overall, so
-    a late older run never replaces a newer one.
+    Each micro-batch appends its parsed captures.  Requests are resolved from
+    all attempts seen so far; per employer the kept request is the newest run
+    that succeeded with data, else the newest run overall, so a late older run
+    never replaces a newer one.
     """
-    responses = VersionedTable(spark, state_root, "register_responses", REGISTER_SCHEMA)
-    latest = VersionedTable(spark, state_root, "register_latest",
-                            "cif string, run_ts timestamp, success boolean, cui bigint, name string, "
-                            "active boolean")
+    responses = Log(spark, folder, "register_responses", REGISTER_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = registry.parse_registry_responses(batch).select(*[c.split(" ")[0] for c in
-                                                                   REGISTER_SCHEMA.split(", ")])
-        merged = responses.read_or_empty(before=batch_id).unionByName(parsed).dropDuplicates(["fetch_id"])
-        responses.write(merged, batch_id)
-        latest.write(latest_register_outcome(registry.resolve_attempts(responses.read(), max_attempts)), batch_id)
+        responses.append(registry.parse_registry_responses(batch).select(
+            *[column.split(" ")[0] for column in REGISTER_SCHEMA.split(", ")]))
 
     stream = capture_stream(spark, capture_dir, file_glob).where(F.col("kind") == "registry")
-    run_available(stream, handle, checkpoint, "registry_latest")
-    return latest.read_or_empty()
+    run_available(stream, handle, f"{folder}/checkpoint", "registry_latest")
+    return latest_register_outcome(registry.resolve_attempts(responses.read().dropDuplicates(["fetch_id"]), max_attempts))
 
 
 def latest_register_outcome(attempts: DataFrame) -> DataFrame:
@@ -85,22 +81,20 @@ def latest_register_outcome(attempts: DataFrame) -> DataFrame:
             .select("cif", "k.run_ts", "k.success", "k.cui", "k.name", "k.active"))
 
 
-def streaming_posting_lifetimes(spark: SparkSession, capture_dir: str, state_root: str, checkpoint: str,
+def streaming_posting_lifetimes(spark: SparkSession, capture_dir: str, folder: str,
                                 file_glob: str = "*.parquet") -> DataFrame:
     """First and last capture run per posting URL, maintained as captures stream in.
 
-    State: the distinct (cif, url, run_ts) sightings; late and repeated rows
-    only re-add sightings that are already there.
+    Each micro-batch appends the sightings (cif, url, run_ts) in its own
+    captures; late and repeated ones change nothing.
     """
-    seen = VersionedTable(spark, state_root, "posting_sightings", SEEN_SCHEMA)
+    seen = Log(spark, folder, "posting_sightings", SEEN_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = reports.seen_postings(batch, cards.extract_result_cards(batch))
-        merged = seen.read_or_empty(before=batch_id).unionByName(new.select("cif", "url", "run_ts")).distinct()
-        seen.write(merged, batch_id)
+        seen.append(reports.seen_postings(batch, cards.extract_result_cards(batch)))
 
     stream = capture_stream(spark, capture_dir, file_glob).where(
         ((F.col("kind") == "detail") & F.col("source").isin("ats", "board"))
         | ((F.col("kind") == "listing") & (F.col("source") == "cards")))
-    run_available(stream, handle, checkpoint, "posting_lifetimes")
-    return reports.posting_lifetimes(seen.read_or_empty())
+    run_available(stream, handle, f"{folder}/checkpoint", "posting_lifetimes")
+    return reports.posting_lifetimes(seen.read())

@@ -1,0 +1,98 @@
+"""The capture stream, and tables that its micro-batches append to.
+
+A micro-batch writes only what its own captures say; nothing stored before is
+copied.  Which captures were consumed lies in the stream's checkpoint, so a
+restart goes on where the last micro-batch ended.  A micro-batch that failed
+half-way runs again and may append rows a second time, so readers take the
+rows of a key once (``Log``), or only what was published (``Publications``).
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..sources.tables import SCHEMAS
+
+
+def capture_stream(spark: SparkSession, capture_dir: str, file_glob: str = "*.parquet",
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Captured responses read as a stream of Parquet files from ``capture_dir``.
+
+    Each capture run should be published as new files (written elsewhere,
+    then moved in), so a run's listing and detail captures arrive together.
+    """
+    reader = spark.readStream.schema(SCHEMAS["fetches"]).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(capture_dir)
+
+
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
+    """Process everything available now through ``handler(batch, batch_id)`` and stop."""
+    query = (stream.writeStream.queryName(name).foreachBatch(handler)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+class Log:
+    """Rows appended by micro-batches; repeated appends of the same rows are up to the reader."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
+        self.spark, self.path, self.schema = spark, f"{root.rstrip('/')}/{name}", schema
+
+    def append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schema)  # nothing has been appended yet
+
+
+class Publications:
+    """Output tables of capture runs that become visible together, or not at all.
+
+    Every attempt at a micro-batch writes its tables to folders of its own.
+    One small file then names the attempt for each of its runs; only what such
+    a record names is ever read.  If a run is processed again because captures
+    of it came late, the new attempt takes its place in all tables at once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.records = Log(spark, root, "published", "batch bigint, attempt string, run_ts timestamp")
+
+    def published(self, batch: int) -> bool:
+        return not self.records.read().where(F.col("batch") == batch).isEmpty()
+
+    def attempt(self) -> "Attempt":
+        return Attempt(self, uuid.uuid4().hex)
+
+    def read(self, table: str, schema: str) -> DataFrame:
+        """The rows of all published runs; ``schema`` must have the column ``run_ts``."""
+        current = self.records.read().groupBy("run_ts").agg(F.max_by("attempt", "batch").alias("attempt"))
+        rows = Log(self.spark, self.root, table, f"{schema}, attempt string").read()
+        return rows.join(F.broadcast(current), ["run_ts", "attempt"], "left_semi").drop("attempt")  # a row for each run
+
+
+class Attempt:
+    def __init__(self, to: Publications, name: str):
+        self.to, self.name = to, name
+
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write one output table of this attempt, and read it back."""
+        path = f"{self.to.root}/{table}/attempt={self.name}"
+        rows.write.parquet(path)
+        return self.to.spark.read.schema(rows.schema).parquet(path)
+
+    def publish(self, batch: int, runs: DataFrame) -> None:
+        record = runs.select(F.lit(batch).cast("bigint").alias("batch"), F.lit(self.name).alias("attempt"), "run_ts")
+        self.to.records.append(record.coalesce(1))  # one file, so it appears whole

@@ -25,17 +25,17 @@ def test_liveness_stream_equals_batch_and_survives_restart(spark, scratch_dir):
                    fetched_at=RUN + dt.timedelta(days=3)),
               dict(fetch_id=1, url="a", body="job expired")]
     capture_dir = os.path.join(scratch_dir, "captures")
-    state, ckpt = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ckpt")
+    folder = os.path.join(scratch_dir, "stream")
     _checks(spark, first).coalesce(1).write.parquet(os.path.join(capture_dir, "run1"))
     os.rename(next(p for p in _parquet_files(os.path.join(capture_dir, "run1"))),
               os.path.join(capture_dir, "part-1.parquet"))
-    out1 = stream_jobs.streaming_liveness_counts(spark, capture_dir, state, ckpt)
+    out1 = stream_jobs.streaming_liveness_counts(spark, capture_dir, folder)
     assert [tuple(r) for r in out1.collect()] == [("100001", 3, 1, 1, 1)]
 
     _checks(spark, second).coalesce(1).write.parquet(os.path.join(capture_dir, "run2"))
     os.rename(next(p for p in _parquet_files(os.path.join(capture_dir, "run2"))),
               os.path.join(capture_dir, "part-2.parquet"))
-    out2 = stream_jobs.streaming_liveness_counts(spark, capture_dir, state, ckpt)
+    out2 = stream_jobs.streaming_liveness_counts(spark, capture_dir, folder)
     batch = liveness.liveness_summary(liveness.latest_per(
         liveness.classify_by_content(_checks(spark, first + second)), ["cif", "url"]))
     assert sorted(tuple(r) for r in out2.collect()) == sorted(tuple(r) for r in batch.collect())
