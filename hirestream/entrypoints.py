@@ -21,8 +21,9 @@ from .operators import learn, liveness, model, reconcile, similarity, tables, va
 from .operators import reports as reports_mod
 from .plans import ingest, sweeps
 from .plans.ingest import Inputs
+from .published import KeyedTable
 from .session import shared_dir, stored, use_utc, work_dir
-from .sources import ats, board, cards, portal, registry, url_lists
+from .sources import archive, ats, board, cards, portal, registry, url_lists
 from .sources.tables import JOBS_SCHEMA, Tables, latest_run
 from .sources.tables import captures as captures_mod
 from .streaming import ingest as stream_ingest
@@ -144,23 +145,31 @@ def flatten_result_pages(spark: SparkSession, root: str) -> DataFrame:
     return portal.flatten_result_pages(_open(spark, root).fetches)
 
 
-def read_url_lists(spark: SparkSession, root: str) -> DataFrame:
+def read_url_lists(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """URLs of the list files; rejected files are written with their reason."""
     t = _open(spark, root)
-    stored(url_lists.url_list_rejects(t.url_files), "url_list_rejects")
+    stored(url_lists.url_list_rejects(t.url_files), "url_list_rejects", folder)
     return url_lists.read_url_lists(t.url_files)
 
 
-def check_url_lists(spark: SparkSession, root: str) -> DataFrame:
+def check_url_lists(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Latest verdict of each listed URL; counts for each file and rejected files are written beside it."""
     t = _open(spark, root)
     checked = stored(liveness.check_url_lists(url_lists.read_url_lists(t.url_files), liveness.latest_url_checks(t.fetches)),
-                     "url_list_checks")
-    stored(liveness.url_list_counts(checked), "url_list_counts")
-    stored(url_lists.url_list_rejects(t.url_files), "url_list_rejects")
+                     "url_list_checks", folder)
+    stored(liveness.url_list_counts(checked), "url_list_counts", folder)
+    stored(url_lists.url_list_rejects(t.url_files), "url_list_rejects", folder)
     return checked
 
 
+def archive_captures(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Add all captures to an archive by run, source and kind, and read the whole archive back."""
+    t = _open(spark, root)
+    folder = folder or work_dir(spark, "archive")
+    archive.archive_captures(t.fetches, folder)
+    return archive.read_archive(spark, folder)
+
+
 def parse_registry_responses(spark: SparkSession, root: str) -> DataFrame:
     return registry.parse_registry_responses(_open(spark, root).fetches).drop("data_missing")
 
@@ -186,10 +195,10 @@ def resolve_companies(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     return res.select("cif", "company", "resolved_cif", "active", "branch", "error")
 
 
-def daily_ingest(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def daily_ingest(spark: SparkSession, root: str, run_ts=None, folder: str | None = None) -> DataFrame:
     """Write every output of the run and return the stored postings after it."""
     t = _open(spark, root)
-    paths = ingest.run_daily_ingest(Inputs.from_tables(t), _run(t, run_ts), work_dir(spark, "daily_ingest"), "1")
+    paths = ingest.run_daily_ingest(Inputs.from_tables(t), _run(t, run_ts), work_dir(spark, "daily_ingest", folder), "1")
     return spark.read.schema(JOBS_SCHEMA).parquet(paths["jobs"])
 
 
@@ -305,20 +314,20 @@ def company_drift(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     return comp.company_drift(_resolution(t, _run(t, run_ts)), t.companies)
 
 
-def upsert_companies(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def upsert_companies(spark: SparkSession, root: str, run_ts=None, folder: str | None = None) -> DataFrame:
     t = _open(spark, root)
     r = _run(t, run_ts)
-    return stored(comp.upsert_companies(t.companies, comp.company_documents(_resolution(t, r), t.targets)), "companies")
+    return stored(comp.upsert_companies(t.companies, comp.company_documents(_resolution(t, r), t.targets)), "companies", folder)
 
 
-def restore_companies(spark: SparkSession, root: str) -> DataFrame:
+def restore_companies(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the company documents with gaps filled from the register cache, and list targets that have neither."""
     t = _open(spark, root)
     cached = stored(comp.cached_documents(t.company_snapshots, t.targets), "cached_documents")
-    restored = stored(comp.restore_companies(t.companies, cached), "companies")
+    restored = stored(comp.restore_companies(t.companies, cached), "companies", folder)
     covered = restored.select(F.col("id").alias("cif")).unionByName(
         t.company_snapshots.where(F.col("anaf.cui").isNotNull() & (F.col("anaf.name") != "")).select("cif"))
-    stored(t.targets.select("cif").join(covered, "cif", "left_anti"), "targets_without_record")
+    stored(t.targets.select("cif").join(covered, "cif", "left_anti"), "targets_without_record", folder)
     return restored
 
 
@@ -332,7 +341,7 @@ def snapshot_companies(spark: SparkSession, root: str, run_ts=None, out_dir: str
     return back.where(F.col("cui").isNotNull() & F.col("name").isNotNull())
 
 
-def company_check(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def company_check(spark: SparkSession, root: str, run_ts=None, folder: str | None = None) -> DataFrame:
     """Per target: resolution, directory record and that record's company-model check.
 
     The register cache of the resolved employers is written too.
@@ -340,7 +349,7 @@ def company_check(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     t = _open(spark, root)
     r = _run(t, run_ts)
     res = stored(_resolution(t, r), "employers")
-    comp.registry_cache_records(res).write.json(work_dir(spark, "registry_cache"))
+    comp.registry_cache_records(res).write.json(work_dir(spark, "registry_cache", folder))
     directory = comp.attach_directory(res, t.fetches, r).select("cif", "directory_id", "directory_json")
     doc = F.try_parse_json("directory_json")
     checked = directory.select("cif", "directory_id", "directory_json",
@@ -355,7 +364,7 @@ def company_check(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
                       .alias("valid"))
 
 
-def purge_inactive_employers(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def purge_inactive_employers(spark: SparkSession, root: str, run_ts=None, folder: str | None = None) -> DataFrame:
     """Employers found inactive, with their stored posting count.
 
     Writes the postings without theirs, and their company documents marked ``inactiv``.
@@ -364,9 +373,9 @@ def purge_inactive_employers(spark: SparkSession, root: str, run_ts=None) -> Dat
     r = _run(t, run_ts)
     res = stored(_resolution(t, r), "employers")
     gate = comp.gate_companies(res, t.jobs).where(F.col("status") == "inactive")
-    stored(tables.delete_jobs_by_company(t.jobs, gate), "jobs")
+    stored(tables.delete_jobs_by_company(t.jobs, gate), "jobs", folder)
     documents = comp.company_documents(res.where(~F.col("active")), t.targets)
-    stored(comp.upsert_companies(t.companies, documents), "companies")
+    stored(comp.upsert_companies(t.companies, documents), "companies", folder)
     counts = t.jobs.groupBy("cif").agg(F.count(F.lit(1)).alias("jobs_removed"))
     return (gate.select("cif", "company").join(counts, "cif", "left")
             .select("cif", "company", F.coalesce("jobs_removed", F.lit(0)).cast("bigint").alias("jobs_removed"),
@@ -394,9 +403,9 @@ def validate_jobs(spark: SparkSession, root: str) -> DataFrame:
     return validate.validate_jobs(_open(spark, root).jobs)
 
 
-def compact_jobs(spark: SparkSession, root: str) -> DataFrame:
+def compact_jobs(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the stored postings with one row for each URL."""
-    return stored(tables.compact_jobs(_open(spark, root).jobs), "jobs")
+    return stored(tables.compact_jobs(_open(spark, root).jobs), "jobs", folder)
 
 
 def scan_jobs(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
@@ -414,37 +423,52 @@ def top_jobs_per_company(spark: SparkSession, root: str, k: int = 5) -> DataFram
     return tables.top_jobs_per_company(t.jobs, t.targets, k)
 
 
-def upsert_jobs(spark: SparkSession, root: str) -> DataFrame:
-    """Write the stored postings with the latest run's store-ready batch upserted by URL."""
+def _posting_table(spark: SparkSession, t: Tables, folder: str | None) -> KeyedTable:
+    """The stored postings in hash buckets of their URL: those in ``folder`` if it holds any, else a copy of ``jobs``."""
+    table = KeyedTable(spark, work_dir(spark, "posting_table", folder), JOBS_SCHEMA)
+    if table.parts.records.read().isEmpty():
+        table.create(t.jobs)
+    return table
+
+
+def upsert_jobs(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Upsert the latest run's store-ready batch by URL; only the buckets it touches are written again."""
     t = _open(spark, root)
-    batch = stored(model.job_rows(_plan(t, latest_run(t.fetches)).batch), "batch")
-    return stored(tables.upsert_jobs(t.jobs, batch), "jobs")
+    table = _posting_table(spark, t, folder)
+    table.upsert(stored(model.job_rows(_plan(t, latest_run(t.fetches)).batch), "batch"), tables.upsert_jobs)
+    return table.read()
 
 
-def promote_postings(spark: SparkSession, root: str) -> DataFrame:
+def promote_postings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the stored postings with scraped ones advanced whose page works."""
     t = _open(spark, root)
-    return stored(liveness.promote_postings(t.jobs, liveness.latest_url_checks(t.fetches)), "jobs")
+    return stored(liveness.promote_postings(t.jobs, liveness.latest_url_checks(t.fetches)), "jobs", folder)
 
 
-def delete_jobs_by_company(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def delete_jobs_by_company(spark: SparkSession, root: str, run_ts=None, folder: str | None = None) -> DataFrame:
+    """Remove all postings of inactive employers; only the buckets that hold some are written again."""
     t = _open(spark, root)
     gate = comp.gate_companies(_resolution(t, _run(t, run_ts)), t.jobs)
-    return tables.delete_jobs_by_company(t.jobs, gate.where(F.col("status") == "inactive"))
+    table = _posting_table(spark, t, folder)
+    table.delete_where(stored(gate.where(F.col("status") == "inactive"), "inactive"), "cif", tables.delete_jobs_by_company)
+    return table.read()
 
 
-def delete_jobs_by_url(spark: SparkSession, root: str) -> DataFrame:
+def delete_jobs_by_url(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Remove the listed URLs; only the buckets that they fall into are written again."""
     t = _open(spark, root)
-    return tables.delete_jobs_by_url(t.jobs, url_lists.read_url_lists(t.url_files))
+    table = _posting_table(spark, t, folder)
+    table.upsert(stored(url_lists.read_url_lists(t.url_files), "listed"), tables.delete_jobs_by_url)
+    return table.read()
 
 
 # ---------------------------------------------------------------- ingest
 
-def export_run_payload(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def export_run_payload(spark: SparkSession, root: str, run_ts=None, folder: str | None = None) -> DataFrame:
     """One payload for each employer, written to a folder of its own."""
     t = _open(spark, root)
-    payloads = stored(ingest.export_run_payload(Inputs.from_tables(t), _run(t, run_ts)), "payloads")
-    payloads.write.partitionBy("cif").text(work_dir(spark, "payload_files"))
+    payloads = stored(ingest.export_run_payload(Inputs.from_tables(t), _run(t, run_ts)), "payloads", folder)
+    payloads.write.partitionBy("cif").text(work_dir(spark, "payload_files", folder))
     return payloads
 
 
@@ -474,34 +498,43 @@ def liveness_summary(spark: SparkSession, root: str) -> DataFrame:
     return liveness.liveness_summary(sweeps.latest_content_verdicts(t.fetches))
 
 
-def sweep_expired(spark: SparkSession, root: str, run_ts=None, delete: bool = False) -> DataFrame:
+def sweep_expired(spark: SparkSession, root: str, run_ts=None, delete: bool = False, folder: str | None = None) -> DataFrame:
     """Verdicts on the targets' stored postings; reports and counts are written, and the postings left if ``delete``."""
     t = _open(spark, root)
-    paths = sweeps.run_sweep(t.jobs, t.fetches, t.targets, _run(t, run_ts), work_dir(spark, "sweep"), "1", delete)
+    paths = sweeps.run_sweep(t.jobs, t.fetches, t.targets, _run(t, run_ts), work_dir(spark, "sweep", folder), "1", delete)
     return tables.read_state(spark, paths["checks"])
 
 
-def expiry_report(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def expiry_report(spark: SparkSession, root: str, run_ts=None, folder: str | None = None) -> DataFrame:
     """Counts and URLs for each employer with an expired posting, also written as one JSON report each."""
     t = _open(spark, root)
-    report = stored(liveness.expiry_report(sweeps.sweep_expired(t.jobs, t.fetches, t.targets), _run(t, run_ts)), "expiry")
-    report.write.partitionBy("cif").json(work_dir(spark, "expiry_reports"))
+    report = stored(liveness.expiry_report(sweeps.sweep_expired(t.jobs, t.fetches, t.targets), _run(t, run_ts)), "expiry", folder)
+    report.write.partitionBy("cif").json(work_dir(spark, "expiry_reports", folder))
     return report
 
 
-def sweep_backup_by_status(spark: SparkSession, root: str) -> DataFrame:
+def sweep_backup_by_status(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Verdicts on the backed-up postings; backup and postings left are written."""
     t = _open(spark, root)
-    return sweeps.sweep_backup(t.jobs, t.fetches, t.targets, work_dir(spark, "backup_sweep"))[2]
+    return sweeps.sweep_backup(t.jobs, t.fetches, t.targets, work_dir(spark, "backup_sweep", folder))[2]
 
 
-def sweep_backup_by_status_written(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def sweep_backup_by_status_written(spark: SparkSession, root: str, run_ts=None, folder: str | None = None) -> DataFrame:
     """Both written outputs of the sweep by status, read back row by row."""
     t = _open(spark, root)
-    backup, left, _ = sweeps.sweep_backup(t.jobs, t.fetches, t.targets, work_dir(spark, "backup_sweep"))
+    backup, left, _ = sweeps.sweep_backup(t.jobs, t.fetches, t.targets, work_dir(spark, "backup_sweep", folder))
     return sweeps.written_sweep(backup, left, _run(t, run_ts))
 
 
+def restore_deleted_postings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Sweep by status, then bring back from its backup what a later capture shows to work; the new state is written."""
+    t = _open(spark, root)
+    folder = work_dir(spark, "backup_sweep", folder)
+    backup, left, _ = sweeps.sweep_backup(t.jobs, t.fetches, t.targets, folder)
+    checks = sweeps.latest_check_per_url(t.fetches, liveness.classify_by_status(t.fetches))
+    return stored(sweeps.restore_deleted(backup, left, checks, t.page_history), "restored", folder)
+
+
 def snapshot_jobs(spark: SparkSession, root: str, run_ts=None, out_dir: str | None = None) -> DataFrame:
     """Back up the targets' stored postings as JSON, in a folder for each employer, then read them back."""
     t = _open(spark, root)
@@ -510,13 +543,13 @@ def snapshot_jobs(spark: SparkSession, root: str, run_ts=None, out_dir: str | No
     return sweeps.read_backup(spark, out_dir)
 
 
-def sweep_portal_gone(spark: SparkSession, root: str, dry_run: bool = True) -> DataFrame:
+def sweep_portal_gone(spark: SparkSession, root: str, dry_run: bool = True, folder: str | None = None) -> DataFrame:
     """Verdicts on publicly listed postings; counts are written, and the postings left unless it is a dry run."""
     t = _open(spark, root)
-    checked = stored(sweeps.sweep_portal_gone(t.fetches), "portal_checks")
-    stored(liveness.liveness_summary(checked.withColumnRenamed("verdict", "status")), "liveness")
+    checked = stored(sweeps.sweep_portal_gone(t.fetches), "portal_checks", folder)
+    stored(liveness.liveness_summary(checked.withColumnRenamed("verdict", "status")), "liveness", folder)
     if not dry_run:
-        stored(sweeps.apply_expired_deletes(t.jobs, checked, "verdict"), "jobs")
+        stored(sweeps.apply_expired_deletes(t.jobs, checked, "verdict"), "jobs", folder)
     return checked
 
 

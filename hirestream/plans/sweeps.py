@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import vocab
+from ..functions.text import contains_any
 from ..operators import liveness, tables
 from ..session import stored
 from ..sources import portal
@@ -49,13 +51,14 @@ _TS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 def write_backup(jobs: DataFrame, targets: DataFrame, run_ts, path: str) -> None:
     """Back up the targets' stored postings as JSON, one line each, in a folder for each employer.
 
-    No employer's postings have to fit into one value or one task.  Timestamps
+    No employer's postings have to fit into one value or one task, and the
+    number of files follows the size of the data.  Timestamps
     are written in the store's ISO format.
     """
     columns = [F.date_format(c, _TS).alias(c) if c in ("date", "vdate", "expirationdate") else F.col(c) for c in JOB_COLUMNS]
     (snapshot_jobs(jobs, targets)
      .select(F.date_format(F.lit(run_ts).cast("timestamp"), _TS).alias("extracted_at"), F.col("cif").alias("backup_cif"), *columns)
-     .write.mode("errorifexists").partitionBy("backup_cif").json(path))
+     .hint("rebalance", "backup_cif").write.mode("errorifexists").partitionBy("backup_cif").json(path))
 
 
 BACKUP_SCHEMA = ("extracted_at string, backup_cif string, url string, title string, company string, cif string, "
@@ -88,21 +91,52 @@ def sweep_portal_gone(fetches: DataFrame) -> DataFrame:
     return j.select("cif", "url", "title", "http_status", F.col("gone").alias("verdict"))
 
 
+class BackupMismatch(Exception):
+    """A backup does not hold the rows that it was made of."""
+
+
+def fingerprint(rows: DataFrame) -> tuple:
+    """Number of rows and sum of their hashes: equal for the same rows in any order, repeats counted."""
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*JOB_COLUMNS).cast("decimal(38, 0)"))).first())
+
+
 def sweep_backup(jobs: DataFrame, fetches: DataFrame, targets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Back up the targets' stored postings, then delete those whose page does not answer with 2xx.
 
-    Writes ``<folder>/backup``, one folder for each employer, before anything
-    is deleted, and the postings that are left to ``<folder>/jobs``.  Returns
-    the backup and the postings left, both read back, and the verdicts.
+    Writes ``<folder>/backup``, one folder for each employer, and reads it back:
+    unless it holds exactly the stored rows, the sweep stops with
+    ``BackupMismatch`` and deletes nothing.  Then writes the postings that are
+    left to ``<folder>/jobs``.  Returns the backup and the postings left, both
+    read back, and the verdicts.
     """
     read = jobs.sparkSession.read.schema(JOBS_SCHEMA)
-    snapshot_jobs(jobs, targets).write.partitionBy("cif").parquet(f"{folder}/backup")
+    snapshot = snapshot_jobs(jobs, targets)
+    snapshot.hint("rebalance", "cif").write.partitionBy("cif").parquet(f"{folder}/backup")
     backup = read.parquet(f"{folder}/backup").select(*JOB_COLUMNS)
+    if fingerprint(backup) != fingerprint(snapshot):
+        raise BackupMismatch(f"{folder}/backup differs from the stored postings; nothing was deleted")
     verdicts = stored(sweep_backup_by_status(backup, fetches, targets), "verdicts")
     tables.delete_jobs_by_url(jobs, verdicts.where("deleted")).write.parquet(f"{folder}/jobs")
     return backup, read.parquet(f"{folder}/jobs"), verdicts
 
 
+def restore_deleted(backup: DataFrame, left: DataFrame, checks: DataFrame, history: DataFrame) -> DataFrame:
+    """The postings left by ``sweep_backup``, and those deleted ones that work again, marked ``restored``.
+
+    A URL comes back, with all its backup rows as they were, if its latest
+    capture in ``history`` was made after the check that condemned it, was
+    answered with 2xx and shows no expiry notice.  ``checks`` holds the latest
+    check of each URL, as judged by status.
+    """
+    works = F.col("http_status").between(200, 299) & ~contains_any(F.lower(F.coalesce("body", F.lit(""))), vocab.EXPIRY_PHRASES)
+    latest = (history.select("url", "checked_at", "capture_id", works.alias("works")).groupBy("url")
+              .agg(F.max_by(F.struct("checked_at", "works"), F.struct("checked_at", "capture_id")).alias("last")))
+    again = (checks.where(F.col("not_2xx") == "expired").join(latest, "url")
+             .where(F.col("last.works") & (F.col("last.checked_at") > F.col("fetched_at"))).select("url"))
+    return (left.select(F.lit(False).alias("restored"), *JOB_COLUMNS)
+            .unionByName(backup.join(again, "url", "left_semi").select(F.lit(True).alias("restored"), *JOB_COLUMNS)))
+
+
 def written_sweep(backup: DataFrame, left: DataFrame, run_ts) -> DataFrame:
     """Both written outputs of ``sweep_backup`` row by row, with the folder that holds each row."""
     sizes = backup.groupBy("cif").agg(F.count(F.lit(1)).alias("count"))

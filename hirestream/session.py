@@ -70,17 +70,19 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's written outputs under the shared folder."""
+def work_dir(spark: SparkSession, name: str, folder: str | None = None) -> str:
+    """Where a job writes an output: ``<folder>/<name>``, or a fresh folder under the shared one if none is given."""
+    if folder:
+        return f"{folder.rstrip('/')}/{name}"
     return f"{shared_dir(spark)}/hirestream-work/{name}/{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """The rows, written once to a fresh shared folder and read from there.
+def stored(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """The rows, written once (see ``work_dir``) and read from there.
 
     For results that several outputs need: none of them repeats the work, a
     lost executor costs no more than a read, and joins see the real size.
     """
-    path = work_dir(rows.sparkSession, name)
+    path = work_dir(rows.sparkSession, name, folder)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -92,8 +92,8 @@ def extract_page_text(fetches: DataFrame, run_ts=None) -> DataFrame:
 
 def detail_signals(fetches: DataFrame, run_ts=None,
                    dictionary=vocab.ATS_KEYWORDS,
-                   expired_markers=vocab.DETAIL_EXPIRED_MARKERS) -> DataFrame:
-    """Per (run_ts, url), the latest detail capture reduced to small columns.
+                   expired_markers=vocab.DETAIL_EXPIRED_MARKERS, tags: bool = True) -> DataFrame:
+    """Per (run_ts, url), the latest detail capture reduced to small columns; without ``tags`` only whether it expired.
 
     The page text is turned into keyword hits, experience and flag tags,
     salary and an expiry flag right after the scan, so only these small
@@ -118,8 +118,7 @@ def detail_signals(fetches: DataFrame, run_ts=None,
                          rules.text_flags("lt").alias("flags"),
                          rules.salary("lt").alias("salary")))
     latest = F.struct("fetched_at", "fetch_id")
-    payload = F.struct("http_status", "expired", "has_text", "text_keywords", "experience", "flags",
-                       "salary")
+    payload = F.struct("http_status", "expired", *(["has_text", "text_keywords", "experience", "flags", "salary"] if tags else []))
     return (per_fetch.groupBy("run_ts", "url")
             .agg(F.max_by(payload, latest).alias("d"))
             .select("run_ts", "url", "d.*"))
@@ -154,7 +153,7 @@ def enrich_ats_jobs(fetches: DataFrame, run_ts=None) -> DataFrame:
 def detail_expired_rejects(fetches: DataFrame, run_ts=None) -> DataFrame:
     """Listing rows dropped because their detail capture failed or showed an expiry notice."""
     listing = parse_ats_listing(fetches, run_ts)
-    signals = detail_signals(fetches, run_ts)
+    signals = detail_signals(fetches, run_ts, tags=False)
     return (listing.join(signals.where("expired"), ["run_ts", "url"], "inner")
             .select("run_ts", "cif", F.lit("detail").alias("kind"), "url",
                     F.col("job_id").alias("item"),

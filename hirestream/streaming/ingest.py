@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ..operators import companies as comp
 from ..plans import ingest, replay
+from ..published import Publications
 from ..session import stored
 from ..sources.tables import JOBS_SCHEMA, SCHEMAS
-from .log import Publications, capture_stream, run_available
+from .captures import capture_stream, run_available
 
 POSTINGS_SCHEMA = f"{JOBS_SCHEMA}, run_ts timestamp, target_cif string, source_rank int, page_no int, pos int"
 EMPLOYERS_SCHEMA = ("run_ts timestamp, cif string, brand string, company string, resolved_cif string, active boolean, "

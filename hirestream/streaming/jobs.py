@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import liveness, reports
+from ..published import Log
 from ..sources import cards, registry
-from .log import Log, capture_stream, run_available
+from .captures import capture_stream, run_available
 
 VERDICT_SCHEMA = ("cif string, url string, fetch_id bigint, http_status int, status string, title string, "
                   "error string, fetched_at timestamp")

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirestream.plans import ingest, replay
+from hirestream.published import Attempt, Publications
 from hirestream.sources.tables import JOBS_SCHEMA, Tables
 from hirestream.streaming.ingest import facts, incremental_ingest, ingest_history, ingest_runs
-from hirestream.streaming.log import Attempt
-from tests.test_purge import RUNS, posting, stored_job, tables  # noqa: F401 - tables is a fixture
+from tests.test_purge import RUNS, posting, stored_job, tables
 
 
 def _publish(df, folder, name):
@@ -40,7 +40,7 @@ def test_restart_equals_one_pass(spark, smallest, scratch_dir):
     assert rows(restarted) == rows(at_once)
 
 
-def test_a_run_writes_only_its_own_rows_and_is_published_whole(spark, tables, scratch_dir, monkeypatch):  # noqa: F811
+def test_a_run_writes_only_its_own_rows_and_is_published_whole(spark, tables, scratch_dir, monkeypatch):
     staged, out = os.path.join(scratch_dir, "staged"), os.path.join(scratch_dir, "out")
     os.makedirs(staged)
     fetches, rest = tables["fetches"], (tables["targets"], tables["company_snapshots"])
@@ -59,7 +59,6 @@ def test_a_run_writes_only_its_own_rows_and_is_published_whole(spark, tables, sc
     with pytest.raises(Exception, match="disk full"):
         ingest_runs(spark, staged, *rest, out)
     monkeypatch.undo()
-    from hirestream.streaming.log import Publications
     assert rows(replay.state_after(tables["jobs"], *facts(Publications(spark, out)))) == before
     done = ingest_runs(spark, staged, *rest, out)
     assert {(r.url, r.date) for r in replay.state_after(tables["jobs"], *facts(done)).collect()} == {
@@ -106,7 +105,7 @@ def one_by_one(jobs, postings, employers):
 
 
 @pytest.mark.parametrize("stored", ["few", "later"])
-def test_history_equals_the_runs_one_by_one(spark, tables, stored):  # noqa: F811
+def test_history_equals_the_runs_one_by_one(spark, tables, stored):
     later = RUNS[1].replace(day=8)
     more = [stored_job(posting("b2"), "1000002", later), stored_job(posting("b2"), "1000002", None), stored_job(posting("a3"), "1000001", later),
             stored_job(posting("b1"), "1000004", later), stored_job(posting("c1"), None, RUNS[0]), stored_job(posting("a1"), "1000009", None)]
