@@ -466,10 +466,9 @@ def delete_jobs_by_url(spark: SparkSession, root: str, folder: str | None = None
 
 def export_run_payload(spark: SparkSession, root: str, run_ts=None, folder: str | None = None) -> DataFrame:
     """One payload for each employer, written to a folder of its own."""
-    t = _open(spark, root)
-    payloads = stored(ingest.export_run_payload(Inputs.from_tables(t), _run(t, run_ts)), "payloads", folder)
-    payloads.write.partitionBy("cif").text(work_dir(spark, "payload_files", folder))
-    return payloads
+    plan = _plan(_open(spark, root), run_ts)
+    ingest.write_payloads(plan, work_dir(spark, "payload_files", folder))
+    return ingest.export_run_payload(plan.inp, plan.run_ts, plan)
 
 
 def export_run_lines(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
@@ -508,9 +507,9 @@ def sweep_expired(spark: SparkSession, root: str, run_ts=None, delete: bool = Fa
 def expiry_report(spark: SparkSession, root: str, run_ts=None, folder: str | None = None) -> DataFrame:
     """Counts and URLs for each employer with an expired posting, also written as one JSON report each."""
     t = _open(spark, root)
-    report = stored(liveness.expiry_report(sweeps.sweep_expired(t.jobs, t.fetches, t.targets), _run(t, run_ts)), "expiry", folder)
-    report.write.partitionBy("cif").json(work_dir(spark, "expiry_reports", folder))
-    return report
+    checked, run = stored(sweeps.sweep_expired(t.jobs, t.fetches, t.targets), "checks", folder), _run(t, run_ts)
+    liveness.write_expiry_reports(checked, run, work_dir(spark, "expiry_reports", folder))
+    return liveness.expiry_report(checked, run)
 
 
 def sweep_backup_by_status(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

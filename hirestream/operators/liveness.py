@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..documents import write_documents
 from ..functions import rules, vocab
 from ..functions.text import JS_WHITESPACE_CHARS, contains_any
 from ..sources.tables import JOB_COLUMNS, captures
@@ -124,6 +125,18 @@ def expiry_report(checked: DataFrame, run_ts) -> DataFrame:
         "expired_jobs", "error_jobs")
 
 
+def write_expiry_reports(checked: DataFrame, run_ts, path: str) -> None:
+    """Write the reports of ``expiry_report`` as one JSON document per employer, however many URLs it lists."""
+    counts = liveness_summary(checked).where(F.col("expired") > 0)
+    heads = counts.select("cif", F.struct("cif", F.lit(run_ts).cast("timestamp").alias("timestamp"), "total", "active", "expired",
+                                          "error").alias("head"))
+
+    def urls(status: str, detail: str) -> DataFrame:
+        return checked.where(F.col("status") == status).select("cif", F.col("url").alias("place"), F.struct("url", detail).alias("item"))
+
+    write_documents(heads, {"expired_jobs": urls("expired", "title"), "error_jobs": urls("error", "error")}, path)
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 CLASSIFY_BY_STATUS_SQL = """

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..documents import write_documents
 from ..functions import rules, vocab
 from ..operators import companies as comp
 from ..operators import merge, model, tables
@@ -210,14 +211,25 @@ def employer_payloads(postings: DataFrame, res: DataFrame, targets: DataFrame) -
     t = comp.resolved_only(res).join(targets.select("cif", "site"), "cif", "left").join(per, ["run_ts", "cif"], "left")
     jobs = F.coalesce(F.transform("items", lambda x: x["job"]),
                       F.array().cast("array<struct<" + ",".join(f"{c}:{_json_type(c)}" for c in JOB_COLUMNS) + ">>"))
-    payload = F.to_json(F.struct(
-        F.coalesce(F.col("site"), F.lit(vocab.UNKNOWN_SOURCE)).alias("source"),
-        F.date_format("run_ts", _TS_FORMAT).alias("scrapedAt"),
-        F.col("company").alias("company"), F.col("resolved_cif").alias("cif"),
-        jobs.alias("jobs")))
+    payload = F.to_json(F.struct(*_payload_fields(), jobs.alias("jobs")))
     return t.select("run_ts", "cif", payload.alias("payload"))
 
 
+def _payload_fields() -> list[F.Column]:
+    return [F.coalesce(F.col("site"), F.lit(vocab.UNKNOWN_SOURCE)).alias("source"),
+            F.date_format("run_ts", _TS_FORMAT).alias("scrapedAt"),
+            F.col("company").alias("company"), F.col("resolved_cif").alias("cif")]
+
+
+def write_payloads(plan: RunPlan, path: str) -> None:
+    """Write the payload of every resolved target of one run, however many postings it has (see ``write_documents``)."""
+    heads = (comp.resolved_only(plan.resolution).join(plan.inp.targets.select("cif", "site"), "cif", "left")
+             .select("cif", F.struct(*_payload_fields()).alias("head")))
+    postings = plan.batch.select(F.col("target_cif").alias("cif"), F.struct("source_rank", "page_no", "pos", "url").alias("place"),
+                                 _job_json_struct().alias("item"))
+    write_documents(heads, {"jobs": postings}, path)
+
+
 def export_run_payload(inp: Inputs, run_ts, plan: RunPlan | None = None) -> DataFrame:
     """The payload of every resolved target for one run."""
     plan = plan or RunPlan(inp, run_ts)
@@ -271,6 +283,7 @@ def run_daily_ingest(inp: Inputs, run_ts, out_root: str, version: str) -> dict[s
     plan = RunPlan(inp, run_ts)
     root = out_root.rstrip("/")
     paths = {"jobs": tables.write_state(plan.state, out_root, "jobs", version)}
+    plan.state = tables.read_state(inp.jobs.sparkSession, paths["jobs"])  # the summary counts what was written
     docs = comp.company_documents(plan.resolution, inp.targets)
     paths["companies"] = tables.write_state(comp.upsert_companies(inp.companies, docs), out_root,
                                             "companies", version)
@@ -278,7 +291,7 @@ def run_daily_ingest(inp: Inputs, run_ts, out_root: str, version: str) -> dict[s
     comp.registry_cache_records(plan.resolution).write.json(paths["registry_cache"])
     # one folder per employer, holding that employer's payload
     paths["payloads"] = f"{root}/payloads/v={version}"
-    export_run_payload(inp, run_ts, plan).write.partitionBy("cif").text(paths["payloads"])
+    write_payloads(plan, paths["payloads"])
     paths["rejects"] = tables.write_state(ingest_rejects(inp, run_ts, plan), out_root, "rejects", version)
     paths["run_summary"] = tables.write_state(run_summary(inp, run_ts, plan), out_root, "run_summary", version)
     return paths

@@ -154,7 +154,7 @@ def run_sweep(jobs: DataFrame, fetches: DataFrame, targets: DataFrame, run_ts, o
     paths = {"checks": tables.write_state(sweep_expired(jobs, fetches, targets), out_root, "sweep_checks", version)}
     checked = tables.read_state(jobs.sparkSession, paths["checks"])
     paths["expiry_reports"] = f"{root}/expiry_reports/v={version}"
-    liveness.expiry_report(checked, run_ts).write.partitionBy("cif").json(paths["expiry_reports"])
+    liveness.write_expiry_reports(checked, run_ts, paths["expiry_reports"])
     paths["liveness"] = tables.write_state(liveness.liveness_summary(checked), out_root, "liveness", version)
     if delete:
         paths["jobs"] = tables.write_state(apply_expired_deletes(jobs, checked), out_root, "jobs", version)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 
 from hirestream import entrypoints as jobs
+from hirestream.documents import write_documents
 from hirestream.functions import vocab
+from hirestream.operators import liveness
 from hirestream.sources.tables import JOBS_SCHEMA, SCHEMAS
 from tests.test_sources import RUN, fetches
 
@@ -116,8 +119,7 @@ def test_register_searches_documents_and_cache(spark, root):
 def test_daily_ingest_writes_its_outputs_where_asked(spark, root, scratch_dir):
     state = jobs.daily_ingest(spark, root, folder=scratch_dir)
     assert rows(state, "url", "cif") == sorted([(J1, "1000001"), (J2, "1000001"), ("old", "1000001"), ("n", None)], key=repr)
-    payload = spark.read.text(f"{scratch_dir}/daily_ingest/payloads/v=1").where("cif = '1000001'").first()
-    document = json.loads(payload[0])
+    document = read_documents(f"{scratch_dir}/daily_ingest/payloads/v=1")["1000001"]
     assert [job["url"] for job in document.pop("jobs")] == [J1, J2]
     assert document == {"source": "ats", "scrapedAt": "2026-01-18T06:00:00.000Z", "company": "ACME SRL", "cif": "1000001"}
 
@@ -136,3 +138,35 @@ def test_every_rule_of_the_job_model(spark, scratch_dir):
     spark.createDataFrame([tuple(row.values()) for row in table], JOBS_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/jobs.parquet")
     found = [(row.violations, row.valid) for row in jobs.validate_jobs(spark, scratch_dir).collect()]
     assert found == [([], True), ([], True), (["cif_format", "title_untrimmed", "url_format"], False), *(([name], False) for name in broken)]
+
+
+def read_documents(path):
+    return {folder.name.removeprefix("cif="): json.loads("".join(part.read_text() for part in sorted(folder.glob("part-*"))))
+            for folder in Path(path).glob("cif=*")}
+
+
+def test_a_large_document_spans_files_and_reads_as_one(spark, scratch_dir):
+    heads = spark.createDataFrame([("1", ("one",)), ("2", ("two }",))], "cif string, head struct<name: string>")
+    items = [(str(i % 3), i, (f'"{i}"\n', None)) for i in range(3000) if i % 3 != 2 or i < 3]
+    lists = {"all": spark.createDataFrame(items, "cif string, place int, item struct<id: string, none: int>").repartition(7),
+             "few": spark.createDataFrame([("1", 5, ("x",)), ("9", 1, ("no document",))], "cif string, place int, item struct<id: string>")}
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_documents(heads, lists, f"{scratch_dir}/documents")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(list(Path(scratch_dir, "documents", "cif=1").glob("part-*"))) > 2
+    assert read_documents(f"{scratch_dir}/documents") == {
+        "1": {"name": "one", "all": [{"id": f'"{i}"\n'} for i in range(1, 3000, 3)], "few": [{"id": "x"}]},
+        "2": {"name": "two }", "all": [{"id": '"2"\n'}], "few": []}}
+
+
+def test_expiry_reports_list_every_url(spark, scratch_dir):
+    checked = spark.createDataFrame([("1", "b", "expired", "B", None), ("1", "a", "expired", None, None), ("1", "c", "error", None, "dns"),
+                                     ("1", "d", "active", "D", None), ("2", "e", "active", "E", None)],
+                                    "cif string, url string, status string, title string, error string")
+    liveness.write_expiry_reports(checked, RUN, f"{scratch_dir}/reports")
+    assert read_documents(f"{scratch_dir}/reports") == {"1": {
+        "cif": "1", "timestamp": "2026-01-18T06:00:00.000Z", "total": 4, "active": 1, "expired": 2, "error": 1,
+        "expired_jobs": [{"url": "a"}, {"url": "b", "title": "B"}], "error_jobs": [{"url": "c", "error": "dns"}]}}
+    report = liveness.expiry_report(checked, RUN).first().asDict(recursive=True)
+    assert report["expired_jobs"] == [{"url": "a", "title": None}, {"url": "b", "title": "B"}] and report["total"] == 4
