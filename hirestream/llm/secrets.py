@@ -24,28 +24,44 @@ FORMS = (
 #: Strings worth a look: 20 characters or more, with a digit and a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
 #: Least log-likelihood ratio, in nats.
-LEAST_RATIO = 12.0
+LEAST_RATIO = 30.0
 SAMPLE_DOCS = 500
 SIZE = 128
 
 
 def labelled_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """Strings (value, random) to learn from: digests are random, words of the corpus are not.
+    """Strings (value, random) to learn from: digests are random; words, names, paths, times and UUIDs are not.
 
     The words come from about ``sample_docs`` documents chosen by a hash of
-    their rows, alone and joined into identifiers.
+    their rows, alone and joined into identifiers of the forms that programs,
+    cameras and file systems give their names.
     """
     every = max(1, docs.count() // sample_docs)
     chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(every)) == 0).select("doc_id", "text")
-    words = chosen.select(F.regexp_extract_all("text", F.lit("[A-Za-z]{3,}"), 0).alias("w"))
-    ordinary = words.select(F.explode(F.concat("w", F.array(F.array_join(F.slice("w", 1, 50), "_"),
-                                                            F.array_join(F.slice("w", 51, 50), "-")))).alias("value"))
-    digests = F.array(*[F.base64(F.unhex(F.sha2(F.concat_ws(":", F.lit(i), F.xxhash64("text")), 256))) for i in range(16)])
+    words = chosen.select(F.xxhash64("text").alias("seed"), F.regexp_extract_all("text", F.lit("[A-Za-z]{3,}"), 0).alias("w"))
+    ordinary = words.select(F.explode(F.concat("w", F.flatten(F.transform(F.sequence(F.lit(0), F.lit(15)), _names)))).alias("value"))
+    digests = F.array(*[F.base64(F.unhex(F.sha2(F.concat_ws(":", F.lit(i), F.xxhash64("text")), 256))) for i in range(48)])
     random = chosen.select(F.explode(digests).alias("value"))
     return ordinary.select("value", F.lit(False).alias("random")).unionByName(
         random.select("value", F.lit(True).alias("random")))
 
 
+def _names(i: Column) -> Column:
+    """Identifiers made of a few of a document's words (w) and numbers drawn by its hash (seed)."""
+    few = F.slice("w", i * 4 + 1, 4)
+    number = F.pmod(F.xxhash64("seed", i), F.lit(10**9))
+    camel = F.array_join(F.transform(few, F.initcap), "")
+    time = F.timestamp_seconds(number * 2)
+    digits = F.md5(number.cast("string").cast("binary"))
+    return F.array(
+        F.concat(camel, number % 10), F.concat(F.lower(F.substring(camel, 1, 1)), F.substring(camel, 2, 100), number % 100),
+        F.concat(F.lower(F.array_join(few, "/")), F.lit("/v"), number % 10, F.lit("/"), camel),
+        F.concat(F.lower(F.array_join(few, "_")), F.lit("_"), number % 1000), F.concat(F.array_join(few, "-"), F.lit("-"), number % 100),
+        F.concat(F.upper(F.array_join(F.slice(few, 1, 2), "_")), F.date_format(time, "_yyyyMMdd_HHmmss_"), F.lpad((number % 10000).cast("string"), 4, "0")),
+        F.concat(F.date_format(time, "yyyy-MM-dd'T'HH-mm-ss-SSS'Z'-"), F.lower(F.array_join(F.slice(few, 1, 2), "-"))),
+        F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"))
+
+
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every pair of ASCII characters, random against ordinary.
 
