@@ -1,23 +1,27 @@
-"""Language-model scores from a probabilistic suffix tree.
-
-The tree predicts a text character by character.  Its states are contexts of
-different lengths: a longer context is kept only where the corpus shows that
-the next character depends on it (a divergence test against the context without
-its oldest character).  Each state's distribution is smoothed with that of its
-longest shorter one, and a text is scored from the longest state that matches
-at every position.  A word count model over the same training documents gives
-a baseline.
+"""Language-model scores from a probabilistic suffix tree over words.
+
+The tree's states are contexts of different lengths, the words just before a
+position.  A longer context is kept only where the corpus shows that the next
+word depends on it (a divergence test against the context without its oldest
+word).  Each state's distribution is smoothed with that of the next shorter
+state, and a text is scored from the longest state that matches at every
+position.  The empty context is a word count model over the same training
+documents, which is also returned as the baseline.
+
+Contexts grow by a word in each pass over the corpus, and only beyond those that
+were kept, until none is kept any more; so their number and length follow the
+corpus.  Words too rare to be a context share one symbol in the tree and are told
+apart by their counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
@@ -25,213 +29,210 @@ from .blocks import BLOCK_CHARS, in_blocks, with_totals
 from .substrings import texts
 from .words import LOWER, hashes, utf8
 
-#: Longest context, and bits of a symbol: 64 symbols are the end of a text, any rare character, and the most frequent ones.
-DEPTH, BITS = 4, 6
-END, RARE, SYMBOLS = 0, 1, 1 << BITS
-CODE_POINTS = 0x110000
 #: A context needs so many occurrences, and so many nats gained over the shorter context on all of them together.
 LEAST_COUNT, LEAST_GAIN = 50, 25.0
-#: Model size; the contexts that gain most are kept.
-MAX_STATES = 30_000
-#: Weight, in characters seen, of the shorter context's distribution.
-PRIOR = 4.0
-PIECE_BYTES = 2_000_000
+#: The symbol of every rare word; the frequent ones follow.
+RARE = 0
+PIECE_BYTES = 8_000_000
 
 
-def pieces(documents: list[bytes], size: int = PIECE_BYTES) -> Iterator[list[bytes]]:
-    """The texts in groups of about ``size`` bytes, since a text takes many times its size while it is worked on."""
-    ends = np.cumsum([len(text) for text in documents]) // size
-    cuts = np.flatnonzero(np.diff(ends)) + 1
-    for start, end in zip([0, *cuts], [*cuts, len(documents)]):
-        yield documents[start:end]
+class Tokens:
+    """Hashes of the words of some texts in lower case (A-Z); the hash of no bytes closes each text."""
 
+    def __init__(self, documents: list[bytes]):
+        found = [hashes([*text.translate(LOWER).split(), b""]) for text in documents]
+        self.values = np.concatenate([np.empty(0, np.uint64), *found])
+        self.lengths = np.array([len(words) for words in found], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.offsets = np.arange(len(self.values)) - np.repeat(self.starts, self.lengths)
 
-def code_points(text: bytes) -> np.ndarray:
-    """Characters of the words of a text, in lower case (A-Z) and joined by single spaces."""
-    return np.frombuffer(b" ".join(text.translate(LOWER).split()).decode().encode("utf-32-le"), np.uint32)
 
-
-def grams(symbols: np.ndarray) -> np.ndarray:
-    """Every symbol with the DEPTH symbols before it as one number, the latest in the lowest bits.
-
-    ``symbols`` holds texts that each close with END; before the first
-    character of a text stand as many ENDs as needed.
-    """
-    codes = symbols.astype(np.uint32)
-    fresh = np.concatenate(([True], symbols[:-1] == END))  # the first symbol of a text
-    for back in range(1, DEPTH + 1):
-        before = np.zeros_like(codes)
-        before[back:] = symbols[:-back]
-        if back > 1:
-            fresh[1:] |= fresh[:-1].copy()
-        before[fresh] = END
-        codes |= before << np.uint32(BITS * back)
-    return codes
+def places(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the wanted numbers stand in sorted values, and which of them do."""
+    if not len(values):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return at, values[at] == wanted
 
 
 @dataclass
 class Tree:
-    """A trained tree: frequent characters, costs of rare ones, contexts by length, and their distributions."""
+    """A trained tree; state 0 is the empty context.
+
+    ``words`` are the hashes of the frequent words, rising.  ``contexts[k]``
+    holds the states of k + 1 words, each as the state without its oldest word and
+    that word's symbol in one number, rising; states are numbered in this order.
+    ``keys`` (state and next symbol in one number, rising) and ``log10`` give the
+    symbols seen after each state.  Any other symbol costs ``other[state]`` on top
+    of what ``shorter[state]`` gives it.
+    """
 
-    alphabet: np.ndarray
-    rare: dict[int, float]
-    rare_else: float
+    words: np.ndarray
+    total: int
+    distinct: int
+    rare_log10: float
     contexts: list[np.ndarray]
+    keys: np.ndarray
     log10: np.ndarray
-
-    @cached_property
-    def symbol_of(self) -> np.ndarray:
-        table = np.full(CODE_POINTS, RARE, np.uint8)
-        table[self.alphabet] = np.arange(2, 2 + len(self.alphabet))
-        return table
-
-    @cached_property
-    def cost(self) -> np.ndarray:
-        """log10 of each character's share among the rare ones; 0 for the frequent."""
-        table = np.full(CODE_POINTS, self.rare_else, np.float32)
-        table[list(self.rare)] = list(self.rare.values())
-        table[self.alphabet] = 0
-        return table
-
-    @cached_property
-    def state_of(self) -> np.ndarray:
-        """The longest state of every context of DEPTH symbols."""
-        table, state = np.zeros(1 << BITS * DEPTH, np.uint16), 1
-        for length, contexts in enumerate(self.contexts, 1):
-            table.reshape(-1, 1 << BITS * length)[:, contexts] = np.arange(state, state + len(contexts))
-            state += len(contexts)
-        return table
-
-    def symbols(self, characters: list[np.ndarray]) -> np.ndarray:
-        return np.concatenate([x for text in characters for x in (self.symbol_of[text], np.zeros(1, np.uint8))])
-
-    def score(self, documents: list[bytes]) -> np.ndarray:
-        """log10 probability of each text's words and its end."""
-        return np.concatenate([self._score(part) for part in pieces(documents)])
-
-    def _score(self, documents: list[bytes]) -> np.ndarray:
-        characters = [code_points(text) for text in documents]
-        codes = grams(self.symbols(characters))
-        each = self.log10[self.state_of[codes >> np.uint32(BITS)], codes & np.uint32(SYMBOLS - 1)]
-        starts = np.cumsum([0, *(len(c) + 1 for c in characters)])[:-1]
-        return np.add.reduceat(each, starts, dtype=np.float64) + [self.cost[c].sum(dtype=np.float64) for c in characters]
-
-
-def counted(docs: DataFrame, count, names: str = "code long, n long") -> DataFrame:
-    """Sum of ``count(texts)``, a pair of arrays with codes and their counts, over all documents."""
+    other: np.ndarray
+    shorter: np.ndarray
+
+    def symbols(self, hashed: np.ndarray) -> np.ndarray:
+        place, known = places(self.words, hashed)
+        return np.where(known, place + 1, RARE)
+
+    def states(self, tokens: Tokens, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The longest state at every position; and the positions where the tree can still grow, with codes of the next contexts."""
+        state, at, first = np.zeros(len(symbols), np.int64), np.arange(len(symbols)), 1
+        end = self.symbols(hashes([b""]))[0]
+        for back in range(1, len(self.contexts) + 2):
+            before = np.where(tokens.offsets[at] >= back, symbols[at - back], end)
+            codes = state[at] << 32 | before
+            if back > len(self.contexts):
+                return state, at, codes
+            place, known = places(self.contexts[back - 1], codes)
+            at = at[known]
+            state[at] = first + place[known]
+            first += len(self.contexts[back - 1])
+
+    def next_log10(self, state: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """log10 probability of each symbol after a state."""
+        found, at = np.zeros(len(state)), np.arange(len(state))
+        while len(at):
+            place, known = places(self.keys, state << 32 | symbols)
+            found[at] += np.where(known, self.log10[place], self.other[state])
+            at, state, symbols = at[~known], self.shorter[state[~known]], symbols[~known]
+        return found
+
+    def score(self, tokens: Tokens, log10_counts: np.ndarray) -> np.ndarray:
+        """log10 probability of every token, given log10 of its count in training documents plus one."""
+        symbols = self.symbols(tokens.values)
+        return self.next_log10(self.states(tokens, symbols)[0], symbols) + np.where(symbols == RARE, log10_counts - self.rare_log10, 0)
+
+    def grow(self, contexts: np.ndarray, sizes: np.ndarray, symbols: np.ndarray, n: np.ndarray) -> None:
+        """Add states a word longer than the longest, with the symbols seen after each and their counts.
+
+        The weight of the shorter state is the number of different symbols seen.
+        """
+        owner, shorter = np.repeat(np.arange(len(contexts)), sizes), contexts >> 32
+        total = np.bincount(owner, n) + sizes
+        p = sizes[owner] * 10 ** self.next_log10(shorter[owner], symbols)
+        self.contexts.append(contexts)
+        self.keys = np.concatenate([self.keys, owner + len(self.other) << 32 | symbols])
+        self.log10 = np.concatenate([self.log10, np.log10((n + p) / total[owner]).astype(np.float32)])
+        self.other = np.concatenate([self.other, np.log10(sizes / total).astype(np.float32)])
+        self.shorter = np.concatenate([self.shorter, shorter])
+
+
+def pieces(source: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    """The texts of Arrow batches, some megabytes at a time, since a text takes many times its size while it is worked on."""
+    held, size = [], 0
+    for batch in source:
+        for text in utf8(batch["text"]):
+            held.append(text or b"")
+            size += len(held[-1])
+            if size > PIECE_BYTES:
+                yield Tokens(held)
+                held, size = [], 0
+    if held:
+        yield Tokens(held)
+
+
+def word_counts(docs: DataFrame, least_count: int) -> Tree:
+    """The tree with only the empty context, which predicts a word by its count plus one."""
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, source):
-            found = [count(part) for part in pieces([text or b"" for text in utf8(batch["text"])])]
-            codes, place = np.unique(np.concatenate([codes for codes, _ in found]), return_inverse=True)
-            n = np.bincount(place, np.concatenate([n for _, n in found])).astype(np.int64)
-            yield pa.record_batch({"code": pa.array(codes, pa.int64()), "n": pa.array(n)})
-
-    return docs.select("text").mapInArrow(batches, names).groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def train(docs: DataFrame, least_count: int = LEAST_COUNT, least_gain: float = LEAST_GAIN,
-          max_states: int = MAX_STATES) -> Tree:
+        for tokens in pieces(source):
+            words, n = np.unique(tokens.values, return_counts=True)
+            yield pa.record_batch({"word": pa.array(words.view(np.int64)), "n": pa.array(n, pa.int64())})
+
+    counts = docs.select("text").mapInArrow(batches, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")) \
+        .groupBy(F.when(F.col("n") >= least_count, F.col("word")).alias("word")) \
+        .agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
+    frequent, rare = counts.filter(counts["word"].is_valid()), counts.filter(counts["word"].is_null())
+    words, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    total, distinct = (sum(counts[name].to_pylist()) for name in ("n", "words"))
+    rare_mass = sum(rare["n"].to_pylist()) + sum(rare["words"].to_pylist()) + 1
+    order = np.argsort(words)
+    root = np.concatenate([[rare_mass], n[order] + 1]) / (total + distinct + 1)
+    return Tree(words[order], total, distinct, float(np.log10(rare_mass)), [], np.arange(len(root)), np.log10(root),
+                np.zeros(1), np.zeros(1, np.int64))
+
+
+def train(docs: DataFrame, least_count: int = LEAST_COUNT, least_gain: float = LEAST_GAIN) -> Tree:
     """Learn a tree from the texts of all given documents.
 
-    Counts are taken and tested in Spark; the driver receives the characters
-    in use and the retained contexts, which the model size bounds.
+    A context is kept if its own distribution shortens the corpus by
+    ``least_gain`` nats against that of the shorter context, after paying for
+    naming each word seen after it once.  Counts are taken and tested in Spark.
+    The driver and the tasks hold the frequent words and the kept contexts; each
+    of them stands for ``least_count`` occurrences or more, but their number has no
+    limit and grows with the corpus.
     """
-    def characters(documents: list[bytes]):
-        return np.unique(np.concatenate([np.empty(0, np.uint32), *map(code_points, documents)]), return_counts=True)
-
-    seen = sorted(((row["n"], row["code"]) for row in counted(docs, characters).collect()), reverse=True)
-    alphabet = np.array([code for _, code in seen[:SYMBOLS - 2]], np.int64)
-    others = seen[SYMBOLS - 2:]
-    total = sum(n for n, _ in others) + CODE_POINTS
-    tree = Tree(alphabet, {code: float(np.log10((n + 1) / total)) for n, code in others}, float(-np.log10(total)), [], None)
-    spelled = docs.sparkSession.sparkContext.broadcast((alphabet, tree.rare))
-
-    def all_grams(documents: list[bytes]):
-        coder = Tree(*spelled.value, 0.0, [], None)
-        return np.unique(grams(coder.symbols([code_points(text) for text in documents])), return_counts=True)
-
-    deepest = counted(docs, all_grams).checkpoint()
-    levels = [deepest.groupBy(F.col("code").bitwiseAND((1 << BITS * (length + 1)) - 1).alias("code")).agg(F.sum("n").alias("n"))
-              for length in range(DEPTH)] + [deepest]
-    shares = [level.withColumn("context", F.shiftright("code", BITS)).withColumn(
-        "n_context", F.sum("n").over(Window.partitionBy("context"))) for level in levels]
-    tests = None
-    for length in range(1, DEPTH + 1):
-        shorter = shares[length - 1].select(F.col("code").alias("suffix"), (F.col("n") / F.col("n_context")).alias("p"))
-        longer = shares[length].where(F.col("n_context") >= least_count).withColumn(
-            "suffix", F.col("code").bitwiseAND((1 << BITS * length) - 1))
-        gain = F.sum(F.col("n") * F.ln(F.col("n") / F.col("n_context") / F.col("p")))
-        found = longer.join(shorter, "suffix").groupBy("context").agg(
-            gain.alias("gain"), F.collect_list(F.struct("code", "n")).alias("next")).where(F.col("gain") >= least_gain) \
-            .select(F.lit(length).alias("length"), "context", "gain", "next")
-        tests = found if tests is None else tests.unionByName(found)
-    kept = tests.orderBy(F.desc("gain"), "length", "context").limit(max_states).collect()
-    root = np.ones(SYMBOLS)
-    for row in levels[0].collect():
-        root[row["code"]] += row["n"]
-    return _grow(tree, root / root.sum(), sorted(kept, key=lambda row: (row["length"], row["context"])))
-
-
-def _grow(tree: Tree, root: np.ndarray, kept: list) -> Tree:
-    """Smooth the distribution of every retained context with that of its longest shorter one."""
-    states: dict[tuple[int, int], np.ndarray] = {(0, 0): root}
-    contexts: list[list[int]] = [[] for _ in range(DEPTH)]
-    for row in kept:
-        length, context = row["length"], row["context"]
-        shorter = next(states[key] for key in ((k, context & ((1 << BITS * k) - 1)) for k in range(length - 1, -1, -1))
-                       if key in states)
-        counts = PRIOR * shorter
-        for code, n in row["next"]:
-            counts[code & (SYMBOLS - 1)] += n
-        states[length, context] = counts / counts.sum()
-        contexts[length - 1].append(context)
-    tree.contexts = [np.array(level, np.int64) for level in contexts]
-    tree.log10 = np.log10(np.array(list(states.values()))).astype(np.float32)
-    return tree
-
-
-def score(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    tree = word_counts(docs, least_count)
+    while True:
+        so_far = docs.sparkSession.sparkContext.broadcast(tree)
+
+        def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tokens in pieces(source):
+                symbols = so_far.value.symbols(tokens.values)
+                _, at, codes = so_far.value.states(tokens, symbols)
+                contexts, place = np.unique(codes, return_inverse=True)
+                pairs, n = np.unique(place << 32 | symbols[at], return_counts=True)
+                yield pa.record_batch({"context": pa.array(contexts[pairs >> 32], pa.int64()),
+                                       "symbol": pa.array(pairs & 0xFFFFFFFF, pa.int64()), "n": pa.array(n, pa.int64())})
+
+        @F.arrow_udf("double")
+        def expected(contexts: pa.Array, symbols: pa.Array) -> pa.Array:
+            return pa.array(so_far.value.next_log10(contexts.to_numpy() >> 32, symbols.to_numpy()) * np.log(10))
+
+        n, n_context = F.col("n"), F.sum("n")
+        found = docs.select("text").mapInArrow(batches, "context long, symbol long, n long") \
+            .groupBy("context", "symbol").agg(F.sum("n").alias("n")).withColumn("ln_p", expected("context", "symbol")) \
+            .groupBy("context").agg(
+                n_context.alias("n"), F.array_sort(F.collect_list(F.struct("symbol", "n"))).alias("next"),
+                (F.sum(n * F.ln(n) - (n - 1) * F.col("ln_p")) - n_context * F.ln(n_context)).alias("gain")) \
+            .where((n >= least_count) & (F.col("gain") >= least_gain)).select("context", "next").orderBy("context").toArrow()
+        if not len(found):
+            return tree
+        following = found["next"].combine_chunks()
+        tree.grow(found["context"].to_numpy(), following.value_lengths().to_numpy(),
+                  following.flatten().field("symbol").to_numpy(), following.flatten().field("n").to_numpy())
+
+
+def score(docs: DataFrame, block_chars: int = BLOCK_CHARS, least_count: int = LEAST_COUNT,
+          least_gain: float = LEAST_GAIN) -> DataFrame:
     """Score every document by models learned from those whose column ``held_out`` is false.
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens
     that occur in training documents), train_tokens, base_score (log10
-    probability by smoothed word counts) and score (by the suffix tree).  A
-    null text counts as empty and is scored as an end alone.  Without training
-    documents both models are uniform.
+    probability by smoothed word counts) and score (by the suffix tree).  Both
+    models give all words that training documents lack one common share.  A null
+    text counts as empty and is scored as an end alone.  Without training
+    documents every score is 0.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    tree = spark.sparkContext.broadcast(train(docs.where(~F.col("held_out"))))
-
-    def tokens(documents: pa.Table):
-        words = [text.translate(LOWER).split() for text in texts(documents)]
-        found = [hashes([*text, b""]) for text in words]  # no word is empty: its hash stands for the end
-        return np.concatenate(found), np.array([len(f) for f in found])
+    model = train(docs.where(~F.col("held_out")), least_count, least_gain)
+    tree = spark.sparkContext.broadcast(model)
 
     def keys_of(documents: pa.Table):
-        found, lengths = tokens(documents)
-        training = np.repeat(~documents["held_out"].to_numpy(), lengths)
-        keys, place = np.unique(found, return_inverse=True)
-        return keys, np.bincount(place, training)
-
-    def finish(documents: pa.Table, totals: np.ndarray, first: np.ndarray) -> pa.Table:
-        found, lengths = tokens(documents)
-        counts = totals[np.unique(found, return_inverse=True)[1]]
-        starts = np.cumsum(lengths) - lengths
-        new_words = np.zeros(len(lengths), np.int64)
-        new_words[0] = np.count_nonzero(first & (totals > 0))
+        tokens = Tokens(texts(documents))
+        keys, place = np.unique(tokens.values, return_inverse=True)
+        return keys, np.bincount(place, np.repeat(~documents["held_out"].to_numpy(), tokens.lengths))
+
+    def finish(documents: pa.Table, totals: np.ndarray, _: np.ndarray) -> pa.Table:
+        tokens = Tokens(texts(documents))
+        counts = totals[np.unique(tokens.values, return_inverse=True)[1]]
+        log10_counts = np.log10(counts + 1.0)
+        base = log10_counts - np.log10(tree.value.total + tree.value.distinct + 1)
         return pa.table({
-            "doc_id": documents["doc_id"], "held_out": documents["held_out"], "n_tokens": pa.array(lengths, pa.int64()),
-            "n_known": pa.array(np.add.reduceat(counts > 0, starts, dtype=np.int64)),
-            "log10_counts": pa.array(np.add.reduceat(np.log10(counts + 1.0), starts)),
-            "score": pa.array(tree.value.score(texts(documents))), "new_words": pa.array(new_words)})
+            "doc_id": documents["doc_id"], "held_out": documents["held_out"], "n_tokens": pa.array(tokens.lengths),
+            "n_known": pa.array(np.add.reduceat(counts > 0, tokens.starts, dtype=np.int64)),
+            "train_tokens": pa.array(np.full(len(tokens.lengths), tree.value.total, np.int64)),
+            "base_score": pa.array(np.add.reduceat(base, tokens.starts)),
+            "score": pa.array(np.add.reduceat(tree.value.score(tokens, log10_counts), tokens.starts))})
 
     blocks, n = in_blocks(docs.select("doc_id", "text", "held_out"), block_chars)
-    scored = with_totals(blocks, n, keys_of, finish,
-                         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
-                         "n_known long, log10_counts double, score double, new_words long").checkpoint()
-    total, distinct = scored.agg(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.sum("new_words")).first()
-    total, distinct = total or 0, distinct or 0
-    return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("log10_counts") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"), "score")
+    return with_totals(blocks, n, keys_of, finish,
+                       f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
+                       "n_known long, train_tokens long, base_score double, score double")

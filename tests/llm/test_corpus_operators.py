@@ -221,8 +221,6 @@ def test_language_model_counts_and_probabilities(spark, texts):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), total)
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens))
         assert row.score < 0
-    tree = suffix_tree.train(docs)
-    assert np.allclose((10 ** tree.log10.astype(float)).sum(axis=1), 1, atol=1e-4)
     assert suffix_tree.score(docs.limit(0)).count() == 0
 
 
