@@ -109,21 +109,39 @@ class Tree:
         symbols = self.symbols(tokens.values)
         return self.next_log10(self.states(tokens, symbols)[0], symbols) + np.where(symbols == RARE, log10_counts - self.rare_log10, 0)
 
-    def grow(self, contexts: np.ndarray, sizes: np.ndarray, symbols: np.ndarray, n: np.ndarray) -> None:
-        """Add states a word longer than the longest, with the symbols seen after each and their counts.
+    def gains(self, contexts: np.ndarray, n: np.ndarray, owner: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Nats that each context's own distribution saves, after paying for naming each symbol seen after it once.
 
-        The weight of the shorter state is the number of different symbols seen.
+        ``owner``, ``symbols`` and ``seen`` hold the context, symbol and count of
+        those that occur again; one that occurs once saves nothing.
         """
-        owner, shorter = np.repeat(np.arange(len(contexts)), sizes), contexts >> 32
-        total = np.bincount(owner, n) + sizes
-        p = sizes[owner] * 10 ** self.next_log10(shorter[owner], symbols)
+        ln_p = self.next_log10(contexts[owner] >> 32, symbols) * np.log(10)
+        return np.bincount(owner, seen * np.log(seen) - (seen - 1) * ln_p, len(contexts)) - n * np.log(n)
+
+    def grow(self, contexts: np.ndarray, n: np.ndarray, distinct: np.ndarray, owner: np.ndarray, symbols: np.ndarray,
+             seen: np.ndarray) -> None:
+        """Add states a word longer than the longest (see ``gains``).
+
+        One occurrence of each different symbol goes to the shorter state's distribution.
+        """
+        shorter = contexts >> 32
+        p = distinct[owner] * 10 ** self.next_log10(shorter[owner], symbols)
         self.contexts.append(contexts)
         self.keys = np.concatenate([self.keys, owner + len(self.other) << 32 | symbols])
-        self.log10 = np.concatenate([self.log10, np.log10((n + p) / total[owner]).astype(np.float32)])
-        self.other = np.concatenate([self.other, np.log10(sizes / total).astype(np.float32)])
+        self.log10 = np.concatenate([self.log10, np.log10((seen - 1 + p) / n[owner]).astype(np.float32)])
+        self.other = np.concatenate([self.other, np.log10(distinct / n).astype(np.float32)])
         self.shorter = np.concatenate([self.shorter, shorter])
 
 
+def columns(found: pa.Table) -> tuple[np.ndarray, ...]:
+    """The arrays that ``Tree.grow`` takes, from rows of context, n, distinct and next."""
+    following = found["next"].combine_chunks()
+    owner = np.repeat(np.arange(len(found)), following.value_lengths().to_numpy())
+    entries = following.flatten()
+    return (*(found[name].to_numpy() for name in ("context", "n", "distinct")), owner,
+            entries.field("symbol").to_numpy(), entries.field("n").to_numpy())
+
+
 def pieces(source: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
     """The texts of Arrow batches, some megabytes at a time, since a text takes many times its size while it is worked on."""
     held, size = [], 0
@@ -145,7 +163,7 @@ def word_counts(docs: DataFrame, least_count: int) -> Tree:
             words, n = np.unique(tokens.values, return_counts=True)
             yield pa.record_batch({"word": pa.array(words.view(np.int64)), "n": pa.array(n, pa.int64())})
 
-    counts = docs.select("text").mapInArrow(batches, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")) \
+    counts = docs.select("text").mapInArrow(batches, "word long, n long").repartition("word").groupBy("word").agg(F.sum("n").alias("n")) \
         .groupBy(F.when(F.col("n") >= least_count, F.col("word")).alias("word")) \
         .agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
     frequent, rare = counts.filter(counts["word"].is_valid()), counts.filter(counts["word"].is_null())
@@ -181,22 +199,21 @@ def train(docs: DataFrame, least_count: int = LEAST_COUNT, least_gain: float = L
                 yield pa.record_batch({"context": pa.array(contexts[pairs >> 32], pa.int64()),
                                        "symbol": pa.array(pairs & 0xFFFFFFFF, pa.int64()), "n": pa.array(n, pa.int64())})
 
-        @F.arrow_udf("double")
-        def expected(contexts: pa.Array, symbols: pa.Array) -> pa.Array:
-            return pa.array(so_far.value.next_log10(contexts.to_numpy() >> 32, symbols.to_numpy()) * np.log(10))
-
-        n, n_context = F.col("n"), F.sum("n")
-        found = docs.select("text").mapInArrow(batches, "context long, symbol long, n long") \
-            .groupBy("context", "symbol").agg(F.sum("n").alias("n")).withColumn("ln_p", expected("context", "symbol")) \
-            .groupBy("context").agg(
-                n_context.alias("n"), F.array_sort(F.collect_list(F.struct("symbol", "n"))).alias("next"),
-                (F.sum(n * F.ln(n) - (n - 1) * F.col("ln_p")) - n_context * F.ln(n_context)).alias("gain")) \
-            .where((n >= least_count) & (F.col("gain") >= least_gain)).select("context", "next").orderBy("context").toArrow()
+        def telling(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, source):
+                contexts, n, _, *following = columns(pa.table(batch))
+                yield batch.filter(pa.array(so_far.value.gains(contexts, n, *following) >= least_gain))
+
+        again = F.when(F.col("n") > 1, F.struct("symbol", "n"))
+        # the rows of a task are sorted and hardly repeat, so they are sent as they are: they pack well, and combining them first saves nothing
+        found = docs.select("text").mapInArrow(batches, "context long, symbol long, n long").repartition("context", "symbol") \
+            .groupBy("context", "symbol").agg(F.sum("n").alias("n")).groupBy("context") \
+            .agg(F.sum("n").alias("n"), F.count("*").alias("distinct"), F.array_sort(F.collect_list(again)).alias("next")) \
+            .where((F.col("n") >= least_count) & (F.size("next") > 0))
+        found = found.mapInArrow(telling, found.schema).orderBy("context").toArrow()
         if not len(found):
             return tree
-        following = found["next"].combine_chunks()
-        tree.grow(found["context"].to_numpy(), following.value_lengths().to_numpy(),
-                  following.flatten().field("symbol").to_numpy(), following.flatten().field("n").to_numpy())
+        tree.grow(*columns(found))
 
 
 def score(docs: DataFrame, block_chars: int = BLOCK_CHARS, least_count: int = LEAST_COUNT,

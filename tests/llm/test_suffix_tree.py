@@ -53,7 +53,7 @@ class PlainTree:
         if not context:
             return (self.rare_mass if symbol == "?" else self.counts[symbol] + 1) / self.size
         seen = self.kept[context]
-        return (seen[symbol] + len(seen) * self.p(context[1:], symbol)) / (sum(seen.values()) + len(seen))
+        return (max(seen[symbol] - 1, 0) + len(seen) * self.p(context[1:], symbol)) / sum(seen.values())
 
     def score(self, text):
         total = 0
