@@ -17,7 +17,7 @@ from .functions import rules as rules_mod
 from .functions import vocab
 from .functions.text import contains_any
 from .operators import companies as comp
-from .operators import learn, liveness, model, reconcile, similarity, tables, validate
+from .operators import learn, liveness, model, monitor, reconcile, similarity, tables, upkeep, validate
 from .operators import reports as reports_mod
 from .plans import ingest, sweeps
 from .plans.ingest import Inputs
@@ -408,6 +408,28 @@ def compact_jobs(spark: SparkSession, root: str, folder: str | None = None) -> D
     return stored(tables.compact_jobs(_open(spark, root).jobs), "jobs", folder)
 
 
+def repair_jobs(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the stored postings with repaired values; also the rows that can't be repaired, and what became null."""
+    checked = upkeep.repair_jobs(_open(spark, root).jobs)
+    repairable = F.size("reasons") == 0
+    stored(checked.where(~repairable).drop("emptied"), "jobs_quarantined", folder)
+    stored(checked.where(repairable).select("url", F.explode("emptied").alias("rule")), "job_values_emptied", folder)
+    return stored(checked.where(repairable).drop("reasons", "emptied"), "jobs", folder)
+
+
+def estimate_expirations(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the stored postings with missing expiration dates estimated from how long others of their source stayed open."""
+    t = _open(spark, root)
+    lifetimes = stored(upkeep.posting_lifetimes_checked(t.jobs, t.page_history), "lifetimes", folder)
+    return stored(upkeep.estimate_expirations(t.jobs, lifetimes), "jobs", folder)
+
+
+def merge_reposts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the postings that all runs leave behind, with reposts of one job merged into one row."""
+    jobs = tables.compact_jobs(incremental_ingest(spark, root, folder))
+    return stored(upkeep.merge_reposts(jobs, repost_clusters(spark, root)), "merged_jobs", folder)
+
+
 def scan_jobs(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
     t = _open(spark, root)
     return tables.scan_jobs(t.jobs, t.targets, limit)
@@ -600,6 +622,16 @@ def fetch_health(spark: SparkSession, root: str) -> DataFrame:
     return reports_mod.fetch_health(_open(spark, root).fetches)
 
 
+def source_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, how often each field could still be extracted, against the runs before."""
+    return monitor.source_drift(monitor.extraction_counts(_open(spark, root).fetches))
+
+
+def recapture_list(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that the next capture should repeat."""
+    return monitor.recapture_list(_open(spark, root).fetches)
+
+
 def skill_demand_by_month(spark: SparkSession, root: str) -> DataFrame:
     return reports_mod.skill_demand_by_month(ats.enrich_ats_jobs(_open(spark, root).fetches))
 
