@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 from hirestream.sources import ats, board, cards, portal, registry, url_lists
 
@@ -166,3 +167,14 @@ def test_read_url_lists_shapes(spark):
                    ("c", 0, "u5")]
     assert sorted((r.file_name, r.reason) for r in url_lists.url_list_rejects(files).collect()) == \
         [("d", "unknown_shape"), ("e", "broken_json")]
+
+
+def test_a_folder_of_list_files_reads_like_the_table(spark, smallest, scratch_dir):
+    table = spark.read.parquet(f"{smallest}/url_files.parquet")
+    for row in table.collect():
+        path = pathlib.Path(scratch_dir, row.file_name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(row.content.encode())
+    files = url_lists.list_files(spark, scratch_dir)
+    for read in (url_lists.read_url_lists, url_lists.url_list_rejects):
+        assert sorted(map(tuple, read(files).collect())) == sorted(map(tuple, read(table).collect()))
