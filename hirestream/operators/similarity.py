@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import WS_CLASS
+from ..session import stored
 
 
 def shingles(text: F.Column, size: int = 5) -> F.Column:
@@ -23,30 +24,31 @@ def near_duplicate_pairs(docs: DataFrame, bands: int = 10, rows_per_band: int =
                          threshold: float = 0.8, shingle_size: int = 5) -> DataFrame:
     """Pairs of distinct URLs of one cif whose texts have Jaccard similarity >= ``threshold``.
 
-    ``docs`` has ``cif, url, text``.  Shingles are hashed and exploded to
-    rows; one aggregation per document builds both its shingle set and its
-    MinHash signature (``bands * rows_per_band`` seeded minimums).  Candidates
-    are pairs that share a whole band (with 10 bands of 5, a pair at J = 0.9
-    becomes a candidate with probability > 0.999, one at J = 0.3 with about
-    0.02); each candidate's similarity is then computed exactly on the two
-    shingle sets, so no pair below the threshold is reported.
+    ``docs`` has ``cif, url, text``, each URL of a cif once.  A text's shingles
+    are hashed to a set, and its MinHash signature (``bands * rows_per_band``
+    seeded minimums) is all that is kept of the set.  Candidates are pairs
+    that share a whole band (with 10 bands of 5, a pair at J = 0.9 becomes a
+    candidate with probability > 0.999, one at J = 0.3 with about 0.02); each
+    candidate's similarity is then computed exactly on the two shingle sets, so
+    no pair below the threshold is reported.  Only the texts of candidates are
+    read a second time for that.
 
     Postings with the same shingles are compared once, through the first of
     them by URL; their pairs are put back at the end.
     """
-    exploded = docs.select("cif", "url", F.explode(shingles(F.col("text"), shingle_size)).alias("g")) \
-        .select("cif", "url", F.xxhash64("g").alias("h"))
-    n = bands * rows_per_band
-    per_doc = exploded.groupBy("cif", "url").agg(
-        F.collect_set("h").alias("h"),
-        *[F.min(F.xxhash64(F.col("h"), F.lit(seed))).alias(f"m{seed}") for seed in range(n)])
+    docs = stored(docs.select("cif", "url", "text"), "posting_texts")
+    hashes = F.array_distinct(F.transform(shingles(F.col("text"), shingle_size), lambda gram: F.xxhash64(gram))).alias("h")
+    hashed = docs.select("cif", "url", hashes)
+
+    def minimum(seed: int) -> F.Column:
+        return F.array_min(F.transform("h", lambda h: F.xxhash64(h, F.lit(seed))))
+
     band_keys = F.array(*[F.struct(F.lit(b).alias("band"),
-                                   F.xxhash64(*[F.col(f"m{b * rows_per_band + j}") for j in range(rows_per_band)])
-                                   .alias("key"))
+                                   F.xxhash64(*[minimum(b * rows_per_band + j) for j in range(rows_per_band)]).alias("key"))
                           for b in range(bands)])
-    every = per_doc.select("cif", "url", F.array_sort("h").alias("h"), band_keys.alias("bks")) \
-        .withColumn("same", F.xxhash64("h"))
-    sets = every.groupBy("cif", "same").agg(F.min_by(F.struct("url", "h", "bks"), "url").alias("r")).select("cif", "r.*")
+    every = stored(hashed.select("cif", "url", F.size("h").alias("shingles"), F.xxhash64(F.array_sort("h")).alias("same"),
+                                 band_keys.alias("bks")), "posting_signatures").where("shingles > 0")
+    sets = every.groupBy("cif", "same").agg(F.min_by(F.struct("url", "bks"), "url").alias("r")).select("cif", "r.*")
     copies = every.select("cif", "same", "url").join(
         every.groupBy("cif", "same").agg(F.min("url").alias("first")), ["cif", "same"]).select("cif", "first", "url")
     buckets = sets.select("cif", "url", F.explode("bks").alias("bk")).select("cif", "url", "bk.band", "bk.key")
@@ -56,8 +58,11 @@ def near_duplicate_pairs(docs: DataFrame, bands: int = 10, rows_per_band: int =
                     & (F.col("a.key") == F.col("b.key")) & (F.col("a.url") < F.col("b.url")))
              .select(F.col("a.cif").alias("cif"), F.col("a.url").alias("url_a"), F.col("b.url").alias("url_b"))
              .distinct())
-    ha = sets.select("cif", F.col("url").alias("url_a"), F.col("h").alias("ha"))
-    hb = sets.select("cif", F.col("url").alias("url_b"), F.col("h").alias("hb"))
+    cands = stored(cands, "posting_candidates")
+    wanted = cands.select("cif", F.explode(F.array("url_a", "url_b")).alias("url")).distinct()
+    compared = docs.join(wanted, ["cif", "url"], "left_semi").select("cif", "url", hashes)
+    ha = compared.select("cif", F.col("url").alias("url_a"), F.col("h").alias("ha"))
+    hb = compared.select("cif", F.col("url").alias("url_b"), F.col("h").alias("hb"))
     scored = cands.join(ha, ["cif", "url_a"]).join(hb, ["cif", "url_b"])
     inter = F.size(F.array_intersect("ha", "hb"))
     union = F.size(F.array_union("ha", "hb"))

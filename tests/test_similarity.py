@@ -49,6 +49,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(k[0] == "c1" for k in got)
 
 
+def test_shingles_are_never_sorted_or_moved_as_rows(spark):
+    docs = spark.createDataFrame([("c1", f"u{i}", " ".join(f"w{i * j}" for j in range(9))) for i in range(9)], "cif string, url string, text string")
+    plan = similarity.near_duplicate_pairs(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_set" not in plan and "explode(regexp_extract_all" not in plan
+
+
 def test_connected_components_match_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("g", "c")]
     nodes = ["a", "b", "c", "d", "e", "f", "g", "h"]
