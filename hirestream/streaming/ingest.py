@@ -9,6 +9,7 @@ from ..operators import companies as comp
 from ..plans import ingest, replay
 from ..published import Publications
 from ..session import stored
+from ..sources import ats
 from ..sources.tables import JOBS_SCHEMA, SCHEMAS
 from .captures import capture_stream, run_available
 
@@ -34,11 +35,12 @@ def ingest_runs(spark: SparkSession, capture_dir: str, targets: DataFrame, snaps
     source = spark.read.schema(SCHEMAS["fetches"]).option("pathGlobFilter", file_glob).parquet(capture_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        runs = [row.run_ts for row in batch.select("run_ts").distinct().collect()]  # one value for each run
+        runs = [row.run_ts for row in batch.distinct().collect()]  # one value for each run
         if runs and not out.published(batch_id):
             write_runs(out, batch_id, source.where(F.col("run_ts").isin(runs)), targets, snapshots, runs)
 
-    run_available(capture_stream(spark, capture_dir, file_glob), handle, f"{folder}/checkpoint", "ingest_runs")
+    # only which runs have new captures, so no page is read here
+    run_available(capture_stream(spark, capture_dir, file_glob).select("run_ts"), handle, f"{folder}/checkpoint", "ingest_runs")
     return out
 
 
@@ -47,13 +49,14 @@ def write_runs(out: Publications, batch_id: int, captures: DataFrame, targets: D
     """Write and publish every output of ``runs``, all of whose captures are given."""
     attempt = out.attempt()
     resolved = stored(replay.employers_of_runs(captures, targets, snapshots, runs), "employers")
-    union = stored(ingest.union_sources(captures, targets), "postings")
+    signals = stored(ats.detail_signals(captures), "detail_signals")
+    union = stored(ingest.union_sources(captures, targets, signals=signals), "postings")
     employers = attempt.write("employers", resolved.drop("validated_at", "record"))
     postings = attempt.write("postings", ingest.active_postings(union, resolved))
     attempt.write("companies", comp.company_documents(resolved, targets))
     attempt.write("registry_cache", comp.registry_cache_records(resolved, keep=("run_ts",)))
     attempt.write("payloads", ingest.employer_payloads(postings, resolved, targets))
-    attempt.write("rejects", ingest.rejects(captures, union, resolved))
+    attempt.write("rejects", ingest.rejects(captures, union, resolved, signals=signals))
     raw = union.groupBy("run_ts", "cif").agg(F.count(F.lit(1)).alias("raw"))
     kept = postings.groupBy("run_ts", F.col("target_cif").alias("cif")).agg(F.count(F.lit(1)).alias("unique_jobs"))
     attempt.write("counts", employers.select("run_ts", "cif").join(raw, ["run_ts", "cif"], "left")

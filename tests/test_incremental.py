@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from hirestream.plans import ingest, replay
 from hirestream.published import Attempt, Publications
+from hirestream.sources import ats
 from hirestream.sources.tables import JOBS_SCHEMA, Tables
-from hirestream.streaming.ingest import facts, incremental_ingest, ingest_history, ingest_runs
+from hirestream.streaming.ingest import facts, incremental_ingest, ingest_history, ingest_runs, write_runs
 from tests.test_purge import RUNS, posting, stored_job, tables
 
 
@@ -123,3 +124,10 @@ def test_history_of_the_smallest_tables(spark, smallest, scratch_dir):
     found = ingest_history(spark, f"{smallest}/fetches.parque[t]", t.jobs, t.targets, t.company_snapshots, out)
     done = ingest_runs(spark, f"{smallest}/fetches.parque[t]", t.targets, t.company_snapshots, out)
     assert sorted(map(tuple, found.collect())) == one_by_one(t.jobs.collect(), *(table.collect() for table in facts(done)))
+
+
+def test_posting_pages_are_read_once_for_all_outputs_of_a_run(spark, tables, scratch_dir, monkeypatch):
+    calls, signals = [], ats.detail_signals
+    monkeypatch.setattr(ats, "detail_signals", lambda *args, **kwargs: calls.append(args) or signals(*args, **kwargs))
+    write_runs(Publications(spark, os.path.join(scratch_dir, "once")), 0, tables["fetches"], tables["targets"], tables["company_snapshots"], RUNS)
+    assert len(calls) == 1
