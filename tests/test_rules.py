@@ -107,3 +107,11 @@ def test_visible_text_and_h1(spark):
 
 def test_page_title_case_insensitive(spark):
     assert one_col(spark, ["<TITLE> A b </TITLE>", "none", None], rules.page_title) == ["A b", None, None]
+
+
+def test_keyword_hits_equal_a_plain_search(spark):
+    terms = ["java", "power bi", "c++", "r", "machine learning", "bi", "sql"]
+    texts = ["javascript and power  bi", "power bi, c++", "", " machine learning\nsql", "machine machine learning", "s ql ja va", None]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, text string")
+    found = dict(rows.select("i", rules.keyword_hits(F.col("text"), terms)).collect())
+    assert found == {i: [term for term in terms if term in (text or "")] for i, text in enumerate(texts)}
