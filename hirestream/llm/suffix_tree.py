@@ -8,8 +8,8 @@ state, and a text is scored from the longest state that matches at every
 position.  The empty context is a word count model over the same training
 documents, which is also returned as the baseline.
 
-Contexts grow by a word in each pass over the corpus, and only beyond those that
-were kept, until none is kept any more; so their number and length follow the
+Contexts grow by a word in each step, and only beyond those that were kept,
+until none is kept any more; so their number and length follow the
 corpus.  Words too rare to be a context share one symbol in the tree and are told
 apart by their counts.
 """
@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
-from .blocks import BLOCK_CHARS, in_blocks, with_totals
-from .substrings import texts
+from . import contexts
+from .blocks import BLOCK_CHARS
 from .words import LOWER, hashes, utf8
 
 #: A context needs so many occurrences, and so many nats gained over the shorter context on all of them together.
@@ -104,11 +103,6 @@ class Tree:
             at, state, symbols = at[~known], self.shorter[state[~known]], symbols[~known]
         return found
 
-    def score(self, tokens: Tokens, log10_counts: np.ndarray) -> np.ndarray:
-        """log10 probability of every token, given log10 of its count in training documents plus one."""
-        symbols = self.symbols(tokens.values)
-        return self.next_log10(self.states(tokens, symbols)[0], symbols) + np.where(symbols == RARE, log10_counts - self.rare_log10, 0)
-
     def gains(self, contexts: np.ndarray, n: np.ndarray, owner: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> np.ndarray:
         """Nats that each context's own distribution saves, after paying for naming each symbol seen after it once.
 
@@ -177,7 +171,10 @@ def word_counts(docs: DataFrame, least_count: int) -> Tree:
 
 
 def train(docs: DataFrame, least_count: int = LEAST_COUNT, least_gain: float = LEAST_GAIN) -> Tree:
-    """Learn a tree from the texts of all given documents.
+    """Learn a tree from the texts of all given documents, to look at it.
+
+    The driver holds this tree, so it is for corpora whose tree is small; ``score``
+    learns the same contexts in parts and needs no such memory.
 
     A context is kept if its own distribution shortens the corpus by
     ``least_gain`` nats against that of the shorter context, after paying for
@@ -227,29 +224,4 @@ def score(docs: DataFrame, block_chars: int = BLOCK_CHARS, least_count: int = LE
     text counts as empty and is scored as an end alone.  Without training
     documents every score is 0.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    model = train(docs.where(~F.col("held_out")), least_count, least_gain)
-    tree = spark.sparkContext.broadcast(model)
-
-    def keys_of(documents: pa.Table):
-        tokens = Tokens(texts(documents))
-        keys, place = np.unique(tokens.values, return_inverse=True)
-        return keys, np.bincount(place, np.repeat(~documents["held_out"].to_numpy(), tokens.lengths))
-
-    def finish(documents: pa.Table, totals: np.ndarray, _: np.ndarray) -> pa.Table:
-        tokens = Tokens(texts(documents))
-        counts = totals[np.unique(tokens.values, return_inverse=True)[1]]
-        log10_counts = np.log10(counts + 1.0)
-        base = log10_counts - np.log10(tree.value.total + tree.value.distinct + 1)
-        return pa.table({
-            "doc_id": documents["doc_id"], "held_out": documents["held_out"], "n_tokens": pa.array(tokens.lengths),
-            "n_known": pa.array(np.add.reduceat(counts > 0, tokens.starts, dtype=np.int64)),
-            "train_tokens": pa.array(np.full(len(tokens.lengths), tree.value.total, np.int64)),
-            "base_score": pa.array(np.add.reduceat(base, tokens.starts)),
-            "score": pa.array(np.add.reduceat(tree.value.score(tokens, log10_counts), tokens.starts))})
-
-    blocks, n = in_blocks(docs.select("doc_id", "text", "held_out"), block_chars)
-    return with_totals(blocks, n, keys_of, finish,
-                       f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
-                       "n_known long, train_tokens long, base_score double, score double")
+    return contexts.score(docs, block_chars, least_count, least_gain)

@@ -57,3 +57,25 @@ def _powers(base: int, n: int) -> np.ndarray:
         steps[0] = 1
         table = _tables[base] = np.multiply.accumulate(steps)
     return table[:n]
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """The values with their bits spread, so that hashes made by sums and products fall evenly into ranges."""
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ values >> np.uint64(32)
+
+
+def word_hashes(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in lower case (A-Z), one text after the other, and the number of words of each."""
+    data = np.frombuffer(b" " + b" ".join(documents).translate(LOWER) + b" ", np.uint8)
+    edges = np.flatnonzero(np.diff(SPACE[data]))
+    start, stop = edges[::2] + 1, edges[1::2] + 1
+    prefix = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTES[data] * _powers(BASE, len(data)), out=prefix[1:])
+    found = mixed((prefix[stop] - prefix[start]) * _powers(INVERSE, len(data))[start])
+    ends = np.cumsum([len(text) + 1 for text in documents])
+    return found, np.diff(np.searchsorted(start, ends, side="right"), prepend=0)
+
+
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+BYTES = hashes([bytes([b]) for b in range(256)])

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from hirestream.llm import suffix_tree
 
@@ -100,3 +101,11 @@ def test_every_state_predicts_with_a_total_of_one(docs):
 def test_without_training_documents_every_score_is_zero(docs):
     rows = suffix_tree.score(docs.where("held_out")).collect()
     assert rows and all((row.train_tokens, row.n_known, row.base_score, row.score) == (0, 0, 0, 0) for row in rows)
+
+
+def test_scores_need_no_machine_that_holds_the_whole_tree(docs, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the tree grows with the corpus and must stay in parts")
+
+    monkeypatch.setattr(SparkContext, "broadcast", refuse)
+    assert suffix_tree.score(docs, block_chars=700, least_count=LEAST_COUNT, least_gain=LEAST_GAIN).count() == docs.count()
