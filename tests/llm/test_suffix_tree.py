@@ -109,3 +109,19 @@ def test_scores_need_no_machine_that_holds_the_whole_tree(docs, monkeypatch):
 
     monkeypatch.setattr(SparkContext, "broadcast", refuse)
     assert suffix_tree.score(docs, block_chars=700, least_count=LEAST_COUNT, least_gain=LEAST_GAIN).count() == docs.count()
+
+
+def test_longer_contexts_take_no_further_jobs(spark):
+    """After so many equal words the next one depends on all of them, so contexts grow to that length."""
+    def jobs(length):
+        texts = spark.createDataFrame([(i, ("start" + " again" * length + " stop ") * 40, False) for i in range(20)],
+                                      "doc_id long, text string, held_out boolean")
+        group = f"contexts of {length} words"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            assert suffix_tree.score(texts, least_count=LEAST_COUNT, least_gain=LEAST_GAIN).count() == 20
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(9) == jobs(4) > 0
